@@ -13,7 +13,9 @@ from clicktrail.operators import journeys as J
 from clicktrail.operators.ranking import share, top_k, top_k_per_group
 from clicktrail.plans.run import Run
 
-PATH_ORDER = (F.desc("journeys"), F.asc("path_text"))
+def path_order():
+    """Most journeys first; ties to the smaller path text (code point order)."""
+    return (F.desc("journeys"), F.asc("path_text"))
 
 
 def path_counts(paths: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def path_counts(paths: DataFrame) -> DataFrame:
 
 
 def ranked_paths(paths: DataFrame, k: int) -> DataFrame:
-    return top_k(path_counts(paths), k, PATH_ORDER).select("rank", "path", "path_text", "journeys", "percent")
+    return top_k(path_counts(paths), k, path_order()).select("rank", "path", "path_text", "journeys", "percent")
 
 
 def top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -119,7 +121,7 @@ def top_paths_by_platform(spark: SparkSession, folder: str, k: int = 5) -> DataF
     grouped = per_platform.groupBy("platform", "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
     totals = grouped.groupBy("platform").agg(F.sum("journeys").alias("_total"))
-    ranked = top_k_per_group(grouped, ["platform"], k, PATH_ORDER)
+    ranked = top_k_per_group(grouped, ["platform"], k, path_order())
     return ranked.join(totals, ["platform"], "left").select(
         "platform", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
     )
@@ -146,7 +148,7 @@ def weekly_top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     grouped = paths.groupBy(week_start("arrival_time").alias("week"), "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
     totals = grouped.groupBy("week").agg(F.sum("journeys").alias("_total"))
-    ranked = top_k_per_group(grouped, ["week"], k, PATH_ORDER)
+    ranked = top_k_per_group(grouped, ["week"], k, path_order())
     return ranked.join(totals, ["week"], "left").select(
         "week", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
     )

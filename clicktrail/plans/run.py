@@ -52,8 +52,13 @@ class Run:
     # Settings tables, each as one bounded array value.  Spark allows no
     # subquery inside a lambda, so ``bind`` projects them as two columns
     # first and expressions refer to those columns.
-    alias_rules = F.col("_alias_rules")
-    engines = F.col("_engines")
+    @property
+    def alias_rules(self) -> Column:
+        return F.col("_alias_rules")
+
+    @property
+    def engines(self) -> Column:
+        return F.col("_engines")
 
     def bind(self, df: DataFrame) -> DataFrame:
         return df.withColumns(
