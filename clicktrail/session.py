@@ -33,15 +33,27 @@ def local_session(app: str = "clicktrail", cores: int = 8, checkpoint_dir: str |
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    When it is unset and Spark runs in local mode (one machine, so a local
+    folder is shared by every task), a fresh folder under the system
+    temporary directory is used and recorded on the session.  On a cluster
+    an unset folder is an error.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; the jobs stage intermediate tables "
-            "in that shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; the jobs stage intermediate tables "
+                "in that shared folder"
+            )
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 

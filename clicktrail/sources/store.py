@@ -64,3 +64,24 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"no committed run of {name} under {self.root}")
         return self.spark.read.parquet(path)
+
+    def committed_paths(self, name: str) -> list[str]:
+        try:
+            commits = self.spark.read.parquet(self._commits(name))
+        except Exception:
+            return []
+        return [r["path"] for r in commits.orderBy("run_id").collect()]
+
+    def is_committed(self, name: str, run_id: str) -> bool:
+        try:
+            commits = self.spark.read.parquet(self._commits(name))
+        except Exception:
+            return False
+        return commits.where(F.col("run_id") == run_id).limit(1).count() > 0
+
+    def read_all(self, name: str) -> DataFrame:
+        """All committed runs of an append-only table, together."""
+        paths = self.committed_paths(name)
+        if not paths:
+            raise FileNotFoundError(f"no committed run of {name} under {self.root}")
+        return self.spark.read.parquet(*paths)
