@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import REFERRER, TARGET, USER
@@ -120,9 +120,11 @@ def top_paths_by_platform(spark: SparkSession, folder: str, k: int = 5) -> DataF
     per_platform = paths.select(F.explode_outer(F.array_distinct("platforms")).alias("platform"), "path")
     grouped = per_platform.groupBy("platform", "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
-    totals = grouped.groupBy("platform").agg(F.sum("journeys").alias("_total"))
+    # The per-platform total is a window over the grouped table, which also
+    # keeps journeys without a platform (the null group) together.
+    grouped = grouped.withColumn("_total", F.sum("journeys").over(Window.partitionBy("platform")))
     ranked = top_k_per_group(grouped, ["platform"], k, path_order())
-    return ranked.join(totals, ["platform"], "left").select(
+    return ranked.select(
         "platform", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
     )
 
@@ -147,9 +149,9 @@ def weekly_top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     paths = Run(spark, folder).paths
     grouped = paths.groupBy(week_start("arrival_time").alias("week"), "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
-    totals = grouped.groupBy("week").agg(F.sum("journeys").alias("_total"))
+    grouped = grouped.withColumn("_total", F.sum("journeys").over(Window.partitionBy("week")))
     ranked = top_k_per_group(grouped, ["week"], k, path_order())
-    return ranked.join(totals, ["week"], "left").select(
+    return ranked.select(
         "week", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
     )
 

@@ -274,3 +274,192 @@ SELECT seq,
   regexp_replace(regexp_extract(targeturl, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', '') AS target_path,
   regexp_extract(targeturl, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?[^?#]*(?:[?]([^#]*))?', 1) AS target_query
 FROM v"""
+
+# Search terms of a URL for a prefix, as DuckDB text.
+_QUERY = "regexp_extract({u}, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?[^?#]*(?:[?]([^#]*))?', 1)"
+_TERMS = (
+    "string_split(lower(replace(coalesce(list_filter(string_split(" + _QUERY + ", '&'), "
+    "lambda s: starts_with(s, {p}))[1], ''), {p}, '')), '+')"
+)
+_AUTH = "regexp_extract({u}, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://([^/?#]*))?', 1)"
+_ALIASED = "replace(replace(replace({x}, f1, r1), f2, r2), f3, r3)"
+_RULE_ROW = """
+rules AS (SELECT find_text, replace_text, row_number() OVER (ORDER BY rule_order) AS k FROM host_aliases),
+rule_row AS (
+  SELECT coalesce(max(find_text) FILTER (WHERE k = 1), '') AS f1, coalesce(max(replace_text) FILTER (WHERE k = 1), '') AS r1,
+         coalesce(max(find_text) FILTER (WHERE k = 2), '') AS f2, coalesce(max(replace_text) FILTER (WHERE k = 2), '') AS r2,
+         coalesce(max(find_text) FILTER (WHERE k = 3), '') AS f3, coalesce(max(replace_text) FILTER (WHERE k = 3), '') AS r3
+  FROM rules)
+"""
+_MAIN = "(SELECT engine_host FROM search_engines WHERE engine_order = 1)"
+_MAIN_P = "(SELECT query_prefix FROM search_engines WHERE engine_order = 1)"
+
+CANONICAL_HOSTS_SQL = f"""WITH {_RULE_ROW},
+v AS (SELECT * FROM ({LOAD_CLICKS_SQL}))
+SELECT seq, {_AUTH.format(u='targeturl')} AS target_host,
+       {_ALIASED.format(x=_AUTH.format(u='targeturl'))} AS canonical_host
+FROM v, rule_row"""
+
+SEARCH_TERMS_SQL = f"""WITH {_RULE_ROW},
+v AS (SELECT * FROM ({LOAD_CLICKS_SQL}))
+SELECT seq, e.engine_host, {_TERMS.format(u='targeturl', p='e.query_prefix')} AS terms
+FROM v, rule_row, search_engines e
+WHERE contains({_ALIASED.format(x='targeturl')}, e.engine_host)"""
+
+PATH_TOKENS_SQL = f"""WITH v AS (SELECT * FROM ({LOAD_CLICKS_SQL}))
+SELECT seq, string_split(lower(replace(replace(regexp_replace(regexp_extract(targeturl,
+  '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?(?://[^/?#]*)?([^?#]*)', 1), ';[^/]*$', ''), '.html', ''), '/', '')), '-') AS tokens
+FROM v WHERE contains(targeturl, '{SITE}')"""
+
+HOST_TRANSITIONS_SQL = f"""WITH {_RULE_ROW},
+v AS (SELECT * FROM ({LOAD_CLICKS_SQL}))
+SELECT {_ALIASED.format(x=_AUTH.format(u='referrerurl'))} AS from_host,
+       {_ALIASED.format(x=_AUTH.format(u='targeturl'))} AS to_host,
+       count(*)::BIGINT AS clicks, count(DISTINCT userid)::BIGINT AS users
+FROM v, rule_row GROUP BY ALL"""
+
+ARRIVAL_SOURCES_SQL = f"""WITH {_SESSIONS}, {_RULE_ROW},
+a AS (SELECT {_ALIASED.format(x=_AUTH.format(u='referrerurl'))} AS source_host FROM sessions, rule_row WHERE is_arrival)
+SELECT source_host, count(*)::BIGINT AS arrivals, 100.0 * count(*) / (SELECT count(*) FROM a) AS percent
+FROM a GROUP BY source_host"""
+
+_TOP1 = "(SELECT path FROM (SELECT path, any_value(path_text) AS t, count(*) AS c FROM named GROUP BY path) ORDER BY c DESC, t LIMIT 1)"
+_TOPK = "(SELECT path FROM (SELECT path, any_value(path_text) AS t, count(*) AS c FROM named GROUP BY path) ORDER BY c DESC, t LIMIT {k})"
+
+TOP_PATH_JOURNEYS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}
+SELECT userid, session_no, path_text, url_list FROM named WHERE path = {_TOP1}"""
+
+RELEVANT_HOSTS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}
+SELECT DISTINCT unnest(path) AS host FROM {_TOPK.format(k=10)}"""
+
+LONGEST_JOURNEYS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}
+SELECT 1 AS rank, userid, session_no, len(path)::INT AS path_length, path_text, duration, url_list
+FROM named ORDER BY len(path) DESC, userid, session_no LIMIT 1"""
+
+_STEPS = f"""
+longest AS (SELECT url_list FROM named ORDER BY len(path) DESC, userid, session_no LIMIT 1),
+hosts AS (SELECT DISTINCT unnest(path) AS host FROM {_TOPK.format(k=10)}),
+steps AS (SELECT (i - 1)::INT AS position, url_list[i] AS url FROM longest, range(1, len(url_list) + 1) t(i)),
+matched AS (SELECT position, url, host FROM steps, hosts, rule_row WHERE contains({_ALIASED.format(x='url')}, host)),
+keyed AS (SELECT *, min(host) OVER (PARTITION BY position) AS key FROM matched),
+annotated AS (
+  SELECT k.position, k.url, k.key,
+         CASE WHEN e.engine_host IS NOT NULL THEN {_TERMS.format(u='k.url', p='e.query_prefix')} END AS additional_info
+  FROM keyed k LEFT JOIN search_engines e ON e.engine_host = k.key)
+"""
+
+LONGEST_JOURNEY_STEPS_SQL = f"WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_STEPS} SELECT * FROM annotated"
+
+STEP_HOST_COUNTS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_STEPS}
+SELECT key, count(*)::BIGINT AS n FROM annotated GROUP BY key"""
+
+LAST_STEPS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_STEPS},
+one AS (SELECT DISTINCT position, url, key, additional_info FROM annotated)
+SELECT row_number() OVER (ORDER BY position DESC)::INT AS rank, position, url, key, additional_info
+FROM one ORDER BY position DESC LIMIT 5"""
+
+TOP_PATHS_BY_PLATFORM_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS},
+per AS (SELECT unnest(CASE WHEN len(platforms) = 0 THEN [NULL::VARCHAR] ELSE list_distinct(platforms) END) AS platform,
+               path, path_text FROM named),
+counted AS (SELECT platform, path, any_value(path_text) AS path_text, count(*)::BIGINT AS journeys FROM per GROUP BY platform, path),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY platform ORDER BY journeys DESC, path_text)::INT AS rank,
+                  100.0 * journeys / sum(journeys) OVER (PARTITION BY platform) AS percent FROM counted)
+SELECT platform, rank, path_text, journeys, percent FROM ranked WHERE rank <= 5"""
+
+WEEKLY_TOP_PATHS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS},
+arrival AS (SELECT userid, session_no, max(eventtimestamp) AS t FROM sessions GROUP BY ALL),
+per AS (SELECT DATE '1970-01-01' + (t // 86400 - ((t // 86400 + 3) % 7))::INT AS week, path, path_text
+        FROM named JOIN arrival USING (userid, session_no)),
+counted AS (SELECT week, path, any_value(path_text) AS path_text, count(*)::BIGINT AS journeys FROM per GROUP BY week, path),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY journeys DESC, path_text)::INT AS rank,
+                  100.0 * journeys / sum(journeys) OVER (PARTITION BY week) AS percent FROM counted)
+SELECT week, rank, path_text, journeys, percent FROM ranked WHERE rank <= 5"""
+
+SEARCH_ARRIVAL_SHARE_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS},
+used AS (SELECT e.engine_host, count(n.path) FILTER (WHERE list_contains(n.path, e.engine_host))::BIGINT AS journeys
+         FROM search_engines e, named n GROUP BY e.engine_host),
+none AS (SELECT NULL::VARCHAR AS engine_host, count(*)::BIGINT AS journeys FROM named n
+         WHERE NOT EXISTS (SELECT 1 FROM search_engines e WHERE list_contains(n.path, e.engine_host)))
+SELECT engine_host, journeys, 100.0 * journeys / (SELECT count(*) FROM named) AS percent
+FROM (SELECT * FROM used UNION ALL SELECT * FROM none)"""
+
+_SEARCHES = f"""
+searched AS (
+  SELECT userid, session_no, path, path_text,
+         list_transform(list_filter(url_list, lambda u: contains(u, me.h)), lambda u: {_TERMS.format(u='u', p='me.p')}) AS searches
+  FROM named, (SELECT {_MAIN} AS h, {_MAIN_P} AS p) me)
+"""
+
+JOURNEY_SEARCHES_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_SEARCHES}
+SELECT userid, session_no, searches FROM searched"""
+
+_TOP_QUERIES = f"""
+top_queries AS (
+  SELECT unnest(searches) AS terms FROM searched WHERE path = {_TOP1}),
+texts AS (SELECT terms, array_to_string(terms, ' ') AS query FROM top_queries)
+"""
+
+TOP_SEARCH_QUERIES_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_SEARCHES}, {_TOP_QUERIES},
+counted AS (SELECT query, count(*)::BIGINT AS n FROM texts GROUP BY query)
+SELECT row_number() OVER (ORDER BY n DESC, query)::INT AS rank, query, n FROM counted ORDER BY n DESC, query LIMIT 10"""
+
+TOP_SEARCH_WORDS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_SEARCHES}, {_TOP_QUERIES},
+words AS (SELECT unnest(terms) AS word FROM texts),
+counted AS (SELECT word, count(*)::BIGINT AS n FROM words GROUP BY word)
+SELECT row_number() OVER (ORDER BY n DESC, word)::INT AS rank, word, n FROM counted ORDER BY n DESC, word LIMIT 20"""
+
+SEARCH_QUERIES_BY_ENGINE_SQL = f"""WITH {_SESSIONS}, {_PARTS},
+urls AS (SELECT unnest(url_list) AS u FROM journeys),
+q AS (SELECT e.engine_host, array_to_string({_TERMS.format(u='u', p='e.query_prefix')}, ' ') AS query
+      FROM urls, search_engines e WHERE contains(u, e.engine_host)),
+counted AS (SELECT engine_host, query, count(*)::BIGINT AS n FROM q GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY engine_host ORDER BY n DESC, query)::INT AS rank FROM counted)
+SELECT engine_host, rank, query, n FROM ranked WHERE rank <= 10"""
+
+CLICK_LINKS_SQL = f"""WITH {_VISITS}
+SELECT seq, string_split(concat_ws(',', referrerurl, targeturl), ',') AS raw_links,
+       list_filter(string_split(concat_ws(',', referrerurl, targeturl), ','), lambda x: contains(x, '{SITE}')) AS links
+FROM site_events"""
+
+HIGH_ENGAGEMENT_VISITS_SQL = f"""WITH {_VISITS}
+SELECT userid, visit_no, duration, links FROM visits WHERE high_engagement"""
+
+PAGE_SECTIONS_SQL = f"""WITH {_VISITS},
+l AS (SELECT userid, visit_no, (i - 1)::INT AS position, links[i] AS link FROM visits, range(1, len(links) + 1) t(i))
+SELECT userid, visit_no, position, link, {_SECTION.format(u='link')} AS section,
+       replace({_SECTION.format(u='link')}, '.html', '') AS section_no_html FROM l"""
+
+ENTRY_SECTIONS_SQL = f"""WITH {_VISITS},
+sections AS (SELECT {_SECTION.format(u='first_link')} AS section FROM visits WHERE first_link IS NOT NULL),
+counted AS (SELECT section, count(*)::BIGINT AS n, 100.0 * count(*) / (SELECT count(*) FROM sections) AS percent
+            FROM sections GROUP BY section)
+SELECT row_number() OVER (ORDER BY n DESC, section)::INT AS rank, section, n, percent
+FROM counted ORDER BY n DESC, section LIMIT 10"""
+
+SECTION_EXIT_RATES_SQL = f"""WITH {_VISITS},
+shown AS (SELECT DISTINCT userid, visit_no, {_SECTION.format(u='link')} AS section
+          FROM (SELECT userid, visit_no, unnest(links) AS link FROM visits)),
+w AS (SELECT section, count(*)::BIGINT AS visits_with FROM shown GROUP BY section),
+x AS (SELECT {_SECTION.format(u='last_link')} AS section, count(*)::BIGINT AS exits FROM visits
+      WHERE last_link IS NOT NULL GROUP BY 1)
+SELECT section, visits_with, coalesce(exits, 0)::BIGINT AS exits, coalesce(exits, 0) / visits_with AS exit_rate
+FROM w LEFT JOIN x USING (section)"""
+
+DAILY_ARRIVALS_SQL = f"""WITH {_SESSIONS}, {_VISITS.replace('raw AS', 'raw2 AS').replace('FROM raw', 'FROM raw2').replace('valid AS', 'valid2 AS').replace('FROM valid', 'FROM valid2')},
+a AS (SELECT DATE '1970-01-01' + (eventtimestamp // 86400)::INT AS day, count(*)::BIGINT AS arrivals,
+             count(DISTINCT userid)::BIGINT AS arriving_users FROM sessions WHERE is_arrival GROUP BY 1),
+s AS (SELECT DATE '1970-01-01' + (start_time // 86400)::INT AS day, count(*)::BIGINT AS visits_started FROM visits GROUP BY 1)
+SELECT coalesce(a.day, s.day) AS day, coalesce(arrivals, 0)::BIGINT AS arrivals,
+       coalesce(arriving_users, 0)::BIGINT AS arriving_users, coalesce(visits_started, 0)::BIGINT AS visits_started
+FROM a FULL JOIN s ON a.day = s.day"""
+
+HOURLY_VISIT_PROFILE_SQL = f"""WITH {_VISITS}
+SELECT (((start_time // 86400) + 3) % 7 + 1)::INT AS weekday, ((start_time % 86400) // 3600)::INT AS hour,
+       count(*)::BIGINT AS visits, avg(duration)::DOUBLE AS mean_duration, avg(high_engagement::INT)::DOUBLE AS high_share
+FROM visits GROUP BY ALL"""
+
+PLATFORM_ENGAGEMENT_SQL = f"""WITH {_VISITS},
+vp AS (SELECT DISTINCT userid, visit_no, platform FROM numbered)
+SELECT vp.platform, count(*)::BIGINT AS visits, avg(v.duration)::DOUBLE AS mean_duration,
+       avg(v.high_engagement::INT)::DOUBLE AS high_share
+FROM vp JOIN visits v USING (userid, visit_no) GROUP BY vp.platform"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicktrail.plans import journeys, load, paths, reference_sql as R, visits
+from clicktrail.plans import journeys, load, paths, reference_sql as R, search, visits
 from tests.compare import assert_same
 
 CASES = [
@@ -36,3 +36,38 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+MORE = [
+    ("canonical_hosts", journeys.canonical_hosts, R.CANONICAL_HOSTS_SQL),
+    ("search_terms", search.search_terms_table, R.SEARCH_TERMS_SQL),
+    ("path_tokens", search.path_tokens, R.PATH_TOKENS_SQL),
+    ("host_transitions", paths.host_transitions, R.HOST_TRANSITIONS_SQL),
+    ("arrival_sources", paths.arrival_sources, R.ARRIVAL_SOURCES_SQL),
+    ("top_path_journeys", paths.top_path_journeys, R.TOP_PATH_JOURNEYS_SQL),
+    ("relevant_hosts", paths.relevant_hosts, R.RELEVANT_HOSTS_SQL),
+    ("longest_journeys", paths.longest_journeys, R.LONGEST_JOURNEYS_SQL),
+    ("longest_journey_steps", paths.longest_journey_steps, R.LONGEST_JOURNEY_STEPS_SQL),
+    ("step_host_counts", paths.step_host_counts, R.STEP_HOST_COUNTS_SQL),
+    ("last_steps", paths.last_steps, R.LAST_STEPS_SQL),
+    ("top_paths_by_platform", paths.top_paths_by_platform, R.TOP_PATHS_BY_PLATFORM_SQL),
+    ("weekly_top_paths", paths.weekly_top_paths, R.WEEKLY_TOP_PATHS_SQL),
+    ("search_arrival_share", paths.search_arrival_share, R.SEARCH_ARRIVAL_SHARE_SQL),
+    ("journey_searches", search.journey_searches, R.JOURNEY_SEARCHES_SQL),
+    ("top_search_queries", search.top_search_queries, R.TOP_SEARCH_QUERIES_SQL),
+    ("top_search_words", search.top_search_words, R.TOP_SEARCH_WORDS_SQL),
+    ("search_queries_by_engine", search.search_queries_by_engine, R.SEARCH_QUERIES_BY_ENGINE_SQL),
+    ("click_links", visits.click_links, R.CLICK_LINKS_SQL),
+    ("high_engagement_visits", visits.high_engagement_visits, R.HIGH_ENGAGEMENT_VISITS_SQL),
+    ("page_sections", visits.page_sections, R.PAGE_SECTIONS_SQL),
+    ("entry_sections", visits.entry_sections, R.ENTRY_SECTIONS_SQL),
+    ("section_exit_rates", visits.section_exit_rates, R.SECTION_EXIT_RATES_SQL),
+    ("daily_arrivals", visits.daily_arrivals, R.DAILY_ARRIVALS_SQL),
+    ("hourly_visit_profile", visits.hourly_visit_profile, R.HOURLY_VISIT_PROFILE_SQL),
+    ("platform_engagement", visits.platform_engagement, R.PLATFORM_ENGAGEMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_reports_match_reference_sql(spark, sf001, name, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
