@@ -12,6 +12,7 @@ from clicktrail.functions.urls import apply_aliases, contains_text, url_authorit
 from clicktrail.operators import journeys as J
 from clicktrail.operators.ranking import share, top_k, top_k_per_group
 from clicktrail.plans.run import Run
+from clicktrail.sources.settings import bounded
 
 def path_order():
     """Most journeys first; ties to the smaller path text (code point order)."""
@@ -69,7 +70,8 @@ def journey_steps(run: Run) -> DataFrame:
     alias-cleaned text contains; ``key`` is the smallest such host and
     search engines add the URL's search terms."""
     journey = longest(run.paths, 1).where(F.col("rank") == 1)
-    hosts = relevant_host_set(run.paths).select(F.array_sort(F.collect_list("host"))).scalar()
+    relevant = relevant_host_set(run.paths).select(F.array_sort(F.collect_list("host")).alias("h"))
+    hosts = bounded(relevant.scalar(), "relevant hosts")
     steps = run.bind(journey.select(F.posexplode("url_list").alias("position", "url"))).withColumn("_relevant", hosts)
     cleaned = apply_aliases(F.col("url"), run.alias_rules)
     matched = steps.withColumn("_hosts", F.filter(F.col("_relevant"), lambda h: contains_text(cleaned, h)))

@@ -463,3 +463,57 @@ vp AS (SELECT DISTINCT userid, visit_no, platform FROM numbered)
 SELECT vp.platform, count(*)::BIGINT AS visits, avg(v.duration)::DOUBLE AS mean_duration,
        avg(v.high_engagement::INT)::DOUBLE AS high_share
 FROM vp JOIN visits v USING (userid, visit_no) GROUP BY vp.platform"""
+
+
+def _parts_for(limit: int, name: str) -> str:
+    """Journeys and paths of one fixed gap limit, under CTE names ending in ``name``."""
+    return f"""
+parts_{name} AS (
+  SELECT *, sum((gap_seconds > {limit})::INT) OVER (PARTITION BY userid ORDER BY eventtimestamp, seq
+        ROWS UNBOUNDED PRECEDING) AS sub FROM gaps),
+last_{name} AS (SELECT * FROM parts_{name} QUALIFY sub = max(sub) OVER (PARTITION BY userid, session_no)),
+flag_{name} AS (
+  SELECT *, gap_seconds <> 0 OR coalesce(sum((gap_seconds = 0)::INT) OVER
+      (PARTITION BY userid, session_no ORDER BY eventtimestamp, seq
+       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS keep FROM last_{name}),
+hosts_{name} AS (
+  SELECT userid, session_no,
+    list_transform(list_filter(list_transform(
+      flatten(list([referrerurl, targeturl] ORDER BY eventtimestamp, seq) FILTER (WHERE keep)),
+      lambda u: regexp_extract(u, '//([^/?#]*)', 1)), lambda h: h <> 'www.this_is_an_empty_string.com'),
+      lambda h: replace(replace(replace(h, f1, r1), f2, r2), f3, r3)) AS hosts
+  FROM flag_{name}, rule_row GROUP BY userid, session_no, f1, r1, f2, r2, f3, r3),
+path_{name} AS (
+  SELECT userid, session_no, list_filter(hosts, lambda x, i: i = 1 OR x <> hosts[i - 1]) AS path,
+         array_to_string(list_filter(hosts, lambda x, i: i = 1 OR x <> hosts[i - 1]), ' > ') AS path_text
+  FROM hosts_{name})
+"""
+
+
+_LIMITS = (900, 1800, 3600, 86400)
+_WHOLE_SESSION = 10**15  # a limit no gap exceeds: the whole session is one journey
+
+SPLIT_RULE_COMPARISON_SQL = (
+    f"WITH {_SESSIONS}, {_RULE_ROW}, "
+    + ", ".join(_parts_for(g, str(g)) for g in (*_LIMITS, _WHOLE_SESSION))
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT {g}::BIGINT AS gap_limit, count(*)::BIGINT AS journeys, avg(len(p.path))::DOUBLE AS mean_path_length,
+       count(*) FILTER (WHERE p.path_text IS DISTINCT FROM w.path_text)::BIGINT AS changed,
+       (SELECT path_text FROM (SELECT path, any_value(path_text) AS path_text, count(*) AS c FROM path_{g} GROUP BY path)
+        ORDER BY c DESC, path_text LIMIT 1) AS top_path_text
+FROM path_{g} p LEFT JOIN path_{_WHOLE_SESSION} w USING (userid, session_no)"""
+        for g in _LIMITS
+    )
+)
+
+USER_ACTIVITY_SUMMARY_SQL = f"""WITH {_SESSIONS}, {_PARTS},
+{_VISITS.replace('raw AS', 'raw2 AS').replace('FROM raw', 'FROM raw2').replace('valid AS', 'valid2 AS').replace('FROM valid', 'FROM valid2')},
+c AS (SELECT userid, count(*)::BIGINT AS clicks, min(eventtimestamp) AS first_time, max(eventtimestamp) AS last_time
+      FROM valid GROUP BY userid),
+a AS (SELECT userid, count(*)::BIGINT AS arrivals FROM sessions WHERE is_arrival GROUP BY userid),
+j AS (SELECT userid, count(*)::BIGINT AS journeys FROM journeys GROUP BY userid),
+v AS (SELECT userid, count(*)::BIGINT AS visits, sum(duration)::BIGINT AS site_seconds FROM visits GROUP BY userid)
+SELECT c.userid, clicks, coalesce(arrivals, 0)::BIGINT AS arrivals, coalesce(journeys, 0)::BIGINT AS journeys,
+       coalesce(visits, 0)::BIGINT AS visits, coalesce(site_seconds, 0)::BIGINT AS site_seconds, first_time, last_time
+FROM c LEFT JOIN a USING (userid) LEFT JOIN j USING (userid) LEFT JOIN v USING (userid)"""

@@ -83,7 +83,9 @@ class Run:
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self.stage(click_source.valid_clicks(self.raw), "valid_clicks")
+        """Valid clicks; a plain filtered scan of the raw files, so it is not
+        stored."""
+        return click_source.valid_clicks(self.raw)
 
     @cached_property
     def kept(self) -> DataFrame:

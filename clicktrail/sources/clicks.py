@@ -85,6 +85,9 @@ def raw_clicks(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
+    files = df.inputFiles()
+    if len(files) == 1:
+        return rows.select(USER, TIME, REFERRER, TARGET, PLATFORM, F.col("_row").alias(SEQ))
     # Row counts per file come from the footers; a running sum over the
     # (small) per-file table, in path order, gives each file's first seq.
     per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
@@ -95,7 +98,7 @@ def raw_clicks(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if len(df.inputFiles()) <= BROADCAST_FILE_LIMIT:
+    if len(files) <= BROADCAST_FILE_LIMIT:
         offsets = F.broadcast(offsets)
     return rows.join(offsets, "_file").select(
         USER, TIME, REFERRER, TARGET, PLATFORM, (F.col("_offset") + F.col("_row")).alias(SEQ)

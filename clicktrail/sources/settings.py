@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 MAX_SETTING_ROWS = 10_000
 
 
-def _bounded(arr: Column, what: str) -> Column:
+def bounded(arr: Column, what: str) -> Column:
+    """``arr`` unchanged, or a clear error when it is too large to ship to every task."""
     return F.when(F.size(arr) <= MAX_SETTING_ROWS, arr).otherwise(
         F.raise_error(F.lit(f"{what} has more than {MAX_SETTING_ROWS} rows"))
     )
@@ -28,7 +29,7 @@ def alias_rules(aliases: DataFrame) -> Column:
             F.collect_list(F.struct("rule_order", "find_text", "replace_text"))
         ).alias("rules")
     )
-    return _bounded(arr.scalar(), "host_aliases")
+    return bounded(arr.scalar(), "host_aliases")
 
 
 def engine_rules(engines: DataFrame) -> Column:
@@ -38,7 +39,7 @@ def engine_rules(engines: DataFrame) -> Column:
             F.collect_list(F.struct("engine_order", "engine_host", "query_prefix"))
         ).alias("engines")
     )
-    return _bounded(arr.scalar(), "search_engines")
+    return bounded(arr.scalar(), "search_engines")
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:

@@ -65,6 +65,8 @@ MORE = [
     ("daily_arrivals", visits.daily_arrivals, R.DAILY_ARRIVALS_SQL),
     ("hourly_visit_profile", visits.hourly_visit_profile, R.HOURLY_VISIT_PROFILE_SQL),
     ("platform_engagement", visits.platform_engagement, R.PLATFORM_ENGAGEMENT_SQL),
+    ("split_rule_comparison", paths.split_rule_comparison, R.SPLIT_RULE_COMPARISON_SQL),
+    ("user_activity_summary", visits.user_activity_summary, R.USER_ACTIVITY_SUMMARY_SQL),
 ]
 
 
