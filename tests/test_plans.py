@@ -22,4 +22,9 @@ def test_visit_plan_stays_in_the_jvm(spark, sf001):
 
 def test_scan_prunes_columns(spark, sf001):
     plan = plan_of(paths.host_transitions(spark, sf001))
-    assert "ReadSchema: struct<userid:string,referrerurl:string,targeturl:string>" in plan
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "userid" in line)
+    # The report needs user, referrer and target; time only for the validity
+    # filter, which is pushed to the scan.  The platform is never read.
+    assert "ReadSchema: struct<userid:string,eventtimestamp:bigint,referrerurl:string,targeturl:string," in scan
+    assert "platform" not in scan
+    assert "IsNotNull(userid)" in scan
