@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import SEQ, TARGET, USER
@@ -73,7 +73,9 @@ def search_term_weights(spark: SparkSession, folder: str, k: int = 200) -> DataF
     kept = tokens.where(~F.col("term").rlike(DIGITS_ONLY)).join(F.broadcast(stop), "term", "left_anti")
     counted = kept.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     top = top_k(counted, k, (F.desc("n"), F.asc("term")))
-    largest = counted.select(F.max("n")).scalar()
+    # The kept terms are the most frequent, so the largest count is among
+    # them; a window over at most k rows finds it.
+    largest = F.max("n").over(Window.partitionBy())
     return top.select("term", "n", (F.col("n") / largest).alias("weight"))
 
 
