@@ -176,36 +176,72 @@ def stream_top_paths(
     return rankings.read("top_paths")
 
 
-def stream_late_merge(spark: SparkSession, target: DataFrame, source: str, root: str) -> DataFrame:
+def identity_bucket(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in CLICK_COLUMNS]), F.lit(buckets)).cast("int")
+
+
+def stream_late_merge(
+    spark: SparkSession, target: DataFrame, source: str, root: str, buckets: int = 256
+) -> DataFrame:
     """Insert late deliveries batch by batch into a click log that starts as
     ``target`` (valid clicks).
 
-    The log is append-only: its first part holds the target's identities
-    (``from_late`` false); each batch appends only the identities the log
-    does not hold yet, with their earliest delivery time in the batch.
-    Deliveries stream in delivery order, so that is the earliest overall.  A
-    batch id already committed is skipped, and a replayed delivery finds its
-    identities present and appends nothing.
+    The log is append-only and stored by a hash bucket of the click
+    identity: its first part holds the target's identities (``from_late``
+    false); each batch appends only the identities the log does not hold
+    yet, with their earliest delivery time in the batch.  Deliveries stream
+    in delivery order, so that is the earliest overall.  A batch reads only
+    the log buckets its identities fall in.  A batch id already committed is
+    skipped, and a replayed delivery finds its identities present and
+    appends nothing.
     """
     from clicktrail.plans.load import dedupe_log, initial_log
 
-    store = TableStore(spark, f"{root}/log")
-    if not store.committed_paths("click_log"):
-        store.write(dedupe_log(initial_log(target)), "click_log", "batch-000000000000-initial")
+    log_root = f"{root}/click_log"
+    commits = TableStore(spark, f"{root}/commits")
+    quarantine = TableStore(spark, f"{root}/quarantine")
+
+    def committed() -> set[str]:
+        try:
+            return {r["run_id"] for r in spark.read.parquet(f"{root}/commits/log/commits").collect()}
+        except Exception:
+            return set()
+
+    def append(rows: DataFrame, run_id: str) -> None:
+        rows.withColumn("bucket", identity_bucket(buckets)).write.partitionBy("bucket").parquet(
+            f"{log_root}/part={run_id}"
+        )
+        commits.write(spark.createDataFrame([(run_id,)], "run_id string"), "log", run_id)
+
+    def held(run_ids: set[str], touched: list[int] | None = None) -> DataFrame:
+        log = spark.read.parquet(log_root).where(F.col("part").isin(sorted(run_ids)))
+        if touched is not None:
+            log = log.where(F.col("bucket").isin(touched))
+        return log.drop("part", "bucket")
+
+    initial = "batch-000000000000-initial"
+    if initial not in committed():
+        append(dedupe_log(initial_log(target)), initial)
     schema = T.StructType(CLICK_SCHEMA.fields + [T.StructField("deliveredat", T.TimestampType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id + 1:012d}"
-        if store.is_committed("click_log", run_id):
+        done = committed()
+        if run_id in done:
             return
         valid = batch.where(F.col(USER).isNotNull() & F.col(TIME).isNotNull() & F.col(TARGET).isNotNull())
         rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-        store.write(rejected.drop("_file", "_row"), "late_quarantine", run_id)
+        quarantine.write(rejected.drop("_file", "_row"), "late_quarantine", run_id)
         incoming = valid.groupBy(*CLICK_COLUMNS).agg(F.min("deliveredat").alias("first_delivered"))
-        held = store.read_all("click_log").select(*CLICK_COLUMNS)
-        same = [F.col(f"i.{c}").eqNullSafe(F.col(f"h.{c}")) for c in CLICK_COLUMNS]
-        fresh = incoming.alias("i").join(held.alias("h"), same, "left_anti")
-        store.write(fresh.select(*CLICK_COLUMNS, F.lit(True).alias("from_late"), "first_delivered"), "click_log", run_id)
+        incoming = incoming.withColumn("_b", identity_bucket(buckets)).cache()
+        try:
+            touched = sorted(r["_b"] for r in incoming.select("_b").distinct().collect())
+            present = held(done, touched).select(*CLICK_COLUMNS)
+            same = [F.col(f"i.{c}").eqNullSafe(F.col(f"h.{c}")) for c in CLICK_COLUMNS]
+            fresh = incoming.alias("i").join(present.alias("h"), same, "left_anti")
+            append(fresh.select(*CLICK_COLUMNS, F.lit(True).alias("from_late"), "first_delivered"), run_id)
+        finally:
+            incoming.unpersist()
 
     query = (
         click_file_stream(spark, source, schema=schema)
@@ -215,4 +251,4 @@ def stream_late_merge(spark: SparkSession, target: DataFrame, source: str, root:
         .start()
     )
     query.awaitTermination()
-    return store.read_all("click_log")
+    return held(committed())

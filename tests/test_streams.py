@@ -65,3 +65,9 @@ def test_incremental_restart_equals_batch_over_union(spark, sf001):
     union = src.valid_clicks(base.unionByName(late))
     want = J.journeys_fixed_gap(kept_clicks(union, run.settings), run.settings).select(*J.JOURNEY_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_late_merge_stream_equals_batch_merge(spark, sf001):
+    from clicktrail.plans import load
+
+    assert rows_of_spark(streams.stream_late_merge(spark, sf001)) == rows_of_spark(load.merge_late_clicks(spark, sf001))
