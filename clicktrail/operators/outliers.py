@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, SEQ, USER, Settings
-from clicktrail.operators.timeline import CHUNK, attach_per_key, timeline_scan
+from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_slices
 
 EULER_GAMMA = 0.5772156649015329
 MAX_SAMPLE = 256  # the forest's per-tree sample cap
@@ -55,7 +55,7 @@ def c_value(n: int) -> float:
     return 2.0 * (math.log(n - 1) + EULER_GAMMA) - 2.0 * (n - 1) / n
 
 
-def sample_gaps(gaps: DataFrame, fraction: float) -> DataFrame:
+def sample_gaps(gaps: DataFrame, fraction: float, heavy_rows: int | None = None) -> DataFrame:
     """Repeatable sample of each user's gaps, without replacement.
 
     A user with n gaps gets exactly round(fraction * n) of them (halves to
@@ -64,7 +64,7 @@ def sample_gaps(gaps: DataFrame, fraction: float) -> DataFrame:
     is ranked by many tasks.  Columns: seq, userid, gap_seconds, sample_rank.
     """
     hashed = gaps.select(SEQ, USER, "gap_seconds").withColumn("_h", F.xxhash64(F.col(USER), F.col(SEQ)))
-    hashed = hashed.withColumn(CHUNK, F.shiftright(F.col("_h"), 48))
+    hashed = with_slices(hashed, F.shiftright(F.col("_h"), 48), heavy_rows, USER)
     ranked = timeline_scan(
         hashed,
         keys=[USER],
@@ -138,5 +138,5 @@ def gap_outliers(kept: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Kept clicks with ``sample_size``, ``depth``, ``score`` and
     ``is_outlier``.  Users with an empty sample have no model; all their
     clicks are flagged."""
-    model = fit_depths(sample_gaps(kept, settings.sample_fraction))
+    model = fit_depths(sample_gaps(kept, settings.sample_fraction, settings.heavy_user_rows))
     return score_gaps(kept, model)

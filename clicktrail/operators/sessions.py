@@ -53,7 +53,7 @@ def kept_clicks(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         .where(~(site_ref & site_tgt))
         .withColumn("is_arrival", site_tgt)
     )
-    clicks = with_chunk(clicks, TIME, settings.chunk_seconds)
+    clicks = with_chunk(clicks, TIME, settings.chunk_seconds, settings.heavy_user_rows)
     numbered = timeline_scan(
         clicks,
         keys=[USER],

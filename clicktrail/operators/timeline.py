@@ -3,7 +3,9 @@
 A plain ``Window.partitionBy("userid")`` puts all clicks of one user in one
 task.  A crawler that holds a large share of all clicks would then make one
 task as large as that share.  Instead each timeline is cut into time slices
-(``chunk``, ``chunk_seconds`` wide) and every scan runs in two levels:
+(``chunk``, ``chunk_seconds`` wide; only users with at least ``heavy_user_rows``
+rows are cut, every other user is one slice) and every scan runs in two
+levels:
 
 1. a window per (user, chunk) computes the local result of each row;
 2. a per-chunk summary (one row per user and chunk, partially aggregated
@@ -29,9 +31,40 @@ from pyspark.sql import functions as F
 CHUNK = "chunk"
 
 
-def with_chunk(df: DataFrame, time_col: str, chunk_seconds: int) -> DataFrame:
-    """Add the time-slice number used to spread one user over many tasks."""
-    return df.withColumn(CHUNK, F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("bigint"))
+def with_chunk(
+    df: DataFrame,
+    time_col: str,
+    chunk_seconds: int,
+    heavy_rows: int | None = None,
+    key: str = "userid",
+) -> DataFrame:
+    """Add ``chunk``, the time slice that spreads one user over many tasks."""
+    sliced = F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("bigint")
+    return with_slices(df, sliced, heavy_rows, key)
+
+
+def with_slices(df: DataFrame, sliced: Column, heavy_rows: int | None = None, key: str = "userid") -> DataFrame:
+    """Add ``chunk`` = ``sliced`` (any expression non-decreasing along the
+    scan order).
+
+    With ``heavy_rows`` set, only keys with at least that many rows are
+    sliced; every other key is one slice (``chunk`` 0), which keeps the
+    per-slice summary as small as the number of keys.  The heavy keys are
+    found by a partially aggregated count and marked through a broadcast
+    join; there are at most (rows / heavy_rows) of them, which bounds the
+    broadcast.
+    """
+    if heavy_rows is None:
+        return df.withColumn(CHUNK, sliced)
+    heavy = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= F.lit(heavy_rows))
+        .select(key, F.lit(True).alias("_heavy"))
+    )
+    marked = df.join(F.broadcast(heavy), key, "left")
+    chunk = F.when(F.col("_heavy"), sliced).otherwise(F.lit(0).cast("bigint"))
+    return marked.withColumn(CHUNK, chunk).drop("_heavy")
 
 
 def timeline_scan(

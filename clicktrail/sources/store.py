@@ -30,7 +30,8 @@ def stage(df: DataFrame, workdir: str, name: str) -> DataFrame:
 
 
 def new_run_id() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """Run ids sort in the order the runs started (nanosecond clock first)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 class TableStore:

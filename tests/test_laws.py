@@ -117,3 +117,19 @@ def test_session_summary_counts_every_click(spark, sf001, run):
     assert session_summary(run.kept).agg(F.sum("n_clicks")).first()[0] == run.kept.count()
 
 
+
+
+def test_slicing_heavy_users_changes_nothing(spark, run):
+    """The same jobs with the crawler and other busy users cut into one-minute
+    slices, and with nobody cut, give the same rows."""
+    from clicktrail.config import Settings
+
+    sliced = Settings(chunk_seconds=60, heavy_user_rows=200)
+    whole = Settings(heavy_user_rows=10**12)
+    valid = run.valid
+    for build in (
+        lambda s: J.journeys_fixed_gap(kept_clicks(valid, s), s).select(*J.JOURNEY_COLUMNS),
+        lambda s: V.site_events(valid, s),
+        lambda s: V.visit_summaries(V.visit_numbers(V.site_events(valid, s), s), s).drop("_platforms"),
+    ):
+        assert rows_of_spark(build(sliced)) == rows_of_spark(build(whole))

@@ -58,5 +58,5 @@ def test_sample_sizes_round_half_to_even(spark):
     gaps = spark.createDataFrame(rows, "seq long, userid string, gap_seconds long, eventtimestamp long")
     sizes = {r["userid"]: r["n"] for r in sample_gaps(gaps, 0.1).groupBy("userid").agg(F.count("*").alias("n")).collect()}
     assert sizes == {"n6": 1, "n14": 1, "n15": 2, "n25": 2, "n26": 3}
-    again = sample_gaps(gaps.repartition(3), 0.1).select("seq").collect()
+    again = sample_gaps(gaps.repartition(3), 0.1, heavy_rows=10).select("seq").collect()
     assert sorted(r["seq"] for r in again) == sorted(r["seq"] for r in sample_gaps(gaps, 0.1).select("seq").collect())
