@@ -111,8 +111,6 @@ def visit_summaries(numbered: DataFrame, settings: Settings = DEFAULT) -> DataFr
         F.array_sort(F.collect_list(F.struct(F.col(TIME).alias("t"), F.col(SEQ).alias("s"), links.alias("l")))).alias(
             "_parts"
         ),
-        F.collect_set(PLATFORM).alias("_platforms"),
-        F.max(F.when(F.col(PLATFORM).isNull(), F.lit(True))).alias("_null_platform"),
     )
     links_col = F.flatten(F.transform(F.col("_parts"), lambda p: p["l"]))
     unique = F.array_sort(F.array_distinct(F.col("links")))
@@ -143,3 +141,43 @@ def visits_with_flag(
     base = stage(visit_summaries(visit_numbers(events, settings), settings), "visit_summaries")
     threshold = engagement_threshold(base, settings.engagement_q).select("threshold").scalar()
     return base.withColumn("high_engagement", F.coalesce(F.col("duration") >= threshold, F.lit(False)))
+
+
+def visit_link_rows(numbered: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per on-site link occurrence of every visit, in visit order.
+
+    ``position`` is the link's 0-based index in the visit's link list: the
+    links of earlier events (a skew-safe running sum per visit) plus the
+    index within the event.  Reports built on these rows never gather a
+    visit's links into one value.
+    """
+    _, links = event_links(settings)
+    events = numbered.select(USER, "visit_no", TIME, SEQ, PLATFORM, links.alias("_links"))
+    events = with_chunk(events, TIME, settings.chunk_seconds, settings.heavy_user_rows)
+    counted = timeline_scan(
+        events,
+        keys=[USER, "visit_no"],
+        order=TIMELINE,
+        running={"_before": (F.size("_links"), False)},
+    )
+    exploded = counted.select(
+        USER, "visit_no", TIME, SEQ, "chunk", "_before", F.posexplode("_links").alias("_i", "link")
+    )
+    return exploded.select(
+        USER, "visit_no", TIME, SEQ, "chunk", "_i", "link", (F.col("_before") + F.col("_i")).cast("int").alias("position")
+    )
+
+
+def visit_times(numbered: DataFrame, link_rows: DataFrame) -> DataFrame:
+    """One row per visit without its link list: times, duration, entry and
+    exit link.  Both are partially aggregated before the shuffle."""
+    times = numbered.groupBy(USER, "visit_no").agg(
+        F.min(TIME).alias("start_time"), F.max(TIME).alias("end_time")
+    )
+    okey = F.struct(TIME, SEQ, "_i")
+    edges = link_rows.groupBy(USER, "visit_no").agg(
+        F.min_by("link", okey).alias("first_link"), F.max_by("link", okey).alias("last_link")
+    )
+    return times.join(edges, [USER, "visit_no"], "left").withColumn(
+        "duration", F.col("end_time") - F.col("start_time")
+    )

@@ -18,6 +18,7 @@ from clicktrail.config import DEFAULT, Settings
 from clicktrail.functions.arrays import path_text, reduce_path
 from clicktrail.operators.journeys import journeys_fixed_gap
 from clicktrail.operators.sessions import kept_clicks
+from clicktrail.operators import visits as V
 from clicktrail.operators.visits import site_events, visits_with_flag
 from clicktrail.session import new_workdir
 from clicktrail.sources import clicks as click_source
@@ -111,4 +112,21 @@ class Run:
 
     @cached_property
     def visits(self) -> DataFrame:
+        """Visits with their link lists, as published by the visit job."""
         return visits_with_flag(self.site_events, self.settings, self.stage)
+
+    @cached_property
+    def numbered_events(self) -> DataFrame:
+        return self.stage(V.visit_numbers(self.site_events, self.settings), "numbered_events")
+
+    @cached_property
+    def visit_links(self) -> DataFrame:
+        """One row per link occurrence of every visit."""
+        return self.stage(V.visit_link_rows(self.numbered_events, self.settings), "visit_links")
+
+    @cached_property
+    def visit_times(self) -> DataFrame:
+        """One row per visit without link lists, with ``high_engagement``."""
+        base = self.stage(V.visit_times(self.numbered_events, self.visit_links), "visit_times")
+        threshold = V.engagement_threshold(base, self.settings.engagement_q).select("threshold").scalar()
+        return base.withColumn("high_engagement", F.coalesce(F.col("duration") >= threshold, F.lit(False)))

@@ -9,7 +9,7 @@ from clicktrail.config import PLATFORM, SEQ, TIME, USER
 from clicktrail.functions.urls import page_section
 from clicktrail.operators import visits as V
 from clicktrail.operators.ranking import share, top_k
-from clicktrail.operators.timeline import timeline_scan, with_chunk
+from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_chunk
 from clicktrail.plans.run import Run
 from clicktrail.sources.clicks import rejected_clicks
 from clicktrail.sources.store import TableStore
@@ -43,17 +43,16 @@ def click_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def engagement_threshold(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
-    return V.engagement_threshold(run.visits, run.settings.engagement_q)
+    return V.engagement_threshold(run.visit_times, run.settings.engagement_q)
 
 
 def high_engagement_visits(spark: SparkSession, folder: str) -> DataFrame:
     return Run(spark, folder).visits.where("high_engagement").select(USER, "visit_no", "duration", "links")
 
 
-def sections_of(visits: DataFrame) -> DataFrame:
+def sections_of(link_rows: DataFrame) -> DataFrame:
     """One row per (visit, position in links) with the link's section."""
-    exploded = visits.select(USER, "visit_no", F.posexplode("links").alias("position", "link"))
-    return exploded.select(
+    return link_rows.select(
         USER,
         "visit_no",
         F.col("position").cast("int").alias("position"),
@@ -64,7 +63,7 @@ def sections_of(visits: DataFrame) -> DataFrame:
 
 
 def page_sections(spark: SparkSession, folder: str) -> DataFrame:
-    return sections_of(Run(spark, folder).visits)
+    return sections_of(Run(spark, folder).visit_links)
 
 
 def section_shares(sections: DataFrame, k: int) -> DataFrame:
@@ -75,8 +74,12 @@ def section_shares(sections: DataFrame, k: int) -> DataFrame:
 
 
 def engagement_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    high = Run(spark, folder).visits.where("high_engagement")
-    return section_shares(sections_of(high).select(F.col("section_no_html").alias("section")), k)
+    run = Run(spark, folder)
+    flags = run.visit_times.select(USER, "visit_no", "high_engagement")
+    # The per-visit flag meets the link rows slice by slice, so a huge visit
+    # is not gathered in one task.
+    flagged = attach_per_key(run.visit_links, flags, [USER, "visit_no"]).where("high_engagement")
+    return section_shares(sections_of(flagged).select(F.col("section_no_html").alias("section")), k)
 
 
 def _edge_sections(visits: DataFrame, link: str, k: int) -> DataFrame:
@@ -85,18 +88,18 @@ def _edge_sections(visits: DataFrame, link: str, k: int) -> DataFrame:
 
 
 def drop_off_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return _edge_sections(Run(spark, folder).visits, "last_link", k)
+    return _edge_sections(Run(spark, folder).visit_times, "last_link", k)
 
 
 def entry_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return _edge_sections(Run(spark, folder).visits, "first_link", k)
+    return _edge_sections(Run(spark, folder).visit_times, "first_link", k)
 
 
 def section_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
-    visits = Run(spark, folder).visits
-    shown = visits.select(
-        F.explode(F.array_distinct(F.transform("links", lambda l: page_section(l)))).alias("section")
-    ).groupBy("section").agg(F.count(F.lit(1)).alias("visits_with"))
+    run = Run(spark, folder)
+    visits = run.visit_times
+    per_visit = run.visit_links.select(USER, "visit_no", page_section(F.col("link")).alias("section")).distinct()
+    shown = per_visit.groupBy("section").agg(F.count(F.lit(1)).alias("visits_with"))
     exits = visits.where(F.col("last_link").isNotNull()).groupBy(page_section(F.col("last_link")).alias("section")).agg(
         F.count(F.lit(1)).alias("exits")
     )
@@ -108,7 +111,7 @@ def section_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_return_gaps(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
-    visits = with_chunk(run.visits.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds, run.settings.heavy_user_rows)
+    visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds, run.settings.heavy_user_rows)
     scanned = timeline_scan(visits, keys=[USER], order=("visit_no",), previous={"_prev_end": F.col("end_time")})
     return scanned.where(F.col("_prev_end").isNotNull()).select(
         USER, "visit_no", (F.col("start_time") - F.col("_prev_end")).alias("gap_seconds")
@@ -124,7 +127,7 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     arrivals = run.kept.where("is_arrival").groupBy(utc_day(F.col(TIME)).alias("day")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct(USER).alias("arriving_users")
     )
-    starts = run.visits.groupBy(utc_day(F.col("start_time")).alias("day")).agg(F.count(F.lit(1)).alias("visits_started"))
+    starts = run.visit_times.groupBy(utc_day(F.col("start_time")).alias("day")).agg(F.count(F.lit(1)).alias("visits_started"))
     joined = arrivals.join(starts, "day", "full")
     return joined.select(
         "day",
@@ -135,7 +138,7 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
-    visits = Run(spark, folder).visits
+    visits = Run(spark, folder).visit_times
     days = F.floor(F.col("start_time") / 86400)
     weekday = (F.pmod(days + 3, F.lit(7)) + 1).cast("int")
     hour = F.floor(F.pmod(F.col("start_time"), F.lit(86400)) / 3600).cast("int")
@@ -153,7 +156,7 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     arrivals = run.kept.where("is_arrival").groupBy(USER).agg(F.count(F.lit(1)).alias("arrivals"))
     journeys = run.journeys.groupBy(USER).agg(F.count(F.lit(1)).alias("journeys"))
-    visits = run.visits.groupBy(USER).agg(
+    visits = run.visit_times.groupBy(USER).agg(
         F.count(F.lit(1)).alias("visits"), F.sum("duration").alias("site_seconds")
     )
     out = clicks.join(arrivals, USER, "left").join(journeys, USER, "left").join(visits, USER, "left")
@@ -171,12 +174,11 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    visits = Run(spark, folder).visits
-    platforms = F.concat(
-        F.col("_platforms"),
-        F.when(F.col("_null_platform"), F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>")),
-    )
-    per = visits.select(F.explode(platforms).alias(PLATFORM), "duration", "high_engagement")
+    run = Run(spark, folder)
+    # Distinct platforms per visit (null is its own value), then one row per
+    # visit and platform meets the visit's duration and flag.
+    used = run.numbered_events.groupBy(USER, "visit_no", PLATFORM).agg(F.count(F.lit(1)).alias("_n"))
+    per = used.join(run.visit_times, [USER, "visit_no"]).select(PLATFORM, "duration", "high_engagement")
     return per.groupBy(PLATFORM).agg(
         F.count(F.lit(1)).alias("visits"),
         F.avg(F.col("duration").cast("double")).alias("mean_duration"),

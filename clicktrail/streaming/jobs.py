@@ -120,7 +120,7 @@ def stream_visits(spark: SparkSession, source: str, root: str, settings: Setting
 
     def derive(clicks: DataFrame) -> DataFrame:
         events = V.site_events(clicks, settings)
-        return V.visit_summaries(V.visit_numbers(events, settings), settings).drop("_platforms", "_null_platform")
+        return V.visit_summaries(V.visit_numbers(events, settings), settings)
 
     table = run_bucketed(spark, source, root, derive)
     base = table.current()

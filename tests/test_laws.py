@@ -130,6 +130,7 @@ def test_slicing_heavy_users_changes_nothing(spark, run):
     for build in (
         lambda s: J.journeys_fixed_gap(kept_clicks(valid, s), s).select(*J.JOURNEY_COLUMNS),
         lambda s: V.site_events(valid, s),
-        lambda s: V.visit_summaries(V.visit_numbers(V.site_events(valid, s), s), s).drop("_platforms"),
+        lambda s: V.visit_summaries(V.visit_numbers(V.site_events(valid, s), s), s),
+        lambda s: V.visit_link_rows(V.visit_numbers(V.site_events(valid, s), s), s).drop("chunk"),
     ):
         assert rows_of_spark(build(sliced)) == rows_of_spark(build(whole))
