@@ -71,3 +71,25 @@ def test_late_merge_stream_equals_batch_merge(spark, sf001):
     from clicktrail.plans import load
 
     assert rows_of_spark(streams.stream_late_merge(spark, sf001)) == rows_of_spark(load.merge_late_clicks(spark, sf001))
+
+
+def test_site_events_stream_corrects_labels_when_late_rows_arrive(spark, sf001):
+    """The log in row order, cut into three files that arrive one per batch:
+    later files hold clicks that sit earlier in time, so labels emitted for
+    the first files must change.  The final table equals the batch job over
+    the same rows."""
+    from clicktrail.operators import visits as V
+    from clicktrail.sources.clicks import raw_clicks, valid_clicks
+
+    run = Run(spark, sf001)
+    source = tempfile.mkdtemp(prefix="run-")
+    raw = run.raw
+    n = raw.count()
+    for i in range(3):
+        part = raw.where((F.col("seq") >= i * n // 3) & (F.col("seq") < (i + 1) * n // 3)).orderBy("seq").drop("seq")
+        part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+    root = tempfile.mkdtemp(prefix="run-")
+    table = jobs.run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, run.settings), files_per_batch=1)
+    assert len(table.committed()) == 3
+    want = V.site_events(valid_clicks(raw_clicks(spark, source)), run.settings)
+    assert rows_of_spark(table.current().select(*V.EVENT_COLUMNS)) == rows_of_spark(want)
