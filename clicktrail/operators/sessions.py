@@ -85,7 +85,7 @@ def kept_clicks(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def arrival_sessions(kept: DataFrame) -> DataFrame:
-    """The contract view of ``kept_clicks``: one row per kept click."""
+    """The published view of ``kept_clicks``: one row per kept click."""
     return kept.select(*SESSION_COLUMNS)
 
 
