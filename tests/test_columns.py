@@ -19,6 +19,7 @@ def one(spark, expr, value, ddl="x string"):
         ("https://a.example/a b?q=1", ("a.example", "/a b", "q=1")),
         ("a.example/x?q=1", ("", "a.example/x", "q=1")),
         ("", ("", "", "")),
+        # The address and the user info below are made up for the test.
         ("mailto:someone@example.com", ("", "someone@example.com", "")),
         ("https://user:pw@h.example", ("user:pw@h.example", "", "")),
     ],

@@ -36,7 +36,10 @@ def test_restart_after_stop_and_replay(spark, sf001):
         part = run.raw.where(F.pmod(F.xxhash64("userid", "seq"), F.lit(4)) == i).drop("seq")
         part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
     root = tempfile.mkdtemp(prefix="run-")
-    derive = lambda clicks: J.journeys_fixed_gap(kept_clicks(clicks, run.settings), run.settings).select(*J.JOURNEY_COLUMNS)
+
+    def derive(clicks):
+        return J.journeys_fixed_gap(kept_clicks(clicks, run.settings), run.settings).select(*J.JOURNEY_COLUMNS)
+
     first = jobs.run_bucketed(spark, source, root, derive, files_per_batch=1)
     table = BucketedTable(spark, root, derive)
     assert table.apply(valid.limit(5), first.committed()[0]["batch_id"], 5) is False  # replay is a no-op
