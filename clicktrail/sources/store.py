@@ -45,19 +45,30 @@ class TableStore:
         return f"{self.root}/{name}/commits"
 
     def write(self, df: DataFrame, name: str, run_id: str | None = None) -> str:
+        """Write one run; every attempt gets a fresh folder, so a retry after
+        a stop needs no clean-up, and the commit marker names the folder."""
         run_id = run_id or new_run_id()
-        path = f"{self.root}/{name}/runs/{run_id}"
+        path = f"{self.root}/{name}/runs/{run_id}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        marker = self.spark.createDataFrame([(run_id, path)], "run_id string, path string")
+        marker = self.spark.createDataFrame(
+            [(run_id, path, time.time_ns())], "run_id string, path string, committed_ns long"
+        )
         marker.coalesce(1).write.mode("append").parquet(self._commits(name))
         return path
 
-    def latest_path(self, name: str) -> str | None:
+    def _markers(self, name: str) -> DataFrame | None:
         try:
             commits = self.spark.read.parquet(self._commits(name))
         except Exception:
             return None
-        row = commits.agg(F.max_by("path", "run_id").alias("path")).first()
+        # A run committed twice (a retry) counts once, with its newest attempt.
+        return commits.groupBy("run_id").agg(F.max_by("path", "committed_ns").alias("path"))
+
+    def latest_path(self, name: str) -> str | None:
+        markers = self._markers(name)
+        if markers is None:
+            return None
+        row = markers.agg(F.max_by("path", "run_id").alias("path")).first()
         return row["path"] if row else None
 
     def read(self, name: str) -> DataFrame:
@@ -67,11 +78,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def committed_paths(self, name: str) -> list[str]:
-        try:
-            commits = self.spark.read.parquet(self._commits(name))
-        except Exception:
+        markers = self._markers(name)
+        if markers is None:
             return []
-        return [r["path"] for r in commits.orderBy("run_id").collect()]
+        return [r["path"] for r in markers.orderBy("run_id").collect()]
 
     def is_committed(self, name: str, run_id: str) -> bool:
         try:

@@ -4,22 +4,25 @@ Every result of the journey and visit jobs depends only on one user's
 clicks.  So the click log is stored partitioned by a hash bucket of the
 user, and each batch of new clicks
 
-1. is appended to the log as its own folder ``log/batch=<id>``;
+1. is appended to the log as its own folder ``log/batch=<id>/attempt=<a>``;
 2. names the buckets it touches (at most ``buckets`` values);
 3. has the derived table recomputed for exactly those buckets, from their
-   whole click history, into ``out/batch=<id>``;
-4. is committed by appending one row to ``commits``.
+   whole click history, into ``out/batch=<id>/attempt=<a>``;
+4. is committed by appending one row (batch, attempt, buckets) to
+   ``commits``.
 
 A bucket's current rows are those of the newest committed batch that
-touched it.  A batch that stops half-way is never committed, and a batch
-id that is already committed is skipped, so replays and restarts give the
-same table as one clean run.  A batch rewrites the buckets it touches, not
+touched it.  Every attempt writes to a fresh folder and readers only look
+at committed attempts, so an attempt that stops half-way is ignored and a
+retry needs no clean-up; a batch id that is already committed is skipped,
+so replays and restarts give the same table as one clean run.  A batch rewrites the buckets it touches, not
 the whole table: with B buckets, a batch touching u users rewrites about
 min(u, B) / B of it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +61,9 @@ class BucketedTable:
             return []
         return [r.asDict() for r in commits.orderBy("batch_id").collect()]
 
+    def _attempts(self) -> list[str]:
+        return [f"{c['batch_id']}/{c['attempt']}" for c in self.committed()]
+
     def rows_before(self, batch_id: int) -> int:
         """Raw rows of the committed batches before ``batch_id`` (seq offset)."""
         return sum(c["raw_rows"] for c in self.committed() if c["batch_id"] < batch_id)
@@ -68,42 +74,47 @@ class BucketedTable:
         done = {c["batch_id"] for c in self.committed()}
         if batch_id in done:
             return False
+        attempt = uuid.uuid4().hex
         part = clicks.withColumn("bucket", bucket_of(self.buckets))
-        part.write.partitionBy("bucket").parquet(f"{self.root}/log/batch={batch_id}")
+        part.write.partitionBy("bucket").parquet(f"{self.root}/log/batch={batch_id}/attempt={attempt}")
         touched = sorted(
             r["bucket"]
-            for r in self.spark.read.parquet(f"{self.root}/log/batch={batch_id}").select("bucket").distinct().collect()
+            for r in self.spark.read.parquet(f"{self.root}/log/batch={batch_id}/attempt={attempt}")
+            .select("bucket")
+            .distinct()
+            .collect()
         )
         if touched:
-            batches = sorted(done | {batch_id})
+            attempts = [*self._attempts(), f"{batch_id}/{attempt}"]
             log = self.spark.read.parquet(f"{self.root}/log").where(
-                F.col("batch").isin(batches) & F.col("bucket").isin(touched)
+                F.concat_ws("/", F.col("batch"), F.col("attempt")).isin(attempts) & F.col("bucket").isin(touched)
             )
-            history = log.drop("batch", "bucket")
+            history = log.drop("batch", "attempt", "bucket")
             derived = self.derive(history).withColumn("bucket", bucket_of(self.buckets))
-            derived.write.partitionBy("bucket").parquet(f"{self.root}/out/batch={batch_id}")
+            derived.write.partitionBy("bucket").parquet(f"{self.root}/out/batch={batch_id}/attempt={attempt}")
         commit = self.spark.createDataFrame(
-            [(batch_id, raw_rows, touched)], "batch_id long, raw_rows long, buckets array<int>"
+            [(batch_id, attempt, raw_rows, touched)], "batch_id long, attempt string, raw_rows long, buckets array<int>"
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return True
 
     def current(self) -> DataFrame | None:
         """The derived table: each bucket from its newest committed batch."""
-        latest: dict[int, int] = {}
+        latest: dict[int, str] = {}
         for c in self.committed():
             for b in c["buckets"]:
-                latest[b] = c["batch_id"]
+                latest[b] = f"{c['batch_id']}/{c['attempt']}"
         if not latest:
             return None
         try:
             out = self.spark.read.parquet(f"{self.root}/out")
         except Exception:
             return None
-        keys = [f"{batch}/{b}" for b, batch in latest.items()]
-        chosen = out.where(F.concat_ws("/", F.col("batch"), F.col("bucket")).isin(keys))
-        return chosen.drop("batch", "bucket")
+        keys = [f"{where}/{b}" for b, where in latest.items()]
+        chosen = out.where(F.concat_ws("/", F.col("batch"), F.col("attempt"), F.col("bucket")).isin(keys))
+        return chosen.drop("batch", "attempt", "bucket")
 
     def log(self) -> DataFrame:
-        batches = [c["batch_id"] for c in self.committed()]
-        return self.spark.read.parquet(f"{self.root}/log").where(F.col("batch").isin(batches)).drop("batch", "bucket")
+        log = self.spark.read.parquet(f"{self.root}/log")
+        chosen = log.where(F.concat_ws("/", F.col("batch"), F.col("attempt")).isin(self._attempts()))
+        return chosen.drop("batch", "attempt", "bucket")

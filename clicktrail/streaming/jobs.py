@@ -11,6 +11,7 @@ after a stop.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -201,20 +202,28 @@ def stream_late_merge(
     commits = TableStore(spark, f"{root}/commits")
     quarantine = TableStore(spark, f"{root}/quarantine")
 
-    def committed() -> set[str]:
+    def commit_rows() -> list:
         try:
-            return {r["run_id"] for r in spark.read.parquet(f"{root}/commits/log/commits").collect()}
+            return spark.read.parquet(f"{root}/commits/log/commits").collect()
         except Exception:
-            return set()
+            return []
+
+    def committed() -> set[str]:
+        return {r["run_id"] for r in commit_rows()}
 
     def append(rows: DataFrame, run_id: str) -> None:
+        # Each attempt writes a fresh folder; only the committed one is read.
+        folder = f"{run_id}-{uuid.uuid4().hex}"
         rows.withColumn("bucket", identity_bucket(buckets)).write.partitionBy("bucket").parquet(
-            f"{log_root}/part={run_id}"
+            f"{log_root}/part={folder}"
         )
-        commits.write(spark.createDataFrame([(run_id,)], "run_id string"), "log", run_id)
+        commits.write(spark.createDataFrame([(run_id, folder)], "run_id string, folder string"), "log", run_id)
 
-    def held(run_ids: set[str], touched: list[int] | None = None) -> DataFrame:
-        log = spark.read.parquet(log_root).where(F.col("part").isin(sorted(run_ids)))
+    def held(touched: list[int] | None = None) -> DataFrame:
+        folders = sorted(
+            r["folder"] for r in spark.read.parquet(*commits.committed_paths("log")).collect()
+        ) if commit_rows() else []
+        log = spark.read.parquet(log_root).where(F.col("part").isin(folders))
         if touched is not None:
             log = log.where(F.col("bucket").isin(touched))
         return log.drop("part", "bucket")
@@ -236,7 +245,7 @@ def stream_late_merge(
         incoming = incoming.withColumn("_b", identity_bucket(buckets)).cache()
         try:
             touched = sorted(r["_b"] for r in incoming.select("_b").distinct().collect())
-            present = held(done, touched).select(*CLICK_COLUMNS)
+            present = held(touched).select(*CLICK_COLUMNS)
             same = [F.col(f"i.{c}").eqNullSafe(F.col(f"h.{c}")) for c in CLICK_COLUMNS]
             fresh = incoming.alias("i").join(present.alias("h"), same, "left_anti")
             append(fresh.select(*CLICK_COLUMNS, F.lit(True).alias("from_late"), "first_delivered"), run_id)
@@ -251,4 +260,4 @@ def stream_late_merge(
         .start()
     )
     query.awaitTermination()
-    return held(committed())
+    return held()

@@ -96,3 +96,18 @@ def test_site_events_stream_corrects_labels_when_late_rows_arrive(spark, sf001):
     assert len(table.committed()) == 3
     want = V.site_events(valid_clicks(raw_clicks(spark, source)), run.settings)
     assert rows_of_spark(table.current().select(*V.EVENT_COLUMNS)) == rows_of_spark(want)
+
+
+def test_half_written_batch_is_ignored_on_retry(spark, sf001):
+    """A run that stopped after writing part of a batch leaves an uncommitted
+    folder; the retry writes a fresh attempt and the stray rows never show."""
+    run = Run(spark, sf001)
+    root = tempfile.mkdtemp(prefix="run-")
+    table = BucketedTable(spark, root, lambda clicks: clicks)
+    stray = run.valid.limit(7).withColumn("userid", F.lit("stray-user")).withColumn("bucket", F.lit(0))
+    stray.write.partitionBy("bucket").parquet(f"{root}/log/batch=0/attempt=stopped")
+    stray.write.partitionBy("bucket").parquet(f"{root}/out/batch=0/attempt=stopped")
+    assert table.apply(run.valid, 0, run.raw.count()) is True
+    current = table.current()
+    assert current.where("userid = 'stray-user'").count() == 0
+    assert current.count() == run.valid.count()
