@@ -111,3 +111,9 @@ def test_half_written_batch_is_ignored_on_retry(spark, sf001):
     current = table.current()
     assert current.where("userid = 'stray-user'").count() == 0
     assert current.count() == run.valid.count()
+
+
+def test_stream_ingest_equals_batch_load(spark, sf001):
+    from clicktrail.plans import load
+
+    assert rows_of_spark(streams.stream_click_ingest(spark, sf001)) == rows_of_spark(load.load_clicks(spark, sf001))
