@@ -117,3 +117,7 @@ def test_stream_ingest_equals_batch_load(spark, sf001):
     from clicktrail.plans import load
 
     assert rows_of_spark(streams.stream_click_ingest(spark, sf001)) == rows_of_spark(load.load_clicks(spark, sf001))
+
+
+def test_stream_visits_equal_batch(spark, sf001):
+    assert rows_of_spark(streams.stream_visits(spark, sf001)) == rows_of_spark(visits.build_visits(spark, sf001))
