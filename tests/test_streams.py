@@ -121,3 +121,9 @@ def test_stream_ingest_equals_batch_load(spark, sf001):
 
 def test_stream_visits_equal_batch(spark, sf001):
     assert rows_of_spark(streams.stream_visits(spark, sf001)) == rows_of_spark(visits.build_visits(spark, sf001))
+
+
+def test_stream_top_paths_equal_batch(spark, sf001):
+    from clicktrail.plans import paths
+
+    assert rows_of_spark(streams.stream_top_paths(spark, sf001)) == rows_of_spark(paths.top_paths(spark, sf001))
