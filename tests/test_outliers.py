@@ -60,3 +60,19 @@ def test_sample_sizes_round_half_to_even(spark):
     assert sizes == {"n6": 1, "n14": 1, "n15": 2, "n25": 2, "n26": 3}
     again = sample_gaps(gaps.repartition(3), 0.1, heavy_rows=10).select("seq").collect()
     assert sorted(r["seq"] for r in again) == sorted(r["seq"] for r in sample_gaps(gaps, 0.1).select("seq").collect())
+
+
+def test_edge_rules_over_a_whole_table(spark, sf001):
+    """Empty samples (n <= 5) flag every click; samples of one or two values
+    (6 <= n <= 25) score 0.5 everywhere and flag nothing."""
+    from clicktrail.operators.outliers import gap_outliers
+    from clicktrail.plans.run import Run
+
+    run = Run(spark, sf001)
+    flagged = gap_outliers(run.kept, run.settings)
+    per_user = flagged.groupBy("userid").agg(
+        F.count("*").alias("n"), F.sum(F.col("is_outlier").cast("int")).alias("flags")
+    )
+    assert per_user.where("n <= 5 AND flags <> n").count() == 0
+    assert per_user.where("n BETWEEN 6 AND 25 AND flags <> 0").count() == 0
+    assert per_user.where("n > 25").count() > 0
