@@ -57,3 +57,13 @@ def test_high_engagement_is_at_least_a_tenth(spark, sf001):
     all_visits = Run(spark, sf001).visits.count()
     high = visits.high_engagement_visits(spark, sf001).count()
     assert high >= 0.1 * all_visits
+
+
+def test_approx_top_paths_on_the_table(spark, sf001):
+    found = {r["path_text"]: r["journeys_est"] for r in approx.approx_top_paths(spark, sf001).collect()}
+    exact = {r["path_text"]: r["n"] for r in Run(spark, sf001).paths.groupBy("path_text").agg(F.count("*").alias("n")).collect()}
+    n = sum(exact.values())
+    assert {p for p, c in exact.items() if c > 0.01 * n} <= set(found)
+    for p, est in found.items():
+        assert exact[p] >= (0.01 - 0.001) * n
+        assert exact[p] <= est <= exact[p] + 0.001 * n
