@@ -67,3 +67,12 @@ def test_approx_top_paths_on_the_table(spark, sf001):
     for p, est in found.items():
         assert exact[p] >= (0.01 - 0.001) * n
         assert exact[p] <= est <= exact[p] + 0.001 * n
+
+
+def test_approx_journey_quantiles_within_rank_error(spark, sf001):
+    durations = sorted(r["duration"] for r in Run(spark, sf001).journeys.select("duration").collect())
+    n = len(durations)
+    for row in approx.approx_journey_duration_quantiles(spark, sf001).collect():
+        assert row["n"] == n
+        ranks = [i + 1 for i, d in enumerate(durations) if d == row["value"]]
+        assert any(abs(r - row["q"] * n) <= 0.01 * n + 1 for r in ranks), row
