@@ -20,7 +20,8 @@ ACCOUNT_CUES = ("account", "acct", "iban", "passport", "ssn")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9.]+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: Never starts inside a number, so a very long one is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _SPACED = re.compile(r"[0-9\x20-]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -70,7 +71,7 @@ def find_spans(text: str | None) -> list[tuple[int, str, int]]:
             if at >= past["ip"]:
                 run = _DOTTED.match(text, at).end()
                 for m in _IP.finditer(text, at, run):
-                    add("ip", *m.span(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                    add("ip", *m.span(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))))
                 past["ip"] = run
             if at >= past["card"]:
                 run = _SPACED.match(text, at).end()
