@@ -23,6 +23,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 _NONE = np.uint64(2**64 - 1)
 
+#: Windows that a task gathers before it hands them over.
+CHUNK_WINDOWS = 1 << 18
+
 _WINDOWS = "key long, doc long, at int, before int, after int, context long"
 
 
@@ -82,28 +85,57 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return at, at - np.array(first, np.int64), np.array(end, np.int64) - 1 - at
 
 
-def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [f.split()[0] for f in _WINDOWS.split(", ")]
+def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
+    """The columns of ``_WINDOWS`` for one text; None if it is too short."""
     width = MIN_WORDS - SHINGLE_WORDS + 1
+    shingles = shingle_hashes(text)
+    if len(shingles) < width:
+        return None
+    repeated = np.ones(len(shingles), bool)
+    repeated[np.unique(shingles, return_index=True)[1]] = False
+    parts = []
+    for k in range(HASHES):
+        order = _mixed(shingles + np.uint64(k))
+        order[repeated] = _NONE
+        at, before, after = compact_windows(order, width)
+        follow = [shingles[np.minimum(at + i * SHINGLE_WORDS, len(shingles) - 1)] for i in (1, 2, 3)]
+        context = _mixed(_mixed(follow[0]) + _mixed(follow[1] + _ODD) + follow[2])
+        parts.append((order[at], np.full(len(at), doc), at, before, after, context))
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+
+def _split_groups(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Join the windows of many texts so that no key gathers very many rows.
+
+    Windows with equal key and context get a key of their own within this
+    chunk, and only the first of them also keeps the common key. A passage in
+    a third of all documents is thus one row per chunk for the others to meet.
+    """
+    columns = [np.concatenate(c) for c in zip(*windows, strict=True)]
+    key, doc, context = columns[0], columns[1], columns[5]
+    same = _mixed(key + _mixed(context))
+    _, first, group, size = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
+    own = _mixed(same + _mixed(doc[:1].view(np.uint64)))
+    rows = np.concatenate([np.arange(len(key)), first[size > 1]])
+    columns = [c[rows] for c in columns]
+    columns[0] = np.concatenate([np.where(size[group] > 1, own, key), key[first[size > 1]]])
+    kinds = [np.int64, np.int64, np.int32, np.int32, np.int32, np.int64]
+    names = [f.split()[0] for f in _WINDOWS.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)], names)
+
+
+def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    gathered, n = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            shingles = shingle_hashes(text.as_py())
-            if len(shingles) < width:
-                continue
-            repeated = np.ones(len(shingles), bool)
-            repeated[np.unique(shingles, return_index=True)[1]] = False
-            parts = []
-            for k in range(HASHES):
-                order = _mixed(shingles + np.uint64(k))
-                order[repeated] = _NONE
-                at, before, after = compact_windows(order, width)
-                follow = [shingles[np.minimum(at + i * SHINGLE_WORDS, len(shingles) - 1)] for i in (1, 2, 3)]
-                context = _mixed(_mixed(follow[0]) + _mixed(follow[1] + _ODD) + follow[2])
-                parts.append((order[at].view(np.int64), at, before, after, context.view(np.int64)))
-            key, at, before, after, context = (np.concatenate(p) for p in zip(*parts, strict=True))
-            docs = np.full(len(key), doc, np.int64)
-            columns = [key, docs, at.astype(np.int32), before.astype(np.int32), after.astype(np.int32), context]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            if windows := _text_windows(doc, text.as_py()):
+                gathered.append(windows)
+                n += len(windows[0])
+            if n >= CHUNK_WINDOWS:
+                yield _split_groups(gathered)
+                gathered, n = [], 0
+    if gathered:
+        yield _split_groups(gathered)
 
 
 def _longest_run(common: np.ndarray, share: float) -> tuple[int, int]:
@@ -130,7 +162,7 @@ def longest_alike(one: np.ndarray, other: np.ndarray) -> tuple[int, int, int, in
         own = one[first : last + 1]
         found = np.flatnonzero(np.isin(other, own))
         # Where shingles repeat elsewhere, stay with the part that lies opposite.
-        found = found[np.abs(found - int(np.median(found))) <= len(own)]
+        found = found[np.abs(found - found[len(found) // 2]) <= len(own)]
         theirs = other[found[0] : found[-1] + 1]
         both = len(np.intersect1d(own, theirs))
         alike = both / (len(np.unique(own)) + len(np.unique(theirs)) - both)
@@ -155,7 +187,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Runs of words are grouped into compact windows, each with the least
     shingle of all runs in it. Windows of two documents with one such shingle
     are laid over each other; where they overlap by 50 words, the words
-    themselves are compared.
+    themselves are compared. Equal windows are linked before the shuffle.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
     chain = Window.partitionBy("key").orderBy("context", "doc", "at")
