@@ -20,13 +20,19 @@ MIN_WORDS, SHINGLE_WORDS, SIMILARITY = 50, 5, 0.8
 HASHES = 5
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SHIFT = np.uint64(31)
+_SHIFT, _HALF = np.uint64(31), np.uint64(32)
 _NONE = np.uint64(2**64 - 1)
 
 #: Windows that a task gathers before it hands them over.
 CHUNK_WINDOWS = 1 << 18
 
-_WINDOWS = "key long, doc long, at int, before int, after int, context long"
+#: Shingles of wanted parts that a task gathers before it hands them over.
+CUT_SHINGLES = 1 << 20
+
+#: ``spot`` is the context (high half) and the position of the least shingle,
+#: ``reach`` how far the window extends before (high half) and after it.
+_WINDOWS = "key long, doc long, spot long, reach long"
+_CUTS = "a long, b long, part long, doc long, first int, shingles array<int>"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -85,6 +91,10 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     return at, at - np.array(first, np.int64), np.array(end, np.int64) - 1 - at
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
     """The columns of ``_WINDOWS`` for one text; None if it is too short."""
     width = MIN_WORDS - SHINGLE_WORDS + 1
@@ -100,7 +110,8 @@ def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
         at, before, after = compact_windows(order, width)
         follow = [shingles[np.minimum(at + i * SHINGLE_WORDS, len(shingles) - 1)] for i in (1, 2, 3)]
         context = _mixed(_mixed(follow[0]) + _mixed(follow[1] + _ODD) + follow[2])
-        parts.append((order[at], np.full(len(at), doc), at, before, after, context))
+        spot = (context >> _HALF << _HALF) + at.astype(np.uint64)
+        parts.append((order[at], np.full(len(at), doc), spot, (before << 32) + after))
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
@@ -112,16 +123,14 @@ def _split_groups(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     a third of all documents is thus one row per chunk for the others to meet.
     """
     columns = [np.concatenate(c) for c in zip(*windows, strict=True)]
-    key, doc, context = columns[0], columns[1], columns[5]
-    same = _mixed(key + _mixed(context))
+    key, doc, spot, _ = columns
+    same = _mixed(key + _mixed(spot >> _HALF))
     _, first, group, size = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
     own = _mixed(same + _mixed(doc[:1].view(np.uint64)))
     rows = np.concatenate([np.arange(len(key)), first[size > 1]])
     columns = [c[rows] for c in columns]
     columns[0] = np.concatenate([np.where(size[group] > 1, own, key), key[first[size > 1]]])
-    kinds = [np.int64, np.int64, np.int32, np.int32, np.int32, np.int64]
-    names = [f.split()[0] for f in _WINDOWS.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)], names)
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], _names(_WINDOWS))
 
 
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,45 +199,58 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     themselves are compared. Equal windows are linked before the shuffle.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    chain = Window.partitionBy("key").orderBy("context", "doc", "at")
-    here = F.struct("doc", "at", "before", "after")
-    width = MIN_WORDS - SHINGLE_WORDS + 1
+    windows = texts.mapInArrow(_all_windows, _WINDOWS)
+    here = F.struct("doc", F.expr("spot & 4294967295").alias("at"), F.expr("reach >> 32").alias("before"), F.expr("reach & 4294967295").alias("after"))
+    chain = Window.partitionBy("key").orderBy("spot", "doc")
     near = (
-        texts.mapInArrow(_all_windows, _WINDOWS)
-        .select(here.alias("a"), F.lag(here).over(chain).alias("b"))
-        .where("a.doc <> b.doc")
-        .select("a", "b", F.least("a.before", "b.before").alias("before"), F.least("a.after", "b.after").alias("after"))
-        .where(F.col("before") + F.col("after") + 1 >= width)
+        windows.select(here.alias("one"), F.lag(here).over(chain).alias("two"))
+        .where("one.doc <> two.doc")
         .select(
-            F.when(F.expr("a.doc < b.doc"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("p"),
-            "before",
-            "after",
+            F.least("one", "two").alias("a"),
+            F.greatest("one", "two").alias("b"),
+            F.least("one.before", "two.before").alias("before"),
+            F.least("one.after", "two.after").alias("after"),
         )
+        .where(F.col("before") + F.col("after") + 1 >= MIN_WORDS - SHINGLE_WORDS + 1)
+        .selectExpr(
+            "a.doc AS a", "b.doc AS b", "a.at - before AS first", "a.at + after AS last",
+            "b.at - before AS other_first", "b.at + after AS other_last",
+        )
+        .distinct()
     )
+    # Overlapping matches of two documents are one part, compared as a whole.
+    order = Window.partitionBy("a", "b").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") > reached, F.lit(True)).cast("long")
     pairs = stored(
-        near.groupBy(
-            F.col("p.a.doc").alias("a"), F.col("p.b.doc").alias("b"), (F.col("p.b.at") - F.col("p.a.at")).alias("shift")
-        ).agg(F.min(F.expr("p.a.at - before")).alias("first"), F.max(F.expr("p.a.at + after")).alias("last")),
+        near.withColumn("starts", starts)
+        .withColumn("part", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("a", "b", "part")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("other_first").alias("other_first"), F.max("other_last").alias("other_last")),
         "passages",
     )
     wanted = (
-        pairs.select(F.col("a").alias("owner"), F.struct("a", "b", "shift", "first", "last").alias("cut"))
-        .union(pairs.select("b", F.struct("a", "b", "shift", F.expr("first + shift"), F.expr("last + shift"))))
+        pairs.select(F.col("a").alias("owner"), F.struct("a", "b", "part", "first", "last").alias("cut"))
+        .union(pairs.select("b", F.struct("a", "b", "part", "other_first", "other_last")))
         .groupBy("owner")
         .agg(F.collect_list("cut").alias("cuts"))
     )
     sides = texts.join(wanted, F.col("doc") == F.col("owner")).select("doc", "text", "cuts")
-    cut = stored(sides.mapInPandas(_cut, "a long, b long, shift int, doc long, first int, shingles array<int>"), "passages")
+    cut = F.struct("first", "shingles")
+    sides = (
+        sides.mapInArrow(_cut, _CUTS)
+        .groupBy("a", "b", "part")
+        .agg(F.max(F.when(F.expr("doc = a"), cut)).alias("x"), F.max(F.when(F.expr("doc = b"), cut)).alias("y"))
+    )
 
     @F.pandas_udf("first int, last int, other_first int, other_last int, similarity double")
     def compared(one: pd.Series, other: pd.Series) -> pd.DataFrame:
         found = [longest_alike(x, y) or (None,) * 5 for x, y in zip(one, other, strict=True)]
         return pd.DataFrame(found, columns=["first", "last", "other_first", "other_last", "similarity"])
 
-    key = ["a", "b", "shift"]
-    left = cut.where("doc = a").dropDuplicates(key).select(*key, F.col("first").alias("af"), F.col("shingles").alias("x"))
-    right = cut.where("doc = b").dropDuplicates(key).select(*key, F.col("first").alias("bf"), F.col("shingles").alias("y"))
-    found = left.join(right, key).select("a", "b", "af", "bf", compared("x", "y").alias("m")).where("m.similarity IS NOT NULL")
+    found = sides.select(
+        "a", "b", F.col("x.first").alias("af"), F.col("y.first").alias("bf"), compared("x.shingles", "y.shingles").alias("m")
+    ).where("m.similarity IS NOT NULL")
     tail = SHINGLE_WORDS - 1
     return found.select(
         F.col("a").alias("doc_id"),
@@ -241,13 +263,26 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted parts of each text, as 32-bit shingle hashes."""
+
+    def handed(rows: list[tuple], parts: list[np.ndarray]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))
+        a, b, part, doc, first = (pa.array(c, pa.int64()) for c in zip(*rows, strict=True))
+        return pa.RecordBatch.from_arrays([a, b, part, doc, first.cast(pa.int32()), lists], _names(_CUTS))
+
+    rows, parts, n = [], [], 0
     for batch in batches:
-        for doc, text, cuts in zip(batch["doc"], batch["text"], batch["cuts"], strict=True):
-            shingles = (shingle_hashes(text) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            rows = []
-            for c in cuts:
+        for doc, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            shingles = (shingle_hashes(text.as_py()) >> _HALF).astype(np.uint32).view(np.int32)
+            for c in cuts.as_py():
                 first = max(c["first"] - MIN_WORDS, 0)
-                rows.append((c["a"], c["b"], c["shift"], doc, first, shingles[first : c["last"] + MIN_WORDS + 1]))
-            yield pd.DataFrame(rows, columns=["a", "b", "shift", "doc", "first", "shingles"])
+                rows.append((c["a"], c["b"], c["part"], doc, first))
+                parts.append(shingles[first : c["last"] + MIN_WORDS + 1])
+                n += len(parts[-1])
+            if n >= CUT_SHINGLES:
+                yield handed(rows, parts)
+                rows, parts, n = [], [], 0
+    if rows:
+        yield handed(rows, parts)
