@@ -26,12 +26,9 @@ class Settings:
     gap_limit       seconds; a longer gap opens a new part of a session.
     sample_fraction share of each user's gaps used to fit the gap model.
     engagement_q    quantile of visit duration that marks high engagement.
-    chunk_seconds   width of the time slices a heavy user's timeline is
-                    cut into, so that a user with a huge share of all clicks
-                    is spread over many tasks.
-    heavy_user_rows users with at least this many rows are cut into time
-                    slices; lighter users are scanned in one window
-                    partition each.
+    chunk_seconds   width of the time slices each user's timeline is cut
+                    into, so that a user with a huge share of all clicks is
+                    spread over many tasks.
     """
 
     site: str = "https://www.trips.example"
@@ -39,8 +36,7 @@ class Settings:
     gap_limit: int = 1800
     sample_fraction: float = 0.1
     engagement_q: float = 0.9
-    chunk_seconds: int = 60
-    heavy_user_rows: int = 1_000_000
+    chunk_seconds: int = 900
 
     @property
     def placeholder_host(self) -> str:

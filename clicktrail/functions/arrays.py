@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clicktrail.functions.urls import apply_aliases
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once per row.
+
+    A lambda that mentions an outer expression evaluates it again for every
+    array entry; as the entry of a one-element array it is computed once.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def collapse_repeats(arr: Column) -> Column:
     """Drop each entry equal to the one just before it: ``a a b a`` -> ``a b a``."""
-    return F.filter(arr, lambda x, i: (i == 0) | ~x.eqNullSafe(F.get(arr, i - 1)))
+    return bind(arr, lambda a: F.filter(a, lambda x, i: (i == 0) | ~x.eqNullSafe(F.get(a, i - 1))))
 
 
 def reduce_path(hosts: Column, placeholder_host: str, rules: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, PLATFORM, REFERRER, SEQ, TARGET, TIME, TIMELINE, USER, Settings
+from clicktrail.functions.arrays import bind
 from clicktrail.functions.urls import slash_host_lambda
 from clicktrail.operators.timeline import CHUNK, timeline_scan
 
@@ -95,7 +96,7 @@ def pack_journeys(last: DataFrame) -> DataFrame:
     )
     clicks = F.col("_clicks")
     first_zero = F.array_position(F.transform(clicks, lambda c: c["g"] == 0), True)
-    kept = F.filter(clicks, lambda c, i: (c["g"] != 0) | (i + 1 == first_zero))
+    kept = bind(first_zero, lambda first: F.filter(clicks, lambda c, i: (c["g"] != 0) | (i + 1 == first)))
     url_list = F.flatten(F.transform(kept, lambda c: F.array(c["r"], c["u"])))
     platforms = F.array_distinct(
         F.filter(F.transform(clicks, lambda c: c["p"]), lambda p: p.isNotNull())

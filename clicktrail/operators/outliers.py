@@ -2,7 +2,7 @@
 
 The model is an isolation forest over one feature, the gap in seconds,
 fitted on a repeatable sample of the user's gaps (``sample_fraction`` of
-them, rounded half to even, at most 256 as in the forest's per-tree cap).
+them, rounded half to even).
 In one dimension the depth that an isolation forest with many trees and no
 depth cap assigns to a point has a closed form (Liu, Ting and Zhou,
 "Isolation Forest", ICDM 2008, for the score and ``c(n)``): with the
@@ -19,8 +19,11 @@ and a gap is unusual when the score is above 0.5.  A user whose sample is
 empty has every click flagged; a sample of one value scores 0.5 everywhere
 and flags nothing.
 
-The sample is bounded (256 values), so it is packed into one array per user
-and the O(m^2) depth sum runs inside that row; no pairs are emitted.
+A user's sample is held as its distinct gaps with their counts. The gaps of a
+user add up to at most the time span of the log, so there are few distinct
+ones however many clicks the user has (about 3,300 in two months). They are
+packed into one array per user and the depth sum runs inside that row; no
+pairs are emitted.
 """
 
 from __future__ import annotations
@@ -31,10 +34,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, SEQ, USER, Settings
-from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_slices
+from clicktrail.operators.timeline import CHUNK, attach_per_key, timeline_scan
 
 EULER_GAMMA = 0.5772156649015329
-MAX_SAMPLE = 256  # the forest's per-tree sample cap
 
 
 def c_of(n: Column) -> Column:
@@ -55,7 +57,7 @@ def c_value(n: int) -> float:
     return 2.0 * (math.log(n - 1) + EULER_GAMMA) - 2.0 * (n - 1) / n
 
 
-def sample_gaps(gaps: DataFrame, fraction: float, heavy_rows: int | None = None) -> DataFrame:
+def sample_gaps(gaps: DataFrame, fraction: float) -> DataFrame:
     """Repeatable sample of each user's gaps, without replacement.
 
     A user with n gaps gets exactly round(fraction * n) of them (halves to
@@ -64,7 +66,7 @@ def sample_gaps(gaps: DataFrame, fraction: float, heavy_rows: int | None = None)
     is ranked by many tasks.  Columns: seq, userid, gap_seconds, sample_rank.
     """
     hashed = gaps.select(SEQ, USER, "gap_seconds").withColumn("_h", F.xxhash64(F.col(USER), F.col(SEQ)))
-    hashed = with_slices(hashed, F.shiftright(F.col("_h"), 48), heavy_rows, USER)
+    hashed = hashed.withColumn(CHUNK, F.shiftright(F.col("_h"), 54))
     ranked = timeline_scan(
         hashed,
         keys=[USER],
@@ -78,35 +80,32 @@ def sample_gaps(gaps: DataFrame, fraction: float, heavy_rows: int | None = None)
 
 def fit_depths(sample: DataFrame) -> DataFrame:
     """Per user: psi, the distinct sample values and their expected depths."""
-    fitted = sample.where(F.col("sample_rank") <= MAX_SAMPLE).groupBy(USER).agg(
-        F.count(F.lit(1)).alias("psi"), F.collect_list(F.col("gap_seconds").cast("double")).alias("_s")
+    counted = sample.groupBy(USER, F.col("gap_seconds").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    fitted = counted.groupBy(USER).agg(
+        F.sum("n").alias("psi"), F.array_sort(F.collect_list(F.struct("v", "n"))).alias("_gaps")
     )
-    vals = F.array_sort(F.array_distinct(F.col("_s")))
-    fitted = fitted.withColumn("vals", vals)
-    v = F.col("vals")
-    m = F.size(v)
+    gaps = F.col("_gaps")
 
     def depth(x: Column, j: Column) -> Column:
-        cnt = F.size(F.filter(F.col("_s"), lambda s: s == x))
-
         def term(acc: Column, i: Column) -> Column:
-            vi = F.get(v, i)
-            later = (vi - F.get(v, i - 1)) / (vi - x)
-            earlier = (F.get(v, i + 1) - vi) / (x - vi)
+            vi = F.get(gaps, i)["v"]
+            later = (vi - F.get(gaps, i - 1)["v"]) / (vi - x["v"])
+            earlier = (F.get(gaps, i + 1)["v"] - vi) / (x["v"] - vi)
             return acc + F.when(i > j, later).when(i < j, earlier).otherwise(F.lit(0.0))
 
-        return c_of(cnt) + F.aggregate(F.sequence(F.lit(0), m - 1), F.lit(0.0), term)
+        return c_of(x["n"]) + F.aggregate(F.sequence(F.lit(0), F.size(gaps) - 1), F.lit(0.0), term)
 
-    return fitted.select(USER, "psi", "vals", F.transform(v, depth).alias("depths"))
+    return fitted.select(USER, "psi", gaps["v"].alias("vals"), F.transform(gaps, depth).alias("depths"))
 
 
 def score_gaps(gaps: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``sample_size``, ``depth``, ``score`` and ``is_outlier`` to gaps.
 
-    ``gaps`` needs ``chunk`` (the user's time slices); the per-user model is
-    attached slice by slice so a heavy user is not gathered in one task.
+    ``gaps`` needs ``chunk`` (the user's time slices). Each distinct gap of a
+    user is scored once, and the scores are attached slice by slice, so a
+    heavy user is not gathered in one task.
     """
-    with_model = attach_per_key(gaps, model, [USER], how="left")
+    with_model = gaps.select(USER, "gap_seconds").distinct().join(model, USER, "left")
     g = F.col("gap_seconds").cast("double")
     v = F.col("vals")
     d = F.col("depths")
@@ -127,16 +126,15 @@ def score_gaps(gaps: DataFrame, model: DataFrame) -> DataFrame:
     fitted = F.col("psi").isNotNull()
     scored = with_model.withColumn("depth", F.when(fitted, depth)).withColumn("score", F.when(fitted, score))
     flag = F.when(fitted, (cpsi > 0) & (depth < cpsi - F.lit(1e-9))).otherwise(F.lit(True))
-    return (
-        scored.withColumn("sample_size", F.coalesce(F.col("psi"), F.lit(0)).cast("bigint"))
-        .withColumn("is_outlier", flag)
-        .drop("psi", "vals", "depths")
+    scores = scored.select(
+        USER, "gap_seconds", "depth", "score", F.coalesce("psi", F.lit(0)).cast("bigint").alias("sample_size"), flag.alias("is_outlier")
     )
+    return attach_per_key(gaps, scores, [USER, "gap_seconds"])
 
 
 def gap_outliers(kept: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Kept clicks with ``sample_size``, ``depth``, ``score`` and
     ``is_outlier``.  Users with an empty sample have no model; all their
     clicks are flagged."""
-    model = fit_depths(sample_gaps(kept, settings.sample_fraction, settings.heavy_user_rows))
+    model = fit_depths(sample_gaps(kept, settings.sample_fraction))
     return score_gaps(kept, model)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 
 def share(count_col: str, total: Column, scale: float = 100.0) -> Column:
-    return F.lit(scale) * F.col(count_col) / total
+    """Part of the total; null where there is nothing to share."""
+    return F.try_divide(F.lit(scale) * F.col(count_col), total)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:

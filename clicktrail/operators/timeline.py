@@ -3,9 +3,7 @@
 A plain ``Window.partitionBy("userid")`` puts all clicks of one user in one
 task.  A crawler that holds a large share of all clicks would then make one
 task as large as that share.  Instead each timeline is cut into time slices
-(``chunk``, ``chunk_seconds`` wide; only users with at least ``heavy_user_rows``
-rows are cut, every other user is one slice) and every scan runs in two
-levels:
+(``chunk``, ``chunk_seconds`` wide) and every scan runs in two levels:
 
 1. a window per (user, chunk) computes the local result of each row;
 2. a per-chunk summary (one row per user and chunk, partially aggregated
@@ -15,6 +13,10 @@ levels:
 3. the summary is joined back on (user, chunk).  The clicks keep their
    (user, chunk) partitioning; only the small summary moves.
 
+Looking ahead is looking back in descending order: Spark keeps a running
+value for a frame that starts at the first row, but computes one that ends at
+the last row anew for every row.
+
 The slice count of a user is bounded by the time span of the log divided by
 ``chunk_seconds``, so the second level stays small however many clicks a
 user has.  The result equals a plain window over the whole user, which the
@@ -31,40 +33,9 @@ from pyspark.sql import functions as F
 CHUNK = "chunk"
 
 
-def with_chunk(
-    df: DataFrame,
-    time_col: str,
-    chunk_seconds: int,
-    heavy_rows: int | None = None,
-    key: str = "userid",
-) -> DataFrame:
+def with_chunk(df: DataFrame, time_col: str, chunk_seconds: int) -> DataFrame:
     """Add ``chunk``, the time slice that spreads one user over many tasks."""
-    sliced = F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("bigint")
-    return with_slices(df, sliced, heavy_rows, key)
-
-
-def with_slices(df: DataFrame, sliced: Column, heavy_rows: int | None = None, key: str = "userid") -> DataFrame:
-    """Add ``chunk`` = ``sliced`` (any expression non-decreasing along the
-    scan order).
-
-    With ``heavy_rows`` set, only keys with at least that many rows are
-    sliced; every other key is one slice (``chunk`` 0), which keeps the
-    per-slice summary as small as the number of keys.  The heavy keys are
-    found by a partially aggregated count and marked through a broadcast
-    join; there are at most (rows / heavy_rows) of them, which bounds the
-    broadcast.
-    """
-    if heavy_rows is None:
-        return df.withColumn(CHUNK, sliced)
-    heavy = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(heavy_rows))
-        .select(key, F.lit(True).alias("_heavy"))
-    )
-    marked = df.join(F.broadcast(heavy), key, "left")
-    chunk = F.when(F.col("_heavy"), sliced).otherwise(F.lit(0).cast("bigint"))
-    return marked.withColumn(CHUNK, chunk).drop("_heavy")
+    return df.withColumn(CHUNK, F.floor(F.col(time_col) / F.lit(chunk_seconds)).cast("bigint"))
 
 
 def timeline_scan(
@@ -140,7 +111,7 @@ def timeline_scan(
 
     wc = Window.partitionBy(*keys).orderBy(CHUNK)
     before_c = wc.rowsBetween(Window.unboundedPreceding, -1)
-    after_c = wc.rowsBetween(1, Window.unboundedFollowing)
+    after_c = Window.partitionBy(*keys).orderBy(F.desc(CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
     carry = []
     for i in range(len(running)):
         carry.append(F.coalesce(F.sum(f"_run{i}_c").over(before_c), F.lit(0)).alias(f"_run{i}_in"))
@@ -151,7 +122,7 @@ def timeline_scan(
     for i in range(len(last_seen)):
         carry.append(F.last(f"_lst{i}_c", ignorenulls=True).over(before_c).alias(f"_lst{i}_in"))
     for i in range(len(next_seen)):
-        carry.append(F.first(f"_nxt{i}_c", ignorenulls=True).over(after_c).alias(f"_nxt{i}_in"))
+        carry.append(F.last(f"_nxt{i}_c", ignorenulls=True).over(after_c).alias(f"_nxt{i}_in"))
     for i in range(len(totals)):
         carry.append(F.sum(f"_tot{i}_c").over(Window.partitionBy(*keys)).alias(f"_tot{i}_in"))
     context = summary.select(*part, *carry)
@@ -160,8 +131,9 @@ def timeline_scan(
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    fromhere = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    back = Window.partitionBy(*part).orderBy(*[F.desc(c) for c in order])
+    after = back.rowsBetween(Window.unboundedPreceding, -1)
+    fromhere = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     out = base.join(context, part)
     results: dict[str, Column] = {}
@@ -178,7 +150,7 @@ def timeline_scan(
         local = F.last(f"_lst{i}", ignorenulls=True).over(upto if inclusive else before)
         results[name] = F.coalesce(local, F.col(f"_lst{i}_in"))
     for i, (name, (_, inclusive)) in enumerate(next_seen.items()):
-        local = F.first(f"_nxt{i}", ignorenulls=True).over(fromhere if inclusive else after)
+        local = F.last(f"_nxt{i}", ignorenulls=True).over(fromhere if inclusive else after)
         results[name] = F.coalesce(local, F.col(f"_nxt{i}_in"))
     for i, name in enumerate(totals):
         results[name] = F.col(f"_tot{i}_in")

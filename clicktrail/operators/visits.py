@@ -49,7 +49,7 @@ def _on(url: Column, settings: Settings) -> Column:
 
 def site_events(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Valid clicks -> labelled site events (filled referrer, ``state``)."""
-    clicks = with_chunk(valid.select(USER, TIME, REFERRER, TARGET, PLATFORM, SEQ), TIME, settings.chunk_seconds, settings.heavy_user_rows)
+    clicks = with_chunk(valid.select(USER, TIME, REFERRER, TARGET, PLATFORM, SEQ), TIME, settings.chunk_seconds)
     scanned = timeline_scan(
         clicks,
         keys=[USER],
@@ -86,7 +86,7 @@ def visit_numbers(events: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Add ``visit_no``: the user's count of 'init'/'init-end' rows so far."""
     starts = F.col("state").startswith("init")
     scanned = timeline_scan(
-        with_chunk(events, TIME, settings.chunk_seconds, settings.heavy_user_rows),
+        with_chunk(events, TIME, settings.chunk_seconds),
         keys=[USER],
         order=TIMELINE,
         running={"visit_no": (starts, True)},
@@ -153,7 +153,7 @@ def visit_link_rows(numbered: DataFrame, settings: Settings = DEFAULT) -> DataFr
     """
     _, links = event_links(settings)
     events = numbered.select(USER, "visit_no", TIME, SEQ, PLATFORM, links.alias("_links"))
-    events = with_chunk(events, TIME, settings.chunk_seconds, settings.heavy_user_rows)
+    events = with_chunk(events, TIME, settings.chunk_seconds)
     counted = timeline_scan(
         events,
         keys=[USER, "visit_no"],

@@ -28,7 +28,7 @@ def click_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_per_user(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
-    return M.sample_gaps(run.kept, run.settings.sample_fraction, run.settings.heavy_user_rows).select(
+    return M.sample_gaps(run.kept, run.settings.sample_fraction).select(
         SEQ, USER, "gap_seconds"
     )
 

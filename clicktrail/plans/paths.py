@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.config import REFERRER, TARGET, USER
@@ -12,7 +12,6 @@ from clicktrail.functions.urls import apply_aliases, contains_text, url_authorit
 from clicktrail.operators import journeys as J
 from clicktrail.operators.ranking import share, top_k, top_k_per_group
 from clicktrail.plans.run import Run
-from clicktrail.sources.settings import bounded
 
 def path_order():
     """Most journeys first; ties to the smaller path text (code point order)."""
@@ -71,7 +70,7 @@ def journey_steps(run: Run) -> DataFrame:
     search engines add the URL's search terms."""
     journey = longest(run.paths, 1).where(F.col("rank") == 1)
     relevant = relevant_host_set(run.paths).select(F.array_sort(F.collect_list("host")).alias("h"))
-    hosts = bounded(relevant.scalar(), "relevant hosts")
+    hosts = relevant.scalar()
     steps = run.bind(journey.select(F.posexplode("url_list").alias("position", "url"))).withColumn("_relevant", hosts)
     cleaned = apply_aliases(F.col("url"), run.alias_rules)
     matched = steps.withColumn("_hosts", F.filter(F.col("_relevant"), lambda h: contains_text(cleaned, h)))
@@ -97,7 +96,7 @@ def step_host_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def last_steps(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    steps = journey_steps(Run(spark, folder)).dropDuplicates(["position"])
+    steps = journey_steps(Run(spark, folder))
     return top_k(steps, n, (F.desc("position"),)).select("rank", "position", "url", "key", "additional_info")
 
 
@@ -117,18 +116,25 @@ def path_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("share", F.col("transitions") / total)
 
 
+def top_paths_per_group(grouped: DataFrame, group: str, k: int) -> DataFrame:
+    """The k most common paths of each group, with their share of the group.
+
+    The totals are summed apart, so each task cuts to k paths before the
+    shuffle. Null is a group like any other.
+    """
+    totals = grouped.groupBy(F.col(group).alias("_group")).agg(F.sum("journeys").alias("_total"))
+    ranked = top_k_per_group(grouped, [group], k, path_order())
+    return ranked.join(totals, F.col(group).eqNullSafe(F.col("_group"))).select(
+        group, "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
+    )
+
+
 def top_paths_by_platform(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     paths = Run(spark, folder).paths
     per_platform = paths.select(F.explode_outer(F.array_distinct("platforms")).alias("platform"), "path")
     grouped = per_platform.groupBy("platform", "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
-    # The per-platform total is a window over the grouped table, which also
-    # keeps journeys without a platform (the null group) together.
-    grouped = grouped.withColumn("_total", F.sum("journeys").over(Window.partitionBy("platform")))
-    ranked = top_k_per_group(grouped, ["platform"], k, path_order())
-    return ranked.select(
-        "platform", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
-    )
+    return top_paths_per_group(grouped, "platform", k)
 
 
 def journey_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,11 +157,7 @@ def weekly_top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     paths = Run(spark, folder).paths
     grouped = paths.groupBy(week_start("arrival_time").alias("week"), "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
-    grouped = grouped.withColumn("_total", F.sum("journeys").over(Window.partitionBy("week")))
-    ranked = top_k_per_group(grouped, ["week"], k, path_order())
-    return ranked.select(
-        "week", "rank", "path_text", "journeys", share("journeys", F.col("_total")).alias("percent")
-    )
+    return top_paths_per_group(grouped, "week", k)
 
 
 def journey_duration_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:

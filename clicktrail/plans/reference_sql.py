@@ -354,7 +354,7 @@ STEP_HOST_COUNTS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_STEPS}
 SELECT key, count(*)::BIGINT AS n FROM annotated GROUP BY key"""
 
 LAST_STEPS_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS}, {_STEPS},
-one AS (SELECT DISTINCT position, url, key, additional_info FROM annotated)
+one AS (SELECT position, url, key, additional_info FROM annotated)
 SELECT row_number() OVER (ORDER BY position DESC)::INT AS rank, position, url, key, additional_info
 FROM one ORDER BY position DESC LIMIT 5"""
 

@@ -111,7 +111,7 @@ def section_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_return_gaps(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
-    visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds, run.settings.heavy_user_rows)
+    visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds)
     scanned = timeline_scan(visits, keys=[USER], order=("visit_no",), previous={"_prev_end": F.col("end_time")})
     return scanned.where(F.col("_prev_end").isNotNull()).select(
         USER, "visit_no", (F.col("start_time") - F.col("_prev_end")).alias("gap_seconds")

@@ -34,10 +34,6 @@ CLICK_SCHEMA = T.StructType(
     ]
 )
 
-# Above this many input files the file-offset table is joined by shuffle
-# rather than broadcast; below it the table is at most a few megabytes.
-BROADCAST_FILE_LIMIT = 200_000
-
 
 class ClickSchemaError(ValueError):
     """A required click column is missing or has the wrong type."""
@@ -98,8 +94,6 @@ def raw_clicks(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if len(files) <= BROADCAST_FILE_LIMIT:
-        offsets = F.broadcast(offsets)
     return rows.join(offsets, "_file").select(
         USER, TIME, REFERRER, TARGET, PLATFORM, (F.col("_offset") + F.col("_row")).alias(SEQ)
     )
@@ -124,8 +118,3 @@ def rejected_clicks(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull()).select(
         SEQ, USER, TIME, REFERRER, TARGET, PLATFORM, "reason"
     )
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table (any of the derived tables) as it is."""
-    return spark.read.parquet(path)

@@ -2,24 +2,14 @@
 
 They are read once per job and kept on the executors as one array value each
 (through a scalar subquery), so no click is shuffled to meet them.  Their size
-is checked: these are lists of rules, not data.
+is fixed: these are lists of rules, not data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A settings table larger than this is refused rather than shipped to every task.
-MAX_SETTING_ROWS = 10_000
-
-
-def bounded(arr: Column, what: str) -> Column:
-    """``arr`` unchanged, or a clear error when it is too large to ship to every task."""
-    return F.when(F.size(arr) <= MAX_SETTING_ROWS, arr).otherwise(
-        F.raise_error(F.lit(f"{what} has more than {MAX_SETTING_ROWS} rows"))
-    )
-
 
 def alias_rules(aliases: DataFrame) -> Column:
     """Alias rules as one ``array<struct<rule_order, find_text, replace_text>>``
@@ -29,7 +19,7 @@ def alias_rules(aliases: DataFrame) -> Column:
             F.collect_list(F.struct("rule_order", "find_text", "replace_text"))
         ).alias("rules")
     )
-    return bounded(arr.scalar(), "host_aliases")
+    return arr.scalar()
 
 
 def engine_rules(engines: DataFrame) -> Column:
@@ -39,8 +29,4 @@ def engine_rules(engines: DataFrame) -> Column:
             F.collect_list(F.struct("engine_order", "engine_host", "query_prefix"))
         ).alias("engines")
     )
-    return bounded(arr.scalar(), "search_engines")
-
-
-def read_settings(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return arr.scalar()

@@ -119,13 +119,13 @@ def test_session_summary_counts_every_click(spark, sf001, run):
 
 
 
-def test_slicing_heavy_users_changes_nothing(spark, run):
-    """The same jobs with the crawler and other busy users cut into one-minute
-    slices, and with nobody cut, give the same rows."""
+def test_slicing_users_changes_nothing(spark, run):
+    """The same jobs with every user cut into one-minute slices, and with
+    nobody cut, give the same rows."""
     from clicktrail.config import Settings
 
-    sliced = Settings(chunk_seconds=60, heavy_user_rows=200)
-    whole = Settings(heavy_user_rows=10**12)
+    sliced = Settings(chunk_seconds=60)
+    whole = Settings(chunk_seconds=10**12)
     valid = run.valid
     for build in (
         lambda s: J.journeys_fixed_gap(kept_clicks(valid, s), s).select(*J.JOURNEY_COLUMNS),

@@ -61,3 +61,12 @@ def test_scan_equals_plain_windows(clicks):
 def test_heavy_user_spreads_over_slices(clicks):
     slices = with_chunk(clicks, "t", 60).where("u = 'heavy'").select("chunk").distinct().count()
     assert slices > 50
+
+
+def test_looking_ahead_takes_linear_time(spark):
+    """A frame computed anew for every row would need hours for these."""
+    n = 400_000
+    rows = spark.range(n).select(F.lit("u").alias("u"), F.col("id").alias("t"), (F.col("id") == n - 1).alias("end"))
+    at = F.when(F.col("end"), F.col("t"))
+    found = timeline_scan(with_chunk(rows, "t", n), keys=["u"], order=("t",), next_seen={"at": (at, True)})
+    assert found.where(F.col("at") == n - 1).count() == n
