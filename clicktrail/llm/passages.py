@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktrail.llm.tables import stored
@@ -200,10 +200,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
     windows = texts.mapInArrow(_all_windows, _WINDOWS)
-    here = F.struct("doc", F.expr("spot & 4294967295").alias("at"), F.expr("reach >> 32").alias("before"), F.expr("reach & 4294967295").alias("after"))
     chain = Window.partitionBy("key").orderBy("spot", "doc")
+
+    def side(doc: str, spot: str, reach: str) -> Column:
+        return F.expr(
+            f"struct({doc} AS doc, {spot} & 4294967295 AS at, shiftright({reach}, 32) AS before, {reach} & 4294967295 AS after)"
+        )
+
     near = (
-        windows.select(here.alias("one"), F.lag(here).over(chain).alias("two"))
+        windows.withColumns({f"last_{c}": F.lag(c).over(chain) for c in ("doc", "spot", "reach")})
+        .select(side("doc", "spot", "reach").alias("one"), side("last_doc", "last_spot", "last_reach").alias("two"))
         .where("one.doc <> two.doc")
         .select(
             F.least("one", "two").alias("a"),
