@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clicktrail.session import new_workdir
 
 
+#: Spark's setting to delete a query's shuffle files as soon as it has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -14,8 +18,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
-    Cuts lineage: a lost executor costs a reread, not a recomputation.
+    Cuts lineage: a lost executor costs a reread, not a recomputation. Once
+    the table is written, the shuffle files behind it leave the disks.
     """
     path = new_workdir(df.sparkSession, job)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
