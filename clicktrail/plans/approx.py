@@ -15,16 +15,16 @@ from clicktrail.plans.run import Run
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_engagement_threshold(spark: SparkSession, folder: str, q: float = 0.9) -> DataFrame:
-    visits = Run(spark, folder).visits
+def approx_engagement_threshold(spark: SparkSession, folder: str | Run, q: float = 0.9) -> DataFrame:
+    visits = Run.of(spark, folder).visits
     return visits.agg(
         F.percentile_approx("duration", q, QUANTILE_ACCURACY).cast("bigint").alias("threshold"),
         F.count(F.lit(1)).alias("n_visits"),
     )
 
 
-def approx_journey_duration_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:
-    journeys = Run(spark, folder).journeys
+def approx_journey_duration_quantiles(spark: SparkSession, folder: str | Run, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    journeys = Run.of(spark, folder).journeys
     agg = journeys.agg(
         F.percentile_approx("duration", F.array(*[F.lit(q) for q in qs]), QUANTILE_ACCURACY).alias("_v"),
         F.count(F.lit(1)).alias("n"),
@@ -34,8 +34,8 @@ def approx_journey_duration_quantiles(spark: SparkSession, folder: str, qs=(0.5,
     )
 
 
-def approx_top_paths(spark: SparkSession, folder: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    paths = Run(spark, folder).paths
+def approx_top_paths(spark: SparkSession, folder: str | Run, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     found = heavy_hitters(paths, "path_text", support, error)
     return found.select(
         F.col("item").alias("path_text"),
@@ -44,8 +44,8 @@ def approx_top_paths(spark: SparkSession, folder: str, support: float = 0.01, er
     )
 
 
-def approx_distinct_users_per_path(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    paths = Run(spark, folder).paths
+def approx_distinct_users_per_path(spark: SparkSession, folder: str | Run, rsd: float = 0.01) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     return paths.groupBy("path_text").agg(
         F.count(F.lit(1)).alias("journeys"),
         F.approx_count_distinct(USER, rsd).cast("double").alias("users_est"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import DEFAULT, SEQ, USER, Settings
+from clicktrail.config import SEQ, USER
 from clicktrail.functions.urls import apply_aliases, url_authority, url_path, url_query
 from clicktrail.operators import journeys as J
 from clicktrail.operators import outliers as M
@@ -14,51 +14,51 @@ from clicktrail.plans.run import Run
 from clicktrail.sources.store import TableStore
 
 
-def arrival_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return S.arrival_sessions(Run(spark, folder).kept)
+def arrival_sessions(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return S.arrival_sessions(Run.of(spark, folder).kept)
 
 
-def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return S.session_summary(Run(spark, folder).kept)
+def session_summary(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return S.session_summary(Run.of(spark, folder).kept)
 
 
-def click_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return S.click_gaps(Run(spark, folder).kept)
+def click_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return S.click_gaps(Run.of(spark, folder).kept)
 
 
-def sample_per_user(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def sample_per_user(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return M.sample_gaps(run.kept, run.settings.sample_fraction).select(
         SEQ, USER, "gap_seconds"
     )
 
 
-def gap_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def gap_outlier_scores(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return M.gap_outliers(run.kept, run.settings).select(
         SEQ, USER, "session_no", "gap_seconds", "sample_size", "depth", "score", "is_outlier"
     )
 
 
-def gap_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def gap_outliers(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return M.gap_outliers(run.kept, run.settings).select(SEQ, USER, "session_no", "gap_seconds", "is_outlier")
 
 
-def subsessions_fixed_gap(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def subsessions_fixed_gap(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     sub = J.subsessions(run.kept, J.fixed_gap_breaks(run.settings.gap_limit))
     return sub.select(SEQ, USER, "session_no", "is_break", "subsession_no")
 
 
-def last_subsession_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def last_subsession_clicks(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     sub = J.subsessions(run.kept, J.fixed_gap_breaks(run.settings.gap_limit))
     return J.last_subsession_clicks(sub).select(SEQ, USER, "session_no", "subsession_no")
 
 
-def drop_redirects(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def drop_redirects(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     sub = J.subsessions(run.kept, J.fixed_gap_breaks(run.settings.gap_limit))
     last = run.stage(J.last_subsession_clicks(sub), "last_subsession_clicks")
     return J.redirect_flags(last).select(SEQ, USER, "session_no", "gap_seconds", "keep")
@@ -74,15 +74,15 @@ def build_journeys_fixed_gap_job(run: Run, out_root: str) -> DataFrame:
     return store.read("journeys")
 
 
-def build_journeys_fixed_gap(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def build_journeys_fixed_gap(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return build_journeys_fixed_gap_job(run, f"{run.workdir}/tables")
 
 
-def build_journeys(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
+def build_journeys(spark: SparkSession, folder: str | Run) -> DataFrame:
     """The learned-split job: sessions split where the user's gap model finds
     a gap unusual, the last part packed into one journey row and written."""
-    run = Run(spark, folder, settings)
+    run = Run.of(spark, folder)
     flagged = run.stage(M.gap_outliers(run.kept, run.settings), "gap_outliers")
     sub = J.subsessions(flagged, F.col("is_outlier"))
     journeys = J.pack_journeys(J.last_subsession_clicks(sub)).select(*J.JOURNEY_COLUMNS)
@@ -91,10 +91,10 @@ def build_journeys(spark: SparkSession, folder: str, settings: Settings = DEFAUL
     return store.read("journeys_learned_split")
 
 
-def load_journeys(spark: SparkSession, folder: str) -> DataFrame:
+def load_journeys(spark: SparkSession, folder: str | Run) -> DataFrame:
     """Write fixed-gap journeys, then read the stored files back, tagging
     each row with the name of its file."""
-    run = Run(spark, folder)
+    run = Run.of(spark, folder)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(run.journeys.select(*J.JOURNEY_COLUMNS), "journeys")
     return read_journeys(spark, store.latest_path("journeys"))
@@ -105,8 +105,8 @@ def read_journeys(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("document", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
 
 
-def url_parts(spark: SparkSession, folder: str) -> DataFrame:
-    v = Run(spark, folder).valid
+def url_parts(spark: SparkSession, folder: str | Run) -> DataFrame:
+    v = Run.of(spark, folder).valid
     ref, tgt = F.col("referrerurl"), F.col("targeturl")
     return v.select(
         SEQ,
@@ -119,13 +119,13 @@ def url_parts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def canonical_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def canonical_hosts(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     host = url_authority(F.col("targeturl"))
     return run.bind(run.valid).select(
         SEQ, host.alias("target_host"), apply_aliases(host, run.alias_rules).alias("canonical_host")
     )
 
 
-def journey_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return Run(spark, folder).paths.select(USER, "session_no", "path", "path_text")
+def journey_paths(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return Run.of(spark, folder).paths.select(USER, "session_no", "path", "path_text")

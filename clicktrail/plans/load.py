@@ -23,14 +23,14 @@ def load_clicks_job(spark: SparkSession, clicks_path: str, out_root: str) -> tup
     return store.read("clicks"), store.read("quarantine")
 
 
-def load_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def load_clicks(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     valid, _ = load_clicks_job(spark, run.clicks_path, f"{run.workdir}/tables")
     return valid
 
 
-def quarantine_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def quarantine_clicks(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     _, rejected = load_clicks_job(spark, run.clicks_path, f"{run.workdir}/tables")
     return rejected
 
@@ -43,8 +43,8 @@ def dedupe(valid: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def dedupe_clicks(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(dedupe(run.valid), "clicks_deduplicated")
     return store.read("clicks_deduplicated")
@@ -92,10 +92,10 @@ def late_rejected(spark: SparkSession, path: str) -> DataFrame:
     return late.withColumn("reason", click_source.reject_reason()).where(F.col("reason").isNotNull())
 
 
-def merge_late_clicks(spark: SparkSession, folder: str) -> DataFrame:
+def merge_late_clicks(spark: SparkSession, folder: str | Run) -> DataFrame:
     """Merge ``late_clicks`` into the valid click log as a new version of the
     log; rejected late rows are stored beside it."""
-    run = Run(spark, folder)
+    run = Run.of(spark, folder)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(dedupe_log(initial_log(run.valid)), "click_log")
     late_path = run.path("late_clicks")

@@ -30,8 +30,8 @@ def ranked_paths(paths: DataFrame, k: int) -> DataFrame:
     return top_k(path_counts(paths), k, path_order()).select("rank", "path", "path_text", "journeys", "percent")
 
 
-def top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return ranked_paths(Run(spark, folder).paths, k)
+def top_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> DataFrame:
+    return ranked_paths(Run.of(spark, folder).paths, k)
 
 
 def top_path_rows(paths: DataFrame) -> DataFrame:
@@ -40,16 +40,16 @@ def top_path_rows(paths: DataFrame) -> DataFrame:
     return paths.where(F.col("path") == top)
 
 
-def top_path_journeys(spark: SparkSession, folder: str) -> DataFrame:
-    return top_path_rows(Run(spark, folder).paths).select(USER, "session_no", "path_text", "url_list")
+def top_path_journeys(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return top_path_rows(Run.of(spark, folder).paths).select(USER, "session_no", "path_text", "url_list")
 
 
 def relevant_host_set(paths: DataFrame, k: int = 10) -> DataFrame:
     return ranked_paths(paths, k).select(F.explode("path").alias("host")).distinct()
 
 
-def relevant_hosts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return relevant_host_set(Run(spark, folder).paths, k)
+def relevant_hosts(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    return relevant_host_set(Run.of(spark, folder).paths, k)
 
 
 def longest(paths: DataFrame, k: int = 1) -> DataFrame:
@@ -60,8 +60,8 @@ def longest(paths: DataFrame, k: int = 1) -> DataFrame:
     )
 
 
-def longest_journeys(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
-    return longest(Run(spark, folder).paths, k)
+def longest_journeys(spark: SparkSession, folder: str | Run, k: int = 1) -> DataFrame:
+    return longest(Run.of(spark, folder).paths, k)
 
 
 def journey_steps(run: Run) -> DataFrame:
@@ -87,21 +87,21 @@ def journey_steps(run: Run) -> DataFrame:
     ).drop("_matched")
 
 
-def longest_journey_steps(spark: SparkSession, folder: str) -> DataFrame:
-    return journey_steps(Run(spark, folder))
+def longest_journey_steps(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return journey_steps(Run.of(spark, folder))
 
 
-def step_host_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return journey_steps(Run(spark, folder)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+def step_host_counts(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return journey_steps(Run.of(spark, folder)).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
 
 
-def last_steps(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    steps = journey_steps(Run(spark, folder))
+def last_steps(spark: SparkSession, folder: str | Run, n: int = 5) -> DataFrame:
+    steps = journey_steps(Run.of(spark, folder))
     return top_k(steps, n, (F.desc("position"),)).select("rank", "position", "url", "key", "additional_info")
 
 
-def path_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    paths = Run(spark, folder).paths
+def path_transitions(spark: SparkSession, folder: str | Run) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     pairs = F.filter(
         F.transform(F.col("path"), lambda x, i: F.struct(F.get(F.col("path"), i - 1).alias("from_host"), x.alias("to_host"))),
         lambda s, i: i > 0,
@@ -129,16 +129,16 @@ def top_paths_per_group(grouped: DataFrame, group: str, k: int) -> DataFrame:
     )
 
 
-def top_paths_by_platform(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    paths = Run(spark, folder).paths
+def top_paths_by_platform(spark: SparkSession, folder: str | Run, k: int = 5) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     per_platform = paths.select(F.explode_outer(F.array_distinct("platforms")).alias("platform"), "path")
     grouped = per_platform.groupBy("platform", "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
     return top_paths_per_group(grouped, "platform", k)
 
 
-def journey_length_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    paths = Run(spark, folder).paths
+def journey_length_distribution(spark: SparkSession, folder: str | Run) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     total = paths.select(F.count(F.lit(1))).scalar()
     return (
         paths.groupBy(F.size("path").cast("int").alias("path_length"), F.size("url_list").cast("int").alias("list_length"))
@@ -153,15 +153,15 @@ def week_start(seconds: str) -> F.Column:
     return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
 
 
-def weekly_top_paths(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    paths = Run(spark, folder).paths
+def weekly_top_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> DataFrame:
+    paths = Run.of(spark, folder).paths
     grouped = paths.groupBy(week_start("arrival_time").alias("week"), "path").agg(F.count(F.lit(1)).alias("journeys"))
     grouped = grouped.withColumn("path_text", path_text(F.col("path")))
     return top_paths_per_group(grouped, "week", k)
 
 
-def journey_duration_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0.99)) -> DataFrame:
-    journeys = Run(spark, folder).journeys
+def journey_duration_quantiles(spark: SparkSession, folder: str | Run, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    journeys = Run.of(spark, folder).journeys
     agg = journeys.agg(
         F.percentile(F.col("duration").cast("double"), F.array(*[F.lit(q) for q in qs])).alias("_v"),
         F.count(F.lit(1)).alias("n"),
@@ -171,8 +171,8 @@ def journey_duration_quantiles(spark: SparkSession, folder: str, qs=(0.5, 0.9, 0
     ).select("q", F.get(F.col("_v"), F.col("_i")).alias("value"), "n")
 
 
-def split_rule_comparison(spark: SparkSession, folder: str, limits=(900, 1800, 3600, 86400)) -> DataFrame:
-    run = Run(spark, folder)
+def split_rule_comparison(spark: SparkSession, folder: str | Run, limits=(900, 1800, 3600, 86400)) -> DataFrame:
+    run = Run.of(spark, folder)
     kept = run.kept
     whole = run.with_paths(J.pack_journeys(kept.withColumn("subsession_no", F.lit(0).cast("bigint")))).select(USER, "session_no", F.col("path_text").alias("_whole"))
     whole = run.stage(whole, "unsplit_paths")
@@ -196,8 +196,8 @@ def split_rule_comparison(spark: SparkSession, folder: str, limits=(900, 1800, 3
     return out
 
 
-def arrival_sources(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def arrival_sources(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     arrivals = run.bind(run.kept.where("is_arrival"))
     total = arrivals.select(F.count(F.lit(1))).scalar()
     source = apply_aliases(url_authority(F.col(REFERRER)), run.alias_rules)
@@ -206,8 +206,8 @@ def arrival_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def search_arrival_share(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def search_arrival_share(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     paths = run.paths
     total = paths.select(F.count(F.lit(1))).scalar()
     used = run.bind(paths).select(
@@ -227,8 +227,8 @@ def search_arrival_share(spark: SparkSession, folder: str) -> DataFrame:
     return listed.unionByName(none).withColumn("percent", share("journeys", total))
 
 
-def host_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def host_transitions(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     rules = run.alias_rules
     clicks = run.bind(run.valid).select(
         USER,

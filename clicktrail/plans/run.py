@@ -5,10 +5,17 @@ the run's own folder under the shared checkpoint folder and reads it back.
 Reports that need journeys or visits therefore start from stored columnar
 tables rather than from a long lineage, and a lost executor costs at most
 the step that was running.
+
+Every report takes the folder of its input tables, or a ``Run`` over it that
+sets another site or names journeys and site events stored before::
+
+    run = Run(spark, folder, Settings(site="https://shop.example"), stored={"journeys": path})
+    top_paths(spark, run)
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +41,19 @@ class Run:
         settings: Settings = DEFAULT,
         workdir: str | None = None,
         clicks_path: str | None = None,
+        stored: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.settings = settings
         self.workdir = workdir or new_workdir(spark, "run")
         self.clicks_path = clicks_path or self.path("clickstream")
+        self.stored = dict(stored or {})
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Run) -> Run:
+        """``source`` itself if it is a run, else a run over that folder."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -50,6 +64,12 @@ class Run:
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, self.workdir, name)
 
+    def stored_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` as stored before; built and staged otherwise."""
+        if name in self.stored:
+            return self.spark.read.parquet(self.stored[name])
+        return self.stage(build(), name)
+
     # Settings tables, each as one bounded array value.  Spark allows no
     # subquery inside a lambda, so ``bind`` projects them as two columns
     # first and expressions refer to those columns.
@@ -94,8 +114,9 @@ class Run:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        """Fixed-gap journeys, with the internal ``arrival_time``."""
-        return self.stage(journeys_fixed_gap(self.kept, self.settings), "journeys")
+        """Fixed-gap journeys. Those built here also have ``arrival_time``,
+        which only the weekly ranking needs."""
+        return self.stored_or("journeys", lambda: journeys_fixed_gap(self.kept, self.settings))
 
     def with_paths(self, journeys: DataFrame) -> DataFrame:
         path = reduce_path(F.col("host_list"), self.settings.placeholder_host, self.alias_rules)
@@ -108,7 +129,7 @@ class Run:
 
     @cached_property
     def site_events(self) -> DataFrame:
-        return self.stage(site_events(self.valid, self.settings), "site_events")
+        return self.stored_or("site_events", lambda: site_events(self.valid, self.settings))
 
     @cached_property
     def visits(self) -> DataFrame:

@@ -17,8 +17,8 @@ TERM_PATTERN = r"(?U)\w[\w']*"
 DIGITS_ONLY = r"(?U)^\d+$"
 
 
-def search_terms_table(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def search_terms_table(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     canonical = apply_aliases(F.col(TARGET), run.alias_rules)
     matched = run.bind(run.valid).select(
         SEQ, TARGET, F.explode(F.filter(run.engines, lambda e: contains_text(canonical, e["engine_host"]))).alias("e")
@@ -40,8 +40,8 @@ def with_searches(run: Run, journeys: DataFrame) -> DataFrame:
     return run.unbind(bound)
 
 
-def journey_searches(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def journey_searches(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return with_searches(run, run.journeys).select(USER, "session_no", "searches")
 
 
@@ -51,23 +51,23 @@ def top_path_queries(run: Run) -> DataFrame:
     return searched.select(F.explode("searches").alias("terms")).select("terms", query_text(F.col("terms")).alias("query"))
 
 
-def top_search_queries(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    queries = top_path_queries(Run(spark, folder))
+def top_search_queries(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    queries = top_path_queries(Run.of(spark, folder))
     counted = queries.groupBy("query").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counted, k, (F.desc("n"), F.asc("query"))).select("rank", "query", "n")
 
 
-def top_search_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    words = top_path_queries(Run(spark, folder)).select(F.explode("terms").alias("word"))
+def top_search_words(spark: SparkSession, folder: str | Run, k: int = 20) -> DataFrame:
+    words = top_path_queries(Run.of(spark, folder)).select(F.explode("terms").alias("word"))
     counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counted, k, (F.desc("n"), F.asc("word"))).select("rank", "word", "n")
 
 
-def search_term_weights(spark: SparkSession, folder: str, k: int = 200) -> DataFrame:
+def search_term_weights(spark: SparkSession, folder: str | Run, k: int = 200) -> DataFrame:
     """Term table behind a word cloud: counts of word tokens of the top
     path's queries, without stop words and pure numbers, weighted by the
     largest count."""
-    run = Run(spark, folder)
+    run = Run.of(spark, folder)
     tokens = top_path_queries(run).select(F.explode(F.regexp_extract_all("query", F.lit(TERM_PATTERN), 0)).alias("term"))
     stop = run.table("stop_words").select(F.col("word").alias("term"))
     kept = tokens.where(~F.col("term").rlike(DIGITS_ONLY)).join(F.broadcast(stop), "term", "left_anti")
@@ -79,8 +79,8 @@ def search_term_weights(spark: SparkSession, folder: str, k: int = 200) -> DataF
     return top.select("term", "n", (F.col("n") / largest).alias("weight"))
 
 
-def search_queries_by_engine(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    run = Run(spark, folder)
+def search_queries_by_engine(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    run = Run.of(spark, folder)
     urls = run.bind(run.journeys.select(F.explode("url_list").alias("u")))
     per_engine = urls.select(
         "u", F.explode(F.filter(run.engines, lambda e: contains_text(F.col("u"), e["engine_host"]))).alias("e")
@@ -94,7 +94,7 @@ def search_queries_by_engine(spark: SparkSession, folder: str, k: int = 10) -> D
     )
 
 
-def path_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def path_tokens(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     on_site = run.valid.where(contains_text(F.col(TARGET), run.settings.site))
     return on_site.select(SEQ, tokens_of(F.col(TARGET)).alias("tokens"))

@@ -15,39 +15,39 @@ from clicktrail.sources.clicks import rejected_clicks
 from clicktrail.sources.store import TableStore
 
 
-def build_site_events(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def build_site_events(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(rejected_clicks(run.raw), "quarantine")
     store.write(run.site_events, "site_events")
     return store.read("site_events")
 
 
-def build_visits(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def build_visits(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(run.visits.select(*V.VISIT_COLUMNS), "visits")
     return store.read("visits")
 
 
-def visit_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def visit_numbers(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return V.visit_numbers(run.site_events, run.settings).select(SEQ, USER, "state", "visit_no")
 
 
-def click_links(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def click_links(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     raw, links = V.event_links(run.settings)
     return run.site_events.select(SEQ, raw.alias("raw_links"), links.alias("links"))
 
 
-def engagement_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def engagement_threshold(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     return V.engagement_threshold(run.visit_times, run.settings.engagement_q)
 
 
-def high_engagement_visits(spark: SparkSession, folder: str) -> DataFrame:
-    return Run(spark, folder).visits.where("high_engagement").select(USER, "visit_no", "duration", "links")
+def high_engagement_visits(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return Run.of(spark, folder).visits.where("high_engagement").select(USER, "visit_no", "duration", "links")
 
 
 def sections_of(link_rows: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def sections_of(link_rows: DataFrame) -> DataFrame:
     )
 
 
-def page_sections(spark: SparkSession, folder: str) -> DataFrame:
-    return sections_of(Run(spark, folder).visit_links)
+def page_sections(spark: SparkSession, folder: str | Run) -> DataFrame:
+    return sections_of(Run.of(spark, folder).visit_links)
 
 
 def section_shares(sections: DataFrame, k: int) -> DataFrame:
@@ -73,8 +73,8 @@ def section_shares(sections: DataFrame, k: int) -> DataFrame:
     return top_k(counted, k, (F.desc("n"), F.asc("section"))).select("rank", "section", "n", "percent")
 
 
-def engagement_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    run = Run(spark, folder)
+def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    run = Run.of(spark, folder)
     flags = run.visit_times.select(USER, "visit_no", "high_engagement")
     # The per-visit flag meets the link rows slice by slice, so a huge visit
     # is not gathered in one task.
@@ -87,16 +87,16 @@ def _edge_sections(visits: DataFrame, link: str, k: int) -> DataFrame:
     return section_shares(edges, k)
 
 
-def drop_off_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return _edge_sections(Run(spark, folder).visit_times, "last_link", k)
+def drop_off_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    return _edge_sections(Run.of(spark, folder).visit_times, "last_link", k)
 
 
-def entry_sections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return _edge_sections(Run(spark, folder).visit_times, "first_link", k)
+def entry_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    return _edge_sections(Run.of(spark, folder).visit_times, "first_link", k)
 
 
-def section_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def section_exit_rates(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     visits = run.visit_times
     per_visit = run.visit_links.select(USER, "visit_no", page_section(F.col("link")).alias("section")).distinct()
     shown = per_visit.groupBy("section").agg(F.count(F.lit(1)).alias("visits_with"))
@@ -109,8 +109,8 @@ def section_exit_rates(spark: SparkSession, folder: str) -> DataFrame:
     return joined.withColumn("exit_rate", F.col("exits") / F.col("visits_with"))
 
 
-def visit_return_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def visit_return_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds)
     scanned = timeline_scan(visits, keys=[USER], order=("visit_no",), previous={"_prev_end": F.col("end_time")})
     return scanned.where(F.col("_prev_end").isNotNull()).select(
@@ -122,8 +122,8 @@ def utc_day(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
-def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def daily_arrivals(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     arrivals = run.kept.where("is_arrival").groupBy(utc_day(F.col(TIME)).alias("day")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct(USER).alias("arriving_users")
     )
@@ -137,8 +137,8 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hourly_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
-    visits = Run(spark, folder).visit_times
+def hourly_visit_profile(spark: SparkSession, folder: str | Run) -> DataFrame:
+    visits = Run.of(spark, folder).visit_times
     days = F.floor(F.col("start_time") / 86400)
     weekday = (F.pmod(days + 3, F.lit(7)) + 1).cast("int")
     hour = F.floor(F.pmod(F.col("start_time"), F.lit(86400)) / 3600).cast("int")
@@ -149,8 +149,8 @@ def hourly_visit_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def user_activity_summary(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     clicks = run.valid.groupBy(USER).agg(
         F.count(F.lit(1)).alias("clicks"), F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")
     )
@@ -173,8 +173,8 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def platform_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder)
+def platform_engagement(spark: SparkSession, folder: str | Run) -> DataFrame:
+    run = Run.of(spark, folder)
     # Distinct platforms per visit (null is its own value), then one row per
     # visit and platform meets the visit's duration and flag.
     used = run.numbered_events.groupBy(USER, "visit_no", PLATFORM).agg(F.count(F.lit(1)).alias("_n"))

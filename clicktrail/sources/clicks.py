@@ -1,8 +1,8 @@
 """Reading raw click files.
 
 The raw log is a folder (or a single file) of Parquet files, possibly nested.
-Every file whose name ends in ``parquet`` is read.  The schema is checked on
-the driver from the Parquet footers before any row is read, and every row
+Every file whose name ends in ``parquet`` is read.  Each of them must hold the
+required columns, and every row
 gets ``seq``: its 0-based position in the whole input, with files taken in
 path order and rows in file order.  ``seq`` is the tie-break of a user's
 timeline, so equal timestamps still have one fixed order.
@@ -24,27 +24,37 @@ REQUIRED = {
 }
 OPTIONAL = {PLATFORM: T.StringType()}
 
-CLICK_SCHEMA = T.StructType(
-    [
-        T.StructField(USER, T.StringType()),
-        T.StructField(TIME, T.LongType()),
-        T.StructField(REFERRER, T.StringType()),
-        T.StructField(TARGET, T.StringType()),
-        T.StructField(PLATFORM, T.StringType()),
-    ]
-)
+#: What a required column reads as in a file that lacks it.
+ABSENT = {T.StringType(): "\x01absent", T.LongType(): -(2**63) + 1}
+
+
+def _field(name: str, dtype: T.DataType) -> T.StructField:
+    quote = "'" if dtype == T.StringType() else ""
+    default = {"EXISTS_DEFAULT": f"{quote}{ABSENT[dtype]}{quote}"} if name in REQUIRED else None
+    return T.StructField(name, dtype, True, default)
+
+
+#: Spark fills a column that a file lacks with the default named here.
+CLICK_SCHEMA = T.StructType([_field(name, dtype) for name, dtype in (REQUIRED | OPTIONAL).items()])
 
 
 class ClickSchemaError(ValueError):
     """A required click column is missing or has the wrong type."""
 
 
-def _reader(spark: SparkSession):
-    return (
-        spark.read.option("pathGlobFilter", "*parquet")
-        .option("recursiveFileLookup", "true")
-        .option("mergeSchema", "true")
-    )
+def file_options(reader):
+    """Read every Parquet file of a folder, nested ones included."""
+    return reader.option("pathGlobFilter", "*parquet").option("recursiveFileLookup", "true")
+
+
+def click_columns() -> list[Column]:
+    """The five click columns; a file without a required one fails the job."""
+
+    def present(name: str, dtype: T.DataType) -> Column:
+        missing = F.raise_error(F.concat(F.lit(f"missing column {name} in "), F.col("_metadata.file_path")))
+        return F.when(F.col(name) == ABSENT[dtype], missing).otherwise(F.col(name)).alias(name)
+
+    return [*[present(name, dtype) for name, dtype in REQUIRED.items()], *map(F.col, OPTIONAL)]
 
 
 def check_schema(schema: T.StructType) -> None:
@@ -63,39 +73,29 @@ def check_schema(schema: T.StructType) -> None:
         raise ClickSchemaError("; ".join(problems))
 
 
+def file_starts(per_file: DataFrame) -> DataFrame:
+    """``file, rows`` -> ``file, start``: the rows of all files before it, in
+    path order."""
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    return per_file.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+
+
 def raw_clicks(spark: SparkSession, path: str) -> DataFrame:
     """All raw rows with ``seq``, unvalidated, in the five click columns.
 
-    The schema is checked first (footers only); a missing ``platform`` reads
-    as null and extra columns are dropped.
+    Types are checked first, from the footers. A file without a required
+    column fails the job when it is read; a missing ``platform`` reads as null
+    and extra columns are dropped.
     """
-    df = _reader(spark).parquet(path)
-    check_schema(df.schema)
-    platform = F.col(PLATFORM) if PLATFORM in df.columns else F.lit(None).cast("string")
-    rows = df.select(
-        F.col(USER),
-        F.col(TIME),
-        F.col(REFERRER),
-        F.col(TARGET),
-        platform.alias(PLATFORM),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    files = df.inputFiles()
-    if len(files) == 1:
-        return rows.select(USER, TIME, REFERRER, TARGET, PLATFORM, F.col("_row").alias(SEQ))
-    # Row counts per file come from the footers; a running sum over the
-    # (small) per-file table, in path order, gives each file's first seq.
-    per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "_file",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return rows.join(offsets, "_file").select(
-        USER, TIME, REFERRER, TARGET, PLATFORM, (F.col("_offset") + F.col("_row")).alias(SEQ)
+    check_schema(file_options(spark.read).option("mergeSchema", "true").parquet(path).schema)
+    df = file_options(spark.read).schema(CLICK_SCHEMA).parquet(path)
+    file, row = F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index")
+    if len(df.inputFiles()) == 1:  # its schema is the one checked above
+        return df.select(USER, TIME, REFERRER, TARGET, PLATFORM, row.alias(SEQ))
+    # One row per file, so the running sum over them stays small.
+    starts = file_starts(df.groupBy(file).agg(F.count(F.lit(1)).alias("rows")))
+    return df.select(*click_columns(), file, row.alias("row")).join(starts, "file").select(
+        USER, TIME, REFERRER, TARGET, PLATFORM, (F.col("start") + F.col("row")).alias(SEQ)
     )
 
 

@@ -18,22 +18,40 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def stage(df: DataFrame, workdir: str, name: str) -> DataFrame:
     """Write ``df`` under the run's folder and return it read back."""
-    path = f"{workdir.rstrip('/')}/{name}"
+    path = f"{workdir.rstrip('/')}/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if there is no such folder yet.
+
+    Any other failure to read is raised: taking it for a missing table would
+    make a job do committed work again.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def new_run_id() -> str:
     """Run ids sort in the order the runs started (nanosecond clock first)."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+MARKERS = "run_id string, path string, committed_ns long"
+
+
 class TableStore:
     """Versioned tables under one root folder."""
 
@@ -51,25 +69,24 @@ class TableStore:
         path = f"{self.root}/{name}/runs/{run_id}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         marker = self.spark.createDataFrame(
-            [(run_id, path, time.time_ns())], "run_id string, path string, committed_ns long"
+            [(run_id, path, time.time_ns())], MARKERS
         )
         marker.coalesce(1).write.mode("append").parquet(self._commits(name))
         return path
 
-    def _markers(self, name: str) -> DataFrame | None:
-        try:
-            commits = self.spark.read.parquet(self._commits(name))
-        except Exception:
-            return None
+    def _markers(self, name: str) -> DataFrame:
         # A run committed twice (a retry) counts once, with its newest attempt.
+        commits = read_if_written(self.spark, self._commits(name), MARKERS)
         return commits.groupBy("run_id").agg(F.max_by("path", "committed_ns").alias("path"))
 
+    def latest(self, name: str) -> tuple[str, str] | None:
+        """Run id and folder of the newest committed run."""
+        row = self._markers(name).orderBy(F.desc("run_id")).first()
+        return (row.run_id, row.path) if row else None
+
     def latest_path(self, name: str) -> str | None:
-        markers = self._markers(name)
-        if markers is None:
-            return None
-        row = markers.agg(F.max_by("path", "run_id").alias("path")).first()
-        return row["path"] if row else None
+        found = self.latest(name)
+        return found[1] if found else None
 
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)
@@ -78,21 +95,4 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def committed_paths(self, name: str) -> list[str]:
-        markers = self._markers(name)
-        if markers is None:
-            return []
-        return [r["path"] for r in markers.orderBy("run_id").collect()]
-
-    def is_committed(self, name: str, run_id: str) -> bool:
-        try:
-            commits = self.spark.read.parquet(self._commits(name))
-        except Exception:
-            return False
-        return commits.where(F.col("run_id") == run_id).limit(1).count() > 0
-
-    def read_all(self, name: str) -> DataFrame:
-        """All committed runs of an append-only table, together."""
-        paths = self.committed_paths(name)
-        if not paths:
-            raise FileNotFoundError(f"no committed run of {name} under {self.root}")
-        return self.spark.read.parquet(*paths)
+        return [r["path"] for r in self._markers(name).orderBy("run_id").collect()]

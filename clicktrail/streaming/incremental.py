@@ -1,23 +1,22 @@
 """Per-user tables kept current batch by batch.
 
 Every result of the journey and visit jobs depends only on one user's
-clicks.  So the click log is stored partitioned by a hash bucket of the
-user, and each batch of new clicks
-
-1. is appended to the log as its own folder ``log/batch=<id>/attempt=<a>``;
-2. names the buckets it touches (at most ``buckets`` values);
-3. has the derived table recomputed for exactly those buckets, from their
-   whole click history, into ``out/batch=<id>/attempt=<a>``;
-4. is committed by appending one row (batch, attempt, buckets) to
-   ``commits``.
-
-A bucket's current rows are those of the newest committed batch that
-touched it.  Every attempt writes to a fresh folder and readers only look
-at committed attempts, so an attempt that stops half-way is ignored and a
-retry needs no clean-up; a batch id that is already committed is skipped,
-so replays and restarts give the same table as one clean run.  A batch rewrites the buckets it touches, not
-the whole table: with B buckets, a batch touching u users rewrites about
-min(u, B) / B of it.
+clicks.  So each batch of new clicks
+
+1. is appended to the log, stored by a hash bucket of the user; rejected rows
+   go to a bucket of their own, the quarantine;
+2. has the derived table recomputed for exactly the users it touches, from
+   their whole history; only the buckets they fall in are read;
+3. is committed by one row that names the batch and its folders.
+
+A user's current rows are those of the newest batch that touched the user.
+Each attempt writes to fresh folders and readers only look at committed ones:
+a job that stops anywhere leaves either all of a batch or nothing, and a batch
+that comes again is skipped.
+
+Files may arrive in any order, so a click is stored with its position (source,
+file and row), which orders it among equal times.  ``numbered`` turns
+positions into the ``seq`` that one load of all files would give.
 """
 
 from __future__ import annotations
@@ -25,22 +24,37 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import USER
+from clicktrail.config import CLICK_COLUMNS, SEQ, USER
+from clicktrail.sources.clicks import click_columns, file_starts, reject_reason
+from clicktrail.sources.store import read_if_written
 
+CLICKS = (
+    "userid string, eventtimestamp long, referrerurl string, targeturl string, platform string, "
+    "seq struct<source: int, file: string, row: long>"
+)
+COMMITS = "batch long, folder string"
+QUARANTINE = -1
 
-def bucket_of(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(USER)), F.lit(buckets)).cast("int")
+
+def positioned(clicks: DataFrame, source: int = 0) -> DataFrame:
+    """Raw clicks read from files, with their position as ``seq``."""
+    place = F.struct(
+        F.lit(source).alias("source"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    )
+    return clicks.select(*click_columns(), place.alias(SEQ))
 
 
 class BucketedTable:
+    """A click log and, if ``derive`` is given, the table derived from it."""
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        derive: Callable[[DataFrame], DataFrame],
+        derive: Callable[[DataFrame], DataFrame] | None = None,
         buckets: int = 64,
     ):
         self.spark = spark
@@ -48,73 +62,69 @@ class BucketedTable:
         self.derive = derive
         self.buckets = buckets
 
-    # Commit bookkeeping: one row per committed batch.
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/commits")
-        except Exception:
-            return None
-
-    def committed(self) -> list[dict]:
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [r.asDict() for r in commits.orderBy("batch_id").collect()]
-
-    def _attempts(self) -> list[str]:
-        return [f"{c['batch_id']}/{c['attempt']}" for c in self.committed()]
-
-    def rows_before(self, batch_id: int) -> int:
-        """Raw rows of the committed batches before ``batch_id`` (seq offset)."""
-        return sum(c["raw_rows"] for c in self.committed() if c["batch_id"] < batch_id)
-
-    def apply(self, clicks: DataFrame, batch_id: int, raw_rows: int) -> bool:
-        """Apply one batch of valid clicks (with seq); False when the batch
-        was committed before and is skipped."""
-        done = {c["batch_id"] for c in self.committed()}
-        if batch_id in done:
+    def committed(self) -> dict[int, str]:
+        """Batches with their folders, in order; one of each if committed twice."""
+        rows = read_if_written(self.spark, f"{self.root}/commits", COMMITS).collect()
+        return dict(sorted((r.batch, r.folder) for r in rows))
+
+    def _write(self, df: DataFrame, kind: str, folder: str, *by: str) -> None:
+        df.write.partitionBy(*by).parquet(f"{self.root}/{kind}/part={folder}")
+
+    def _read(self, kind: str, schema: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+        return reader.parquet(*[f"{self.root}/{kind}/part={f}" for f in folders]).drop("part")
+
+    def _log(self, folders: list[str], wanted: Column) -> DataFrame:
+        return self._read("log", f"{CLICKS}, bucket int", folders).where(wanted).drop("bucket")
+
+    def apply(self, raw: DataFrame, batch: int) -> bool:
+        """Apply one batch of raw clicks (see ``positioned``); False if it was
+        committed before."""
+        done = self.committed()
+        if batch in done:
             return False
-        attempt = uuid.uuid4().hex
-        part = clicks.withColumn("bucket", bucket_of(self.buckets))
-        part.write.partitionBy("bucket").parquet(f"{self.root}/log/batch={batch_id}/attempt={attempt}")
-        touched = sorted(
-            r["bucket"]
-            for r in self.spark.read.parquet(f"{self.root}/log/batch={batch_id}/attempt={attempt}")
-            .select("bucket")
-            .distinct()
-            .collect()
-        )
-        if touched:
-            attempts = [*self._attempts(), f"{batch_id}/{attempt}"]
-            log = self.spark.read.parquet(f"{self.root}/log").where(
-                F.concat_ws("/", F.col("batch"), F.col("attempt")).isin(attempts) & F.col("bucket").isin(touched)
-            )
-            history = log.drop("batch", "attempt", "bucket")
-            derived = self.derive(history).withColumn("bucket", bucket_of(self.buckets))
-            derived.write.partitionBy("bucket").parquet(f"{self.root}/out/batch={batch_id}/attempt={attempt}")
-        commit = self.spark.createDataFrame(
-            [(batch_id, attempt, raw_rows, touched)], "batch_id long, attempt string, raw_rows long, buckets array<int>"
-        )
+        folder = f"batch-{batch}-{uuid.uuid4().hex}"
+        user_bucket = F.pmod(F.xxhash64(USER), F.lit(self.buckets)).cast("int")
+        bucket = F.when(reject_reason().isNotNull(), QUARANTINE).otherwise(user_bucket)
+        self._write(raw.withColumn("bucket", bucket), "log", folder, "bucket")
+        new = self._read("log", f"{CLICKS}, bucket int", [folder])
+        self._write(new.groupBy("seq.source", "seq.file").agg(F.count(F.lit(1)).alias("rows")), "files", folder)
+        if self.derive:
+            clicks = new.where(F.col("bucket") != QUARANTINE)
+            self._write(clicks.select(USER, "bucket", F.lit(batch).cast("long").alias("batch")).distinct(), "users", folder)
+            users = self._read("users", "userid string, bucket int, batch long", [folder])
+            touched = [r.bucket for r in users.select("bucket").distinct().collect()]
+            history = self._log([*done.values(), folder], F.col("bucket").isin(touched))
+            derived = self.derive(history.join(users.select(USER), USER, "left_semi"))
+            self._write(derived.withColumn("batch", F.lit(batch).cast("long")), "out", folder)
+        commit = self.spark.createDataFrame([(batch, folder)], COMMITS)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return True
 
-    def current(self) -> DataFrame | None:
-        """The derived table: each bucket from its newest committed batch."""
-        latest: dict[int, str] = {}
-        for c in self.committed():
-            for b in c["buckets"]:
-                latest[b] = f"{c['batch_id']}/{c['attempt']}"
-        if not latest:
-            return None
-        try:
-            out = self.spark.read.parquet(f"{self.root}/out")
-        except Exception:
-            return None
-        keys = [f"{where}/{b}" for b, where in latest.items()]
-        chosen = out.where(F.concat_ws("/", F.col("batch"), F.col("attempt"), F.col("bucket")).isin(keys))
-        return chosen.drop("batch", "attempt", "bucket")
-
-    def log(self) -> DataFrame:
-        log = self.spark.read.parquet(f"{self.root}/log")
-        chosen = log.where(F.concat_ws("/", F.col("batch"), F.col("attempt")).isin(self._attempts()))
-        return chosen.drop("batch", "attempt", "bucket")
+    def clicks(self) -> DataFrame:
+        """All valid clicks."""
+        return self._log(list(self.committed().values()), F.col("bucket") != QUARANTINE)
+
+    def quarantine(self) -> DataFrame:
+        """All rejected rows, each with its ``reason``."""
+        rejected = self._log(list(self.committed().values()), F.col("bucket") == QUARANTINE)
+        return self.numbered(rejected).select(SEQ, *CLICK_COLUMNS, reject_reason().alias("reason"))
+
+    def current(self) -> DataFrame:
+        """The derived table: each user's rows from the newest batch that
+        touched the user."""
+        folders = list(self.committed().values())
+        schema = self.derive(self.spark.createDataFrame([], CLICKS)).withColumn("batch", F.lit(0).cast("long")).schema
+        rows = self._read("out", schema, folders)
+        users = self._read("users", "userid string, bucket int, batch long", folders)
+        newest = users.groupBy(USER).agg(F.max("batch").alias("batch")).select(F.struct(USER, "batch").alias("version"))
+        return rows.join(newest, F.struct(USER, "batch") == F.col("version"), "left_semi").drop("batch")
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Replace positions by the row number over all files in path order."""
+        files = self._read("files", "source int, file string, rows long", list(self.committed().values()))
+        starts = file_starts(files.select(F.struct("source", "file").alias("file"), "rows"))
+        place = F.struct(F.col(f"{SEQ}.source"), F.col(f"{SEQ}.file"))
+        return rows.join(starts, place == starts.file).withColumn(SEQ, F.col("start") + F.col(f"{SEQ}.row")).drop("file", "start")

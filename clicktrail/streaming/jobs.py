@@ -14,78 +14,46 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktrail.config import CLICK_COLUMNS, DEFAULT, PLATFORM, REFERRER, SEQ, TARGET, TIME, USER, Settings
+from clicktrail.config import CLICK_COLUMNS, DEFAULT, SEQ, Settings
 from clicktrail.operators import journeys as J
 from clicktrail.operators import visits as V
 from clicktrail.operators.sessions import kept_clicks
-from clicktrail.sources.clicks import CLICK_SCHEMA, reject_reason
+from clicktrail.sources.clicks import CLICK_SCHEMA, click_columns, file_options, reject_reason, valid_clicks
 from clicktrail.sources.store import TableStore
-from clicktrail.streaming.incremental import BucketedTable
+from clicktrail.streaming.incremental import BucketedTable, positioned
 
 
 def click_file_stream(spark: SparkSession, path: str, schema=CLICK_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(schema)
-        .option("pathGlobFilter", "*parquet")
-        .option("recursiveFileLookup", "true")
-    )
+    reader = file_options(spark.readStream.schema(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.load(path)
-    return stream.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
-def with_batch_seq(batch: DataFrame, offset: int) -> DataFrame:
-    """seq for the rows of one batch: files in path order after ``offset``."""
-    per_file = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    starts = per_file.select(
-        "_file",
-        (F.lit(offset) + F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_start"),
-    )
-    return batch.join(F.broadcast(starts), "_file").withColumn(SEQ, F.col("_start") + F.col("_row")).drop(
-        "_file", "_row", "_start"
-    )
-
-
-def _valid(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col(USER).isNotNull() & F.col(TIME).isNotNull() & F.col(TARGET).isNotNull()).select(
-        USER, TIME, REFERRER, TARGET, PLATFORM, SEQ
-    )
+    return reader.parquet(path)
 
 
 def run_bucketed(
     spark: SparkSession,
     source: str,
     root: str,
-    derive: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
     buckets: int = 64,
     files_per_batch: int | None = None,
     after_batch: Callable[[BucketedTable, int], None] | None = None,
 ) -> BucketedTable:
-    """Stream ``source`` files into a bucketed derived table under ``root``;
-    rejected rows go to ``root/quarantine``."""
+    """Stream ``source`` files into a click log, with rejected rows in its
+    quarantine, and the table derived from it, all under ``root``."""
     table = BucketedTable(spark, root, derive, buckets)
-    quarantine = TableStore(spark, f"{root}/quarantine_store")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw_rows = batch.count()
-        numbered = with_batch_seq(batch, table.rows_before(batch_id)).cache()
-        try:
-            if table.apply(_valid(numbered), batch_id, raw_rows):
-                rejected = numbered.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-                quarantine.write(rejected.select(SEQ, *CLICK_COLUMNS, "reason"), "quarantine", f"batch-{batch_id:012d}")
-                if after_batch:
-                    after_batch(table, batch_id)
-        finally:
-            numbered.unpersist()
+        table.apply(batch, batch_id)
+        if after_batch:
+            after_batch(table, batch_id)
 
     query = (
-        click_file_stream(spark, source, files_per_batch=files_per_batch)
+        positioned(click_file_stream(spark, source, files_per_batch=files_per_batch))
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
         .trigger(availableNow=True)
@@ -95,47 +63,31 @@ def run_bucketed(
     return table
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-
-
 def stream_click_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
-    table = run_bucketed(spark, source, root, lambda clicks: clicks)
-    out = table.current()
-    return out.select(USER, TIME, REFERRER, TARGET, PLATFORM, SEQ) if out is not None else _empty(
-        spark, "userid string, eventtimestamp bigint, referrerurl string, targeturl string, platform string, seq bigint"
-    )
+    table = run_bucketed(spark, source, root)
+    return table.numbered(table.clicks()).select(*CLICK_COLUMNS, SEQ)
 
 
 def stream_site_events(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
     table = run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, settings))
-    out = table.current()
-    return out.select(*V.EVENT_COLUMNS) if out is not None else _empty(
-        spark, "userid string, eventtimestamp bigint, referrerurl string, targeturl string, platform string, seq bigint, state string"
-    )
+    return table.numbered(table.current()).select(*V.EVENT_COLUMNS)
 
 
 def stream_visits(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Per-visit rows are kept per bucket; the engagement flag uses the
+    """Per-visit rows are kept per user; the engagement flag uses the
     quantile over all visits and so is applied when the table is read."""
 
     def derive(clicks: DataFrame) -> DataFrame:
         events = V.site_events(clicks, settings)
         return V.visit_summaries(V.visit_numbers(events, settings), settings)
 
-    table = run_bucketed(spark, source, root, derive)
-    base = table.current()
-    if base is None:
-        return _empty(spark, ", ".join([
-            "userid string", "visit_no bigint", "start_time bigint", "end_time bigint", "duration bigint",
-            "links array<string>", "unique_links array<string>", "n_unique int", "first_link string",
-            "last_link string", "high_engagement boolean"]))
+    base = run_bucketed(spark, source, root, derive).current()
     threshold = V.engagement_threshold(base, settings.engagement_q).select("threshold").scalar()
     flagged = base.withColumn("high_engagement", F.coalesce(F.col("duration") >= threshold, F.lit(False)))
     return flagged.select(*V.VISIT_COLUMNS)
 
 
-def _journeys(settings: Settings) -> Callable[[DataFrame], DataFrame]:
+def journeys_of(settings: Settings) -> Callable[[DataFrame], DataFrame]:
     def derive(clicks: DataFrame) -> DataFrame:
         return J.journeys_fixed_gap(kept_clicks(clicks, settings), settings).select(*J.JOURNEY_COLUMNS)
 
@@ -143,18 +95,18 @@ def _journeys(settings: Settings) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_journeys_fixed_gap(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    table = run_bucketed(spark, source, root, _journeys(settings))
-    out = table.current()
-    return out.select(*J.JOURNEY_COLUMNS) if out is not None else _empty(
-        spark, "userid string, session_no bigint, subsession_no bigint, duration bigint, platforms array<string>, url_list array<string>, host_list array<string>"
-    )
+    return run_bucketed(spark, source, root, journeys_of(settings)).current()
 
 
 def stream_top_paths(
     spark: SparkSession, source: str, root: str, aliases: DataFrame, settings: Settings = DEFAULT, k: int = 5
 ) -> DataFrame:
-    """Journeys kept current per bucket; after each batch the ranking table
-    is replaced by a new version computed over all current journeys."""
+    """Journeys kept current per user; after each batch the ranking table
+    is replaced by a new version computed over all current journeys.
+
+    A stop may fall between a batch and its ranking, so a ranking older than
+    the newest batch is also replaced at the end.
+    """
     from clicktrail.functions.arrays import path_text, reduce_path
     from clicktrail.plans.paths import ranked_paths
     from clicktrail.sources.settings import alias_rules
@@ -167,13 +119,13 @@ def stream_top_paths(
         return bound.withColumn("path", path).drop("_alias_rules").withColumn("path_text", path_text(F.col("path")))
 
     def refresh(table: BucketedTable, batch_id: int) -> None:
-        current = table.current()
-        if current is not None:
-            rankings.write(ranked_paths(paths_of(current), k), "top_paths", f"batch-{batch_id:012d}")
+        run_id = f"batch-{batch_id:012d}"
+        latest = rankings.latest("top_paths")
+        if latest is None or latest[0] < run_id:
+            rankings.write(ranked_paths(paths_of(table.current()), k), "top_paths", run_id)
 
-    run_bucketed(spark, source, root, _journeys(settings), after_batch=refresh)
-    if rankings.latest_path("top_paths") is None:
-        return _empty(spark, "rank int, path array<string>, path_text string, journeys bigint, percent double")
+    table = run_bucketed(spark, source, root, journeys_of(settings), after_batch=refresh)
+    refresh(table, max(table.committed(), default=0))
     return rankings.read("top_paths")
 
 
@@ -202,14 +154,10 @@ def stream_late_merge(
     commits = TableStore(spark, f"{root}/commits")
     quarantine = TableStore(spark, f"{root}/quarantine")
 
-    def commit_rows() -> list:
-        try:
-            return spark.read.parquet(f"{root}/commits/log/commits").collect()
-        except Exception:
-            return []
-
-    def committed() -> set[str]:
-        return {r["run_id"] for r in commit_rows()}
+    def committed() -> dict[str, str]:
+        """Batches with the folder that holds each one's rows."""
+        paths = commits.committed_paths("log")
+        return {r.run_id: r.folder for r in spark.read.parquet(*paths).collect()} if paths else {}
 
     def append(rows: DataFrame, run_id: str) -> None:
         # Each attempt writes a fresh folder; only the committed one is read.
@@ -220,10 +168,7 @@ def stream_late_merge(
         commits.write(spark.createDataFrame([(run_id, folder)], "run_id string, folder string"), "log", run_id)
 
     def held(touched: list[int] | None = None) -> DataFrame:
-        folders = sorted(
-            r["folder"] for r in spark.read.parquet(*commits.committed_paths("log")).collect()
-        ) if commit_rows() else []
-        log = spark.read.parquet(log_root).where(F.col("part").isin(folders))
+        log = spark.read.parquet(log_root).where(F.col("part").isin(list(committed().values())))
         if touched is not None:
             log = log.where(F.col("bucket").isin(touched))
         return log.drop("part", "bucket")
@@ -235,12 +180,11 @@ def stream_late_merge(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = f"batch-{batch_id + 1:012d}"
-        done = committed()
-        if run_id in done:
+        if run_id in committed():
             return
-        valid = batch.where(F.col(USER).isNotNull() & F.col(TIME).isNotNull() & F.col(TARGET).isNotNull())
+        valid = valid_clicks(batch)
         rejected = batch.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
-        quarantine.write(rejected.drop("_file", "_row"), "late_quarantine", run_id)
+        quarantine.write(rejected, "late_quarantine", run_id)
         incoming = valid.groupBy(*CLICK_COLUMNS).agg(F.min("deliveredat").alias("first_delivered"))
         incoming = incoming.withColumn("_b", identity_bucket(buckets)).cache()
         try:
@@ -254,6 +198,7 @@ def stream_late_merge(
 
     query = (
         click_file_stream(spark, source, schema=schema)
+        .select(*click_columns(), "deliveredat")
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
         .trigger(availableNow=True)

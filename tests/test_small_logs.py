@@ -2,7 +2,9 @@
 
 import pytest
 
-from clicktrail.plans.paths import last_steps, search_arrival_share
+from clicktrail.config import Settings
+from clicktrail.plans.paths import last_steps, search_arrival_share, top_paths
+from clicktrail.plans.run import Run
 
 SITE = "https://www.trips.example"
 
@@ -41,3 +43,19 @@ def test_no_journeys(spark, folder):
     path = folder(("u", 10, "https://shop.example/a", "https://news.example/", "desktop"))
     rows = search_arrival_share(spark, path).collect()
     assert {(r.engine_host, r.journeys, r.percent) for r in rows} == {("www.find.example", 0, None), (None, 0, None)}
+
+
+def test_another_site_and_stored_journeys(spark, folder, tmp_path):
+    path = folder(
+        ("u", 10, "https://news.example/a", "https://news.example/b", "desktop"),
+        ("u", 20, "https://news.example/b", "https://shop.example/", "desktop"),
+        ("v", 10, "https://blog.example/a", "https://blog.example/b", "desktop"),
+        ("v", 20, "https://blog.example/b", f"{SITE}/", "desktop"),
+    )
+    shop = Run(spark, path, Settings(site="https://shop.example"))
+    assert [r.path_text for r in top_paths(spark, shop).collect()] == ["news.example > shop.example"]
+
+    stored = f"{tmp_path}/journeys"
+    shop.journeys.write.parquet(stored)
+    later = Run(spark, path, shop.settings, clicks_path=f"{tmp_path}/no-clicks", stored={"journeys": stored})
+    assert top_paths(spark, later).collect() == top_paths(spark, shop).collect()

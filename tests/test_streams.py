@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators import journeys as J
-from clicktrail.operators.sessions import kept_clicks
-from clicktrail.plans import journeys, streams, visits
+from clicktrail.operators import visits as V
+from clicktrail.plans import journeys, load, paths, streams, visits
 from clicktrail.plans.run import Run
+from clicktrail.sources.clicks import raw_clicks, valid_clicks
 from clicktrail.streaming import jobs
 from clicktrail.streaming.incremental import BucketedTable
 from tests.compare import rows_of_spark
@@ -24,98 +25,109 @@ def test_stream_journeys_equal_batch(spark, sf001):
     )
 
 
-def test_restart_after_stop_and_replay(spark, sf001):
-    """A stream stopped after a few files and started again, with one batch
-    replayed, ends with the same table as one clean run."""
-    run = Run(spark, sf001)
+def files_of_the_log(spark, run, names):
+    """The log in row order, cut into one file for each name, written in turn."""
     source = tempfile.mkdtemp(prefix="run-")
-    valid = run.valid
-    # Split the log into four files by user hash; the rows are made up of the
-    # real log, so nothing is invented here.
-    for i in range(4):
-        part = run.raw.where(F.pmod(F.xxhash64("userid", "seq"), F.lit(4)) == i).drop("seq")
-        part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
-    root = tempfile.mkdtemp(prefix="run-")
+    n, parts = run.raw.count(), len(names)
+    for i, name in enumerate(names):
+        part = run.raw.where((F.col("seq") >= i * n // parts) & (F.col("seq") < (i + 1) * n // parts))
+        part.orderBy("seq").drop("seq").coalesce(1).write.parquet(os.path.join(source, name))
+    return source
 
-    def derive(clicks):
-        return J.journeys_fixed_gap(kept_clicks(clicks, run.settings), run.settings).select(*J.JOURNEY_COLUMNS)
 
-    first = jobs.run_bucketed(spark, source, root, derive, files_per_batch=1)
-    table = BucketedTable(spark, root, derive)
-    assert table.apply(valid.limit(5), first.committed()[0]["batch_id"], 5) is False  # replay is a no-op
-    again = jobs.run_bucketed(spark, source, root, derive, files_per_batch=1)
-    assert len(again.committed()) == 4
-    clean_root = tempfile.mkdtemp(prefix="run-")
-    clean = jobs.run_bucketed(spark, source, clean_root, derive)
-    assert rows_of_spark(again.current()) == rows_of_spark(clean.current())
-    assert again.current().count() > 0
+class Stop(Exception):
+    """Made up for the test: the job stops here."""
 
 
-def test_incremental_restart_equals_batch_over_union(spark, sf001):
-    run = Run(spark, sf001)
+def test_stop_after_each_write_and_restart(spark, sf0001, monkeypatch):
+    """However far a batch got before the stop, the restarted job ends with
+    the batch result and every rejected row once."""
+    run = Run(spark, sf0001)
+    want = rows_of_spark(journeys.build_journeys_fixed_gap(spark, run))
+    rejected = rows_of_spark(load.quarantine_clicks(spark, run))
     root = tempfile.mkdtemp(prefix="run-")
-    got = streams.restart_journeys_incremental_job(spark, run.clicks_path, run.path("late_clicks"), root)
-    again = streams.restart_journeys_incremental_job(spark, run.clicks_path, run.path("late_clicks"), root)
-    assert rows_of_spark(got) == rows_of_spark(again)
-    # One batch over both inputs, seq continuing after the first.
-    from clicktrail.sources import clicks as src
-
-    base = src.raw_clicks(spark, run.clicks_path)
-    n = base.count()
-    late = spark.read.parquet(run.path("late_clicks")).select(
-        "userid", "eventtimestamp", "referrerurl", "targeturl", "platform", (F.lit(n) + F.col("_metadata.row_index")).alias("seq")
-    )
-    union = src.valid_clicks(base.unionByName(late))
-    want = J.journeys_fixed_gap(kept_clicks(union, run.settings), run.settings).select(*J.JOURNEY_COLUMNS)
-    assert rows_of_spark(got) == rows_of_spark(want)
-
-
-def test_late_merge_stream_equals_batch_merge(spark, sf001):
-    from clicktrail.plans import load
-
-    assert rows_of_spark(streams.stream_late_merge(spark, sf001)) == rows_of_spark(load.merge_late_clicks(spark, sf001))
-
+    write = BucketedTable._write
+    derive = jobs.journeys_of(run.settings)
+    for kind in ("log", "files", "users", "out"):
+
+        def stopping(self, df, what, *rest, kind=kind):
+            write(self, df, what, *rest)
+            if what == kind:
+                raise Stop
+
+        monkeypatch.setattr(BucketedTable, "_write", stopping)
+        with pytest.raises(Exception, match="Stop"):
+            jobs.run_bucketed(spark, run.clicks_path, root, derive)
+    monkeypatch.setattr(BucketedTable, "_write", write)
+    for _ in range(2):
+        table = jobs.run_bucketed(spark, run.clicks_path, root, derive)
+        assert len(table.committed()) == 1
+        assert rows_of_spark(table.current()) == want
+        assert rows_of_spark(table.quarantine()) == rejected
+
+
+def test_ranking_is_caught_up_after_a_stop(spark, sf0001, monkeypatch):
+    run = Run(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-")
+    jobs.run_bucketed(spark, run.clicks_path, root, jobs.journeys_of(run.settings))
+    got = jobs.stream_top_paths(spark, run.clicks_path, root, run.table("host_aliases"))
+    assert rows_of_spark(got) == rows_of_spark(paths.top_paths(spark, run))
 
-def test_site_events_stream_corrects_labels_when_late_rows_arrive(spark, sf001):
-    """The log in row order, cut into three files that arrive one per batch:
-    later files hold clicks that sit earlier in time, so labels emitted for
-    the first files must change.  The final table equals the batch job over
-    the same rows."""
-    from clicktrail.operators import visits as V
-    from clicktrail.sources.clicks import raw_clicks, valid_clicks
 
-    run = Run(spark, sf001)
-    source = tempfile.mkdtemp(prefix="run-")
-    raw = run.raw
-    n = raw.count()
-    for i in range(3):
-        part = raw.where((F.col("seq") >= i * n // 3) & (F.col("seq") < (i + 1) * n // 3)).orderBy("seq").drop("seq")
-        part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
+def test_files_out_of_path_order(spark, sf0001):
+    """Files that arrive one per batch, the last in path order first, give the
+    events and the seq of one load over the folder."""
+    source = files_of_the_log(spark, Run(spark, sf0001), ("c", "b", "a"))
+    run = Run(spark, sf0001, clicks_path=source)
     root = tempfile.mkdtemp(prefix="run-")
     table = jobs.run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, run.settings), files_per_batch=1)
     assert len(table.committed()) == 3
-    want = V.site_events(valid_clicks(raw_clicks(spark, source)), run.settings)
-    assert rows_of_spark(table.current().select(*V.EVENT_COLUMNS)) == rows_of_spark(want)
+    got = table.numbered(table.current()).select(*V.EVENT_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(visits.build_site_events(spark, run))
+
+
+def test_a_file_without_a_required_column_fails_both_loads(spark, sf0001):
+    run = Run(spark, sf0001)
+    source = files_of_the_log(spark, run, ("a", "b"))
+    for column in ("targeturl", "referrerurl", "eventtimestamp"):
+        folder = tempfile.mkdtemp(prefix="run-")
+        run.raw.drop("seq").write.parquet(f"{folder}/good")
+        run.raw.drop("seq", column).write.parquet(f"{folder}/lacking")
+        with pytest.raises(Exception, match=f"missing column {column}"):
+            load.load_clicks(spark, Run(spark, sf0001, clicks_path=folder))
+        with pytest.raises(Exception, match=f"missing column {column}"):
+            jobs.stream_click_ingest(spark, folder, tempfile.mkdtemp(prefix="run-"))
+    assert load.load_clicks(spark, Run(spark, sf0001, clicks_path=source)).count() == run.valid.count()
+
+
+def test_incremental_restart_equals_batch_over_union(spark, sf0001):
+    """Late clicks in several files come after the log, in path order; users
+    without late clicks keep their stored rows."""
+    run = Run(spark, sf0001)
+    late = tempfile.mkdtemp(prefix="run-")
+    some = run.table("late_clicks").where(F.pmod(F.xxhash64("userid"), F.lit(5)) == 0)
+    for i in range(2):
+        some.where(F.pmod(F.col("eventtimestamp"), F.lit(2)) == i).coalesce(1).write.parquet(f"{late}/{i}")
+    root = tempfile.mkdtemp(prefix="run-")
+    got = streams.restart_journeys_incremental_job(spark, run.clicks_path, late, root)
+    again = streams.restart_journeys_incremental_job(spark, run.clicks_path, late, root)
+    assert rows_of_spark(got) == rows_of_spark(again)
 
+    n = run.raw.count()
+    union = run.valid.unionByName(valid_clicks(raw_clicks(spark, late)).withColumn("seq", F.col("seq") + n))
+    assert rows_of_spark(got) == rows_of_spark(jobs.journeys_of(run.settings)(union))
 
-def test_half_written_batch_is_ignored_on_retry(spark, sf001):
-    """A run that stopped after writing part of a batch leaves an uncommitted
-    folder; the retry writes a fresh attempt and the stray rows never show."""
-    run = Run(spark, sf001)
-    root = tempfile.mkdtemp(prefix="run-")
-    table = BucketedTable(spark, root, lambda clicks: clicks)
-    stray = run.valid.limit(7).withColumn("userid", F.lit("stray-user")).withColumn("bucket", F.lit(0))
-    stray.write.partitionBy("bucket").parquet(f"{root}/log/batch=0/attempt=stopped")
-    stray.write.partitionBy("bucket").parquet(f"{root}/out/batch=0/attempt=stopped")
-    assert table.apply(run.valid, 0, run.raw.count()) is True
-    current = table.current()
-    assert current.where("userid = 'stray-user'").count() == 0
-    assert current.count() == run.valid.count()
+    newest = BucketedTable(spark, root, jobs.journeys_of(run.settings)).committed()[1]
+    rewritten = spark.read.parquet(f"{root}/out/part={newest}").select("userid").distinct()
+    assert 0 < rewritten.count() <= some.select("userid").distinct().count()
+    assert rewritten.join(some, "userid", "left_anti").count() == 0
 
 
-def test_stream_ingest_equals_batch_load(spark, sf001):
-    from clicktrail.plans import load
+def test_late_merge_stream_equals_batch_merge(spark, sf001):
+    assert rows_of_spark(streams.stream_late_merge(spark, sf001)) == rows_of_spark(load.merge_late_clicks(spark, sf001))
+
 
+def test_stream_ingest_equals_batch_load(spark, sf001):
     assert rows_of_spark(streams.stream_click_ingest(spark, sf001)) == rows_of_spark(load.load_clicks(spark, sf001))
 
 
@@ -124,6 +136,4 @@ def test_stream_visits_equal_batch(spark, sf001):
 
 
 def test_stream_top_paths_equal_batch(spark, sf001):
-    from clicktrail.plans import paths
-
     assert rows_of_spark(streams.stream_top_paths(spark, sf001)) == rows_of_spark(paths.top_paths(spark, sf001))
