@@ -22,6 +22,7 @@ HASHES = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT, _HALF = np.uint64(31), np.uint64(32)
 _NONE = np.uint64(2**64 - 1)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 
 #: Windows that a task gathers before it hands them over.
 CHUNK_WINDOWS = 1 << 18
@@ -29,9 +30,21 @@ CHUNK_WINDOWS = 1 << 18
 #: Shingles of wanted parts that a task gathers before it hands them over.
 CUT_SHINGLES = 1 << 20
 
-#: ``spot`` is the context (high half) and the position of the least shingle,
-#: ``reach`` how far the window extends before (high half) and after it.
-_WINDOWS = "key long, doc long, spot long, reach long"
+#: Shingles of the shortest passage, and how many of them a near copy has at least.
+WIDTH = MIN_WORDS - SHINGLE_WORDS + 1
+COMMON = -int(-2 * WIDTH * SIMILARITY // (1 + SIMILARITY))
+
+#: Variants of the words around one shingle that a task compares with as many others.
+BLOCK_VARIANTS = 4096
+
+#: Variants that a task gathers before it compares them, whole groups at a time.
+GATHERED_VARIANTS = 1 << 14
+
+#: ``same`` stands for the words around the least shingle, ``at`` is its position
+#: and ``reach`` how far the window extends before (high half) and after it.
+_WINDOWS = "key long, same long, doc long, at long, reach long"
+_VARIANTS = "cell long, doc long, at long, reach long, words binary"
+_LINKS = "doc long, at long, reach long, other_doc long, other_at long, other_reach long"
 _CUTS = "a long, b long, part long, doc long, first int, shingles array<int>"
 
 
@@ -41,19 +54,25 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values * _ODD
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """A hash for each run of ``SHINGLE_WORDS`` words, without ASCII case."""
+def word_hashes(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    if len(one) < SHINGLE_WORDS:
-        return one[:0]
-    n = len(one) - SHINGLE_WORDS + 1
-    out = one[:n].copy()
-    for i in range(1, SHINGLE_WORDS):
-        out = _mixed(out) + one[i : i + n]
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def shingled(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of ``SHINGLE_WORDS`` entries in the last dimension."""
+    n = max(words.shape[-1] - SHINGLE_WORDS + 1, 0)
+    out = words[..., :n].copy()
+    for i in range(1, SHINGLE_WORDS if n else 0):
+        out = _mixed(out) + words[..., i : i + n]
     return out
 
 
+def shingle_hashes(text: str | None) -> np.ndarray:
+    """A hash for each run of ``SHINGLE_WORDS`` words, without ASCII case."""
+    return shingled(word_hashes(text))
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
@@ -70,7 +89,8 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
     node of the Cartesian tree over ``order`` and the span of its subtree, for
     all nodes whose span is wide enough. The nearest smaller entry around
     such a node is such a node itself, so the tree is built of these alone.
-    Entries equal to 2^64 - 1 are never the least.
+    Of equal entries the first in a run is its least; entries equal to
+    2^64 - 1 never are.
     """
     if len(order) < width:
         empty = np.empty(0, np.int64)
@@ -88,7 +108,9 @@ def compact_windows(order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarr
         if stack:
             first[i] = places[stack[-1]] + 1
         stack.append(i)
-    return at, at - np.array(first, np.int64), np.array(end, np.int64) - 1 - at
+    before, after = at - np.array(first, np.int64), np.array(end, np.int64) - 1 - at
+    wide = before + after + 1 >= width
+    return at[wide], before[wide], after[wide]
 
 
 def _names(schema: str) -> list[str]:
@@ -96,40 +118,47 @@ def _names(schema: str) -> list[str]:
 
 
 def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
-    """The columns of ``_WINDOWS`` for one text; None if it is too short."""
-    width = MIN_WORDS - SHINGLE_WORDS + 1
+    """The columns of ``_WINDOWS`` for one text; None if it is too short.
+
+    Only the first of equal shingles anchors a window.
+    """
     shingles = shingle_hashes(text)
-    if len(shingles) < width:
+    if len(shingles) < WIDTH:
         return None
     repeated = np.ones(len(shingles), bool)
     repeated[np.unique(shingles, return_index=True)[1]] = False
+    powers, inverses = (np.full(len(shingles), x).cumprod(dtype=np.uint64) for x in (_ODD, _INVERSE))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles) * powers, dtype=np.uint64)])
     parts = []
     for k in range(HASHES):
         order = _mixed(shingles + np.uint64(k))
         order[repeated] = _NONE
-        at, before, after = compact_windows(order, width)
-        follow = [shingles[np.minimum(at + i * SHINGLE_WORDS, len(shingles) - 1)] for i in (1, 2, 3)]
-        context = _mixed(_mixed(follow[0]) + _mixed(follow[1] + _ODD) + follow[2])
-        spot = (context >> _HALF << _HALF) + at.astype(np.uint64)
-        parts.append((order[at], np.full(len(at), doc), spot, (before << 32) + after))
+        at, before, after = compact_windows(order, WIDTH)
+        near, far = np.minimum(before, WIDTH - 1), np.minimum(after, WIDTH - 1)
+        around = (total[at + far + 1] - total[at - near]) * inverses[at - near]
+        same = _mixed(around + (near * WIDTH + far).astype(np.uint64))
+        parts.append((order[at], same, np.full(len(at), doc), at, (before << 32) + after))
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
 def _split_groups(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Join the windows of many texts so that no key gathers very many rows.
+    """Join the windows of many texts so that no key gathers very many equal rows.
 
-    Windows with equal key and context get a key of their own within this
-    chunk, and only the first of them also keeps the common key. A passage in
-    a third of all documents is thus one row per chunk for the others to meet.
+    Windows of several documents with equal key and words get a key of their
+    own within this chunk, and only the first of them also keeps the common
+    key. A passage copied with its surroundings into a third of all documents
+    is thus one row per chunk for the others to meet.
     """
     columns = [np.concatenate(c) for c in zip(*windows, strict=True)]
-    key, doc, spot, _ = columns
-    same = _mixed(key + _mixed(spot >> _HALF))
-    _, first, group, size = np.unique(same, return_index=True, return_inverse=True, return_counts=True)
-    own = _mixed(same + _mixed(doc[:1].view(np.uint64)))
-    rows = np.concatenate([np.arange(len(key)), first[size > 1]])
+    key, same, doc = columns[:3]
+    both = _mixed(key + _mixed(same))
+    _, first, group = np.unique(both, return_index=True, return_inverse=True)
+    several = np.zeros(len(first), bool)
+    several[group[doc != doc[first[group]]]] = True
+    own = _mixed(both + _mixed(doc[:1].view(np.uint64)))
+    rows = np.concatenate([np.arange(len(key)), first[several]])
     columns = [c[rows] for c in columns]
-    columns[0] = np.concatenate([np.where(size[group] > 1, own, key), key[first[size > 1]]])
+    columns[0] = np.concatenate([np.where(several[group], own, key), key[first[several]]])
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], _names(_WINDOWS))
 
 
@@ -156,28 +185,173 @@ def _longest_run(common: np.ndarray, share: float) -> tuple[int, int]:
     return (int(inside[0]), int(inside[-1])) if len(inside) else (0, -1)
 
 
-def longest_alike(one: np.ndarray, other: np.ndarray) -> tuple[int, int, int, int, float] | None:
-    """The longest near-duplicate passage of two shingle sequences.
+def _most_common(common: np.ndarray) -> np.ndarray:
+    """The most entries set in a run of ``WIDTH``, for each row."""
+    total = np.cumsum(np.pad(common, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+    return (total[:, WIDTH:] - total[:, :-WIDTH]).max(axis=1)
+
+
+def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link rows of one cell that hold near copies of a passage.
 
-    First and last shingle in each, and the share of common ones; None if no
-    passage is long and similar enough. Should the longest run that may have
-    changes turn out too different, the longest one without any is taken.
+    ``shingles`` has one row each, 0 where there is none. Every two rows of
+    different documents are compared unless links connect them already, so
+    the links connect all near copies and number fewer than the rows. Rows
+    whose shingles are most frequent go first: an original meets all its
+    copies at once, however they differ from each other.
+    """
+    _, cell = np.unique(cell, return_inverse=True)
+    tagged = np.where(shingles != 0, _mixed(shingles + _mixed(cell.astype(np.uint64) + _ODD)[:, None]), 0)
+    _, ids, count = np.unique(tagged, return_inverse=True, return_counts=True)
+    ids = ids.reshape(shingles.shape)
+    if not (shingles == 0).any():
+        ids, count = ids + 1, np.concatenate([[0], count])
+    held = np.where(ids > 0, count[ids], 0)
+    rows = np.flatnonzero((held > 1).sum(axis=1) >= COMMON - SHINGLE_WORDS)
+    rows = rows[np.lexsort((-held[rows].sum(axis=1), cell[rows]))]
+    label, flags = np.arange(len(cell)), np.zeros(len(count), bool)
+    ones, others = [], []
+    while len(rows):
+        starts = np.flatnonzero(np.diff(cell[rows], prepend=-1))
+        hubs = rows[starts]
+        hub = np.repeat(hubs, np.diff(starts, append=len(rows)))
+        open_ = (label[rows] != label[hub]) & (doc[rows] != doc[hub])
+        a, b = hub[open_], rows[open_]
+        flags[ids[hubs]] = True
+        flags[0] = False
+        near = _most_common(flags[ids[b]])
+        flags[ids[hubs]] = False
+        maybe = near >= COMMON - SHINGLE_WORDS
+        a, b, near = a[maybe], b[maybe], near[maybe]
+        if len(a):
+            pair = np.arange(len(a), dtype=np.int64)[:, None] * len(count)
+            back = _most_common(np.isin(ids[a] + pair, ids[b] + pair) & (ids[a] > 0))
+            alike = np.minimum(near, back) >= COMMON
+            for i in np.flatnonzero(~alike & (np.maximum(near, back) >= COMMON)):
+                alike[i] = bool(alike_passages(*(ids[r][ids[r] > 0] for r in (a[i], b[i]))))
+            a, b = a[alike], b[alike]
+            ones.append(a)
+            others.append(b)
+            merged = np.arange(len(label))
+            merged[label[b]] = label[a]
+            label = merged[label]
+        rows = np.delete(rows, starts)
+        # A cell whose rows are all connected needs no more comparisons.
+        if len(rows):
+            starts = np.flatnonzero(np.diff(cell[rows], prepend=-1))
+            apart = np.minimum.reduceat(label[rows], starts) != np.maximum.reduceat(label[rows], starts)
+            rows = rows[np.repeat(apart, np.diff(starts, append=len(rows)))]
+    empty = np.empty(0, np.int64)
+    return np.concatenate([empty, *ones]), np.concatenate([empty, *others])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the variants of each cell; the rows come sorted by cell."""
+
+    def links(table: pa.Table) -> pa.RecordBatch:
+        cell, doc, at, reach = (table.column(i).to_numpy() for i in range(4))
+        texts = table.column(4).to_pylist()
+        shingles = np.zeros((len(texts), 2 * WIDTH - 1), np.uint64)
+        size = np.array([len(t) // 2 for t in texts])
+        words = np.frombuffer(b"".join(t.ljust(2 * (2 * WIDTH - 2 + SHINGLE_WORDS), b"\0") for t in texts), np.uint16)
+        shingles = shingled(_mixed(words.reshape(len(texts), -1).astype(np.uint64) + _ODD))
+        shingles[np.arange(shingles.shape[1]) > (size - SHINGLE_WORDS)[:, None]] = 0
+        a, b = linked_variants(cell, doc, shingles)
+        return pa.RecordBatch.from_arrays([pa.array(c[i]) for i in (a, b) for c in (doc, at, reach)], _names(_LINKS))
+
+    kept: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        kept.append(batch)
+        n += len(batch)
+        if n >= GATHERED_VARIANTS:
+            table = pa.Table.from_batches(kept)
+            cells = table.column(0).to_numpy()
+            whole = int(np.searchsorted(cells != cells[-1], False)) if cells[0] == cells[-1] else int(np.flatnonzero(cells != cells[-1])[-1]) + 1
+            if whole:
+                yield links(table.slice(0, whole))
+            kept = table.slice(whole).to_batches()
+            n = len(table) - whole
+    if n:
+        yield links(pa.Table.from_batches(kept))
+
+
+def alike_passages(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """All disjoint near-duplicate passages of two shingle sequences.
+
+    First and last shingle in each, and the share of common ones. The longest
+    run comes first, then what lies left and right of it. A run that is too
+    different as a whole is split where the opposite positions jump most;
+    last come short passages that lie across such a place.
     """
     common = np.isin(one, other)
-    for share in (2 * SIMILARITY / (1 + SIMILARITY), 1.0):
-        first, last = _longest_run(common, share)
-        if last - first + SHINGLE_WORDS < MIN_WORDS:
+    if common.sum() < COMMON:
+        return []
+    places = np.sort((other.astype(np.int64) << 32) + np.arange(len(other)))
+
+    def measured(first: int, last: int) -> tuple[int, int, float, np.ndarray, np.ndarray]:
+        at = np.flatnonzero(common[first : last + 1]) + first
+        opposite = _opposite(one, at, places)
+        shift = opposite - at
+        # A passage this similar moves by a quarter of its length at most.
+        near = opposite[np.abs(shift - np.sort(shift)[len(shift) // 2]) <= (last - first + 1) / 4]
+        low, high = int(near.min()), int(near.max())
+        own, theirs = np.unique(one[first : last + 1]), np.unique(other[low : high + 1])
+        both = len(np.intersect1d(own, theirs, assume_unique=True))
+        alike = both / (len(own) + len(theirs) - both)
+        return low, high, alike if high - low + 1 >= COMMON else 0.0, at, opposite
+
+    found, parts = [], [(0, len(one))]
+    while parts:
+        start, end = parts.pop()
+        if end - start < WIDTH:
+            continue
+        first, last = _longest_run(common[start:end], 2 * SIMILARITY / (1 + SIMILARITY))
+        if last - first + 1 < WIDTH:
             continue
-        own = one[first : last + 1]
-        found = np.flatnonzero(np.isin(other, own))
-        # Where shingles repeat elsewhere, stay with the part that lies opposite.
-        found = found[np.abs(found - found[len(found) // 2]) <= len(own)]
-        theirs = other[found[0] : found[-1] + 1]
-        both = len(np.intersect1d(own, theirs))
-        alike = both / (len(np.unique(own)) + len(np.unique(theirs)) - both)
+        first, last = first + start, last + start
+        low, high, alike, at, opposite = measured(first, last)
         if alike >= SIMILARITY:
-            return first, last, int(found[0]), int(found[-1]), alike
-    return None
+            found.append((first, last, low, high, alike))
+            parts += [(start, first), (last + 1, end)]
+        else:
+            jump = np.abs(np.diff(opposite) - np.diff(at))
+            cut = int(np.argmax(jump if jump.any() else np.diff(at))) + 1
+            parts += [(start, int(at[cut - 1]) + 1), (int(at[cut]), end)]
+    free = common.astype(np.int64)
+    for first, last, *_ in found:
+        free[first : last + 1] = -len(one)
+    total = np.concatenate([[0], np.cumsum(free)])
+    after = 0
+    for first in np.flatnonzero(total[WIDTH:] - total[:-WIDTH] >= COMMON).tolist():
+        if first < after:
+            continue
+        last, best = first + WIDTH - 1, None
+        while last < len(one) and free[last] >= 0 and (m := measured(first, last))[2] >= SIMILARITY:
+            best = (first, last, *m[:3])
+            last += 1
+        if best:
+            found.append(best)
+            after = best[1] + 1
+    return sorted(found)
+
+
+def _opposite(one: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where the shingles at ``at`` stand in the other text.
+
+    Of several places, the one that lies nearest to the opposite of the others.
+    """
+    value = one[at].astype(np.int64) << 32
+    left = np.searchsorted(places, value)
+    single = np.searchsorted(places, value + (1 << 32)) - left == 1
+    shift = (places[left] & 0xFFFFFFFF) - at
+    if single.all():
+        return shift + at
+    wanted = np.maximum(at + int(np.median(shift[single]) if single.any() else shift[0]), 0)
+    after = np.searchsorted(places, value + wanted)
+    near = np.stack([places[np.maximum(after - 1, 0)], places[np.minimum(after, len(places) - 1)]])
+    off = np.where(near >> 32 == value >> 32, np.abs((near & 0xFFFFFFFF) - wanted), 1 << 40)
+    return np.where(off[0] <= off[1], near[0], near[1]) & 0xFFFFFFFF
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -188,51 +362,65 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     the prefix ``other_``, and ``similarity``, the share of common five-word
     shingles, at least 0.8. Words count from 0.
 
-    Documents that share a passage are linked in a chain and not each with
-    each: the pairs connect them all, and their number grows with the
-    documents. Rows without a ``doc_id`` or with fewer words are in no pair;
-    rows that share a ``doc_id`` are one document, of which one text is read.
+    Documents that share a passage are not linked each with each: the pairs
+    connect them all, and their number grows with the documents. Rows without
+    a ``doc_id`` or with fewer words are in no pair; rows that share a
+    ``doc_id`` are one document, of which one text is read.
 
     Runs of words are grouped into compact windows, each with the least
-    shingle of all runs in it. Windows of two documents with one such shingle
-    are laid over each other; where they overlap by 50 words, the words
-    themselves are compared. Equal windows are linked before the shuffle.
+    shingle of all runs in it. Windows with one such shingle and equal words
+    around it are linked in a chain, and one of them stands for all. These
+    are compared with all others of that shingle, in blocks if there are many.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), "text")
-    windows = texts.mapInArrow(_all_windows, _WINDOWS)
-    chain = Window.partitionBy("key").orderBy("spot", "doc")
-
-    def side(doc: str, spot: str, reach: str) -> Column:
-        return F.expr(
-            f"struct({doc} AS doc, {spot} & 4294967295 AS at, shiftright({reach}, 32) AS before, {reach} & 4294967295 AS after)"
+    windows = texts.mapInArrow(_all_windows, _WINDOWS).repartition("key")
+    equal = Window.partitionBy("key", "same")
+    row = F.struct("doc", "at", "reach")
+    lower = F.max(row).over(equal.orderBy("doc").rangeBetween(Window.unboundedPreceding, -1))
+    group = Window.partitionBy("key")
+    met = stored(
+        windows.withColumns({"lower": lower, "top": F.max(row).over(equal)})
+        .withColumns({f"{f}_{c}": getattr(F, f)(c).over(group) for f in ("min", "max") for c in ("same", "doc")})
+        .select(
+            "key", "doc", "at", "reach",
+            F.coalesce("lower", F.when(F.expr("top.doc <> doc"), F.col("top"))).alias("other"),
+            F.expr("lower IS NULL AND min_same <> max_same AND min_doc <> max_doc").alias("open"),
         )
-
+        .where("open OR other IS NOT NULL"),
+        "passages",
+    )
     near = (
-        windows.withColumns({f"last_{c}": F.lag(c).over(chain) for c in ("doc", "spot", "reach")})
-        .select(side("doc", "spot", "reach").alias("one"), side("last_doc", "last_spot", "last_reach").alias("two"))
-        .where("one.doc <> two.doc")
+        met.where("other IS NOT NULL")
+        .selectExpr("doc", "at", "reach", "other.doc AS other_doc", "other.at AS other_at", "other.reach AS other_reach")
+        .union(_near_links(texts, met.where("open").select("key", "doc", "at", "reach")))
+        .select(_side("doc", "at", "reach").alias("one"), _side("other_doc", "other_at", "other_reach").alias("two"))
         .select(
             F.least("one", "two").alias("a"),
             F.greatest("one", "two").alias("b"),
             F.least("one.before", "two.before").alias("before"),
             F.least("one.after", "two.after").alias("after"),
         )
-        .where(F.col("before") + F.col("after") + 1 >= MIN_WORDS - SHINGLE_WORDS + 1)
         .selectExpr(
             "a.doc AS a", "b.doc AS b", "a.at - before AS first", "a.at + after AS last",
-            "b.at - before AS other_first", "b.at + after AS other_last",
+            "b.at - before AS other_first", "b.at + after AS other_last", "b.at - a.at AS shift",
         )
         .distinct()
     )
-    # Overlapping matches of two documents are one part, compared as a whole.
-    order = Window.partitionBy("a", "b").orderBy("first", "last")
+    # Overlapping matches of two documents are one part, compared as a whole,
+    # unless they lie opposite to different places.
+    shifts = Window.partitionBy("a", "b").orderBy("shift")
+    order = Window.partitionBy("a", "b", "lane").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col("first") > reached, F.lit(True)).cast("long")
     pairs = stored(
-        near.withColumn("starts", starts)
-        .withColumn("part", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("a", "b", "part")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("other_first").alias("other_first"), F.max("other_last").alias("other_last")),
+        near.withColumn("jumps", (F.col("shift") - F.lag("shift").over(shifts) >= MIN_WORDS).cast("long"))
+        .withColumn("lane", F.coalesce(F.sum("jumps").over(shifts), F.lit(0)))
+        .withColumn("starts", starts)
+        .withColumn("run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("a", "b", "lane", "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("other_first").alias("other_first"), F.max("other_last").alias("other_last"))
+        .withColumn("part", F.expr("shiftleft(lane, 32) + run"))
+        .drop("lane", "run"),
         "passages",
     )
     wanted = (
@@ -249,24 +437,83 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         .agg(F.max(F.when(F.expr("doc = a"), cut)).alias("x"), F.max(F.when(F.expr("doc = b"), cut)).alias("y"))
     )
 
-    @F.pandas_udf("first int, last int, other_first int, other_last int, similarity double")
-    def compared(one: pd.Series, other: pd.Series) -> pd.DataFrame:
-        found = [longest_alike(x, y) or (None,) * 5 for x, y in zip(one, other, strict=True)]
-        return pd.DataFrame(found, columns=["first", "last", "other_first", "other_last", "similarity"])
+    @F.pandas_udf("array<struct<first: int, last: int, other_first: int, other_last: int, similarity: double>>")
+    def compared(one: pd.Series, other: pd.Series) -> pd.Series:
+        names = ("first", "last", "other_first", "other_last", "similarity")
+        return pd.Series([[dict(zip(names, m, strict=True)) for m in sorted(alike_passages(x, y), key=lambda m: m[0] - m[1])[:1]] for x, y in zip(one, other, strict=True)])
 
     found = sides.select(
-        "a", "b", F.col("x.first").alias("af"), F.col("y.first").alias("bf"), compared("x.shingles", "y.shingles").alias("m")
-    ).where("m.similarity IS NOT NULL")
+        "a", "b", F.col("x.first").alias("af"), F.col("y.first").alias("bf"), F.explode(compared("x.shingles", "y.shingles")).alias("m")
+    )
     tail = SHINGLE_WORDS - 1
-    return found.select(
-        F.col("a").alias("doc_id"),
-        F.expr("af + m.first").alias("first_word"),
-        F.expr(f"af + m.last + {tail}").alias("last_word"),
-        F.col("b").alias("other_doc_id"),
-        F.expr("bf + m.other_first").alias("other_first_word"),
-        F.expr(f"bf + m.other_last + {tail}").alias("other_last_word"),
-        F.col("m.similarity").alias("similarity"),
-    ).distinct()
+    # Neighbouring parts overlap, so one may hold a piece of what another has whole.
+    aligned = Window.partitionBy("doc_id", "other_doc_id", F.expr("other_first_word - first_word"))
+    earlier = aligned.orderBy("first_word", F.desc("last_word")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        found.select(
+            F.col("a").alias("doc_id"),
+            F.expr("af + m.first").alias("first_word"),
+            F.expr(f"af + m.last + {tail}").alias("last_word"),
+            F.col("b").alias("other_doc_id"),
+            F.expr("bf + m.other_first").alias("other_first_word"),
+            F.expr(f"bf + m.other_last + {tail}").alias("other_last_word"),
+            F.col("m.similarity").alias("similarity"),
+        )
+        .withColumn("piece", F.col("last_word") <= F.max("last_word").over(earlier))
+        .where("piece IS NULL OR NOT piece")
+        .drop("piece")
+    )
+
+
+def _side(doc: str, at: str, reach: str) -> Column:
+    return F.expr(
+        f"struct({doc} AS doc, {at} AS at, shiftright({reach}, 32) AS before, {reach} & 4294967295 AS after)"
+    )
+
+
+def _near_links(texts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Links between windows whose words around a common shingle are near copies.
+
+    The variants of a frequent shingle are dealt into blocks, and every two
+    blocks meet in a cell of their own.
+    """
+    blocks = variants.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VARIANTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc", "at"), "blocks")
+    cells = F.expr(
+        "transform(filter(sequence(0L, blocks - 1), x -> blocks = 1 OR x <> block),"
+        " x -> xxhash64(key, least(x, block), greatest(x, block)))"
+    )
+    wanted = (
+        variants.join(blocks, "key")
+        .withColumn("block", block)
+        .select("doc", F.struct("at", "reach", cells.alias("cells")).alias("spot"))
+        .groupBy(F.col("doc").alias("owner"))
+        .agg(F.collect_list("spot").alias("spots"))
+    )
+    return (
+        texts.join(wanted, F.col("doc") == F.col("owner"))
+        .select("doc", "text", "spots")
+        .mapInArrow(_variants, _VARIANTS)
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_linked, _LINKS)
+    )
+
+
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words around each wanted spot, as 16-bit hashes, once for each cell."""
+    for batch in batches:
+        for doc, text, spots in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            words = (word_hashes(text.as_py()) >> np.uint64(48)).astype(np.uint16)
+            rows = []
+            for spot in spots.as_py():
+                at, reach = spot["at"], spot["reach"]
+                first, last = at - min(reach >> 32, WIDTH - 1), at + min(reach & 0xFFFFFFFF, WIDTH - 1)
+                around = words[first : last + SHINGLE_WORDS].tobytes()
+                rows += [(cell, doc, at, reach, around) for cell in spot["cells"]]
+            columns = zip(*rows, strict=True)
+            kinds = (*[pa.int64()] * 4, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], _names(_VARIANTS))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

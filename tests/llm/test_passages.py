@@ -31,6 +31,17 @@ def test_compact_windows_hold_each_run_once():
     assert held == wanted
 
 
+def test_equal_entries_hold_each_run_once():
+    order = np.random.default_rng(4).integers(0, 9, 150).astype(np.uint64)
+    held = [
+        (first, last, at)
+        for at, before, after in zip(*compact_windows(order, 12), strict=True)
+        for first in range(at - before, at + 1)
+        for last in range(max(at, first + 11), at + after + 1)
+    ]
+    assert sorted(held) == [(i, j, i + int(np.argmin(order[i : j + 1]))) for i in range(150) for j in range(i + 11, 150)]
+
+
 def test_finds_exact_and_changed_passages(documents):
     passage = words(0, 60)
     changed = [*passage[:30], "other", *passage[31:]]
@@ -56,6 +67,15 @@ def test_whole_table_loses_no_exact_passage(spark, sf001, sample_rows):
     assert shared and all(len({group.get(d, -d - 1) for d in h}) == 1 for h in shared)
 
 
+def test_an_original_connects_its_edited_copies(documents):
+    original = words(20, 60)
+    copies = [[*original[:i], f"edit{n}", *original[i + 1 :]] for n in range(10) for i in range(20, 40)]
+    texts = [words(100 + n, 30) + c + words(900 + n, 30) for n, c in enumerate([*copies, original])]
+    rows = repeated_passages(documents(*[" ".join(t) for t in texts])).collect()
+    assert linked((r.doc_id, r.other_doc_id) for r in rows) == [list(range(201))]
+    assert len(rows) < 201 * 10
+
+
 def test_odd_rows(documents):
     text = " ".join(words(9, 80))
     docs = documents((1, None), (2, ""), (3, text), (3, text), (None, text), (5, "same " * 100_000), (6, "same " * 70), (8, text))
