@@ -440,7 +440,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("array<struct<first: int, last: int, other_first: int, other_last: int, similarity: double>>")
     def compared(one: pd.Series, other: pd.Series) -> pd.Series:
         names = ("first", "last", "other_first", "other_last", "similarity")
-        return pd.Series([[dict(zip(names, m, strict=True)) for m in sorted(alike_passages(x, y), key=lambda m: m[0] - m[1])[:1]] for x, y in zip(one, other, strict=True)])
+        return pd.Series([[dict(zip(names, m, strict=True)) for m in alike_passages(x, y)] for x, y in zip(one, other, strict=True)])
 
     found = sides.select(
         "a", "b", F.col("x.first").alias("af"), F.col("y.first").alias("bf"), F.explode(compared("x.shingles", "y.shingles")).alias("m")

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from clicktrail.llm.passages import compact_windows, repeated_passages
+from clicktrail.llm.passages import alike_passages, compact_windows, repeated_passages
 
 
 def words(seed, n):
@@ -76,6 +76,17 @@ def test_an_original_connects_its_edited_copies(documents):
     assert len(rows) < 201 * 10
 
 
+def test_every_passage_of_a_pair_is_listed(documents):
+    first, second, third = (words(i, 80) for i in (30, 31, 32))
+    one = first + words(33, 5) + second + words(34, 200) + third
+    other = first + words(35, 60) + second + words(36, 10) + third
+    rows = repeated_passages(documents(" ".join(one), " ".join(other))).collect()
+    wanted = {(0, 79, 0, 79), (85, 164, 140, 219), (365, 444, 230, 309)}
+    assert {(r.first_word, r.last_word, r.other_first_word, r.other_last_word) for r in rows} == wanted
+    found = alike_passages(*(np.array([hash(w) & 0xFFFFFFF for w in t]) for t in (one, other)))
+    assert [f[:4] for f in found] == sorted(wanted)
+
+
 def test_odd_rows(documents):
     text = " ".join(words(9, 80))
     docs = documents((1, None), (2, ""), (3, text), (3, text), (None, text), (5, "same " * 100_000), (6, "same " * 70), (8, text))
