@@ -120,13 +120,13 @@ def _names(schema: str) -> list[str]:
 def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
     """The columns of ``_WINDOWS`` for one text; None if it is too short.
 
-    Only the first of equal shingles anchors a window.
+    A shingle that repeats the one before it, as in one word over and over,
+    anchors no window.
     """
     shingles = shingle_hashes(text)
     if len(shingles) < WIDTH:
         return None
-    repeated = np.ones(len(shingles), bool)
-    repeated[np.unique(shingles, return_index=True)[1]] = False
+    repeated = np.flatnonzero(shingles[1:] == shingles[:-1]) + 1
     powers, inverses = (np.full(len(shingles), x).cumprod(dtype=np.uint64) for x in (_ODD, _INVERSE))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles) * powers, dtype=np.uint64)])
     parts = []

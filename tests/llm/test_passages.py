@@ -87,6 +87,13 @@ def test_every_passage_of_a_pair_is_listed(documents):
     assert [f[:4] for f in found] == sorted(wanted)
 
 
+def test_every_copy_within_a_document_is_listed(documents):
+    passage = words(40, 60)
+    twice = passage[:40] + words(41, 100) + passage + words(42, 70) + passage
+    rows = repeated_passages(documents(" ".join(twice), " ".join(words(43, 50) + passage))).collect()
+    assert {(r.first_word, r.last_word, r.other_first_word) for r in rows} == {(140, 199, 50), (270, 329, 50)}
+
+
 def test_odd_rows(documents):
     text = " ".join(words(9, 80))
     docs = documents((1, None), (2, ""), (3, text), (3, text), (None, text), (5, "same " * 100_000), (6, "same " * 70), (8, text))
