@@ -128,18 +128,31 @@ def _parse(data: bytes, start: int) -> tuple[int, dict[str, str], bytes]:
     return end + 4, fields, payload
 
 
-def _inflate(data: bytes, start: int) -> tuple[int, bytes]:
-    """The gzip member at ``start`` and its end; ValueError if it is damaged."""
+def _inflate(data: bytes, start: int) -> tuple[int, bytes, str | None]:
+    """The gzip member at ``start``: its end, its text and what is wrong with it.
+
+    Of a damaged member, the text before the fault and the fault's position.
+    """
     member, at, text = zlib.decompressobj(wbits=31), start, []
     try:
         while not member.eof and at < len(data):
             text.append(member.decompress(data[at : at + INFLATE_BYTES]))
             at += INFLATE_BYTES
     except zlib.error as error:
-        raise ValueError(str(error)) from None
-    if not member.eof:
-        raise ValueError("member without end")
-    return min(at, len(data)) - len(member.unused_data), b"".join(text)
+        reason = str(error)
+    else:
+        end = min(at, len(data)) - len(member.unused_data)
+        return end, b"".join(text), None if member.eof else "member without end"
+    # What the last piece held before the fault comes out byte by byte.
+    member = zlib.decompressobj(wbits=31)
+    text = [member.decompress(data[start:at])]
+    try:
+        while at < len(data):
+            text.append(member.decompress(data[at : at + 1]))
+            at += 1
+    except zlib.error:
+        pass
+    return at, b"".join(text), reason
 
 
 def salvage(data: bytes) -> Iterator[Entry]:
@@ -148,31 +161,49 @@ def salvage(data: bytes) -> Iterator[Entry]:
     Takes gzip archives, plain ones and mixtures. Where a check fails (gzip
     sums, version line, lengths, digest), it looks for the next gzip member
     or version line that starts a sound record and goes on there; the bytes
-    between are reported as a gap with the first reason. In a sound gzip
-    member, positions are those of the member.
+    between are reported as a gap with the first reason. In a gzip member,
+    positions are those of the member. Of a damaged one, the sound records
+    before the fault are kept and the gap starts at the fault; it has no bytes
+    if the archive was cut off there.
     """
     at, gap, reason = 0, None, ""
+    kept: list[Entry] = []  # from the damaged member that the gap follows
+
+    def closed(end: int) -> Iterator[Entry]:
+        edge = min(gap, end)
+        yield from (e._replace(end=edge) for e in kept)
+        yield Entry("gap", edge, end, reason)
+
     while at < len(data):
+        fault, before = at, []
         try:
             if data.startswith(_MEMBER, at):
-                end, text = _inflate(data, at)
+                end, text, wrong = _inflate(data, at)
                 inner = [Entry(e.kind, at, end, e.reason, e.fields, e.payload) for e in salvage(text)]
+                if wrong:
+                    while inner and inner[-1].kind == "gap":
+                        inner.pop()
+                    if inner:
+                        fault, before = end, inner
+                    raise ValueError(wrong)
             else:
                 end, fields, payload = _parse(data, at)
                 inner = [Entry("record", at, end, None, fields, payload)]
         except ValueError as error:
-            if gap is None:
-                gap, reason = at, str(error)
+            if before and gap is not None:
+                yield from closed(at)
+            if before or gap is None:
+                gap, reason, kept = fault, str(error), before
             found = _START.search(data, at + 1)
             at = found.start() if found else len(data)
             continue
         if gap is not None:
-            yield Entry("gap", gap, at, reason)
-            gap = None
+            yield from closed(at)
+            gap, kept = None, []
         yield from inner
         at = end
     if gap is not None:
-        yield Entry("gap", gap, len(data), reason)
+        yield from closed(len(data))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import tempfile
 
 from clicktrail.llm.archives import _record, read_archives, salvage, write_archives
@@ -62,6 +63,21 @@ def test_salvage_goes_on_after_damage():
         assert covered[0][0] == 0 and covered[-1][1] == len(data)
 
 
+def test_damaged_member_keeps_the_records_before_the_fault():
+    records = [record(i, random.Random(i).randbytes(3000)) for i in range(60)]
+    whole = gzip.compress(b"".join(records))
+    broken = bytearray(whole)
+    broken[-6] ^= 255  # the sum at the end
+    assert [f[3] for f in found(bytes(broken))] == [*(f"<{i}>" for i in range(60)), None]
+    more = gzip.compress(record(99))
+    for data, follows in ((whole[:100_000], []), (whole[:100_000] + more, ["<99>"])):
+        entries = found(data)
+        numbers = [number for _, _, _, number in entries]
+        n = numbers.index(None)
+        assert 30 <= n <= 33 and numbers == [*(f"<{i}>" for i in range(n)), None, *follows]
+        assert entries[n][1] == entries[0][2] and entries[n][2] == 100_000
+
+
 def test_salvage_of_odd_files():
     assert found(b"") == []
     assert found(b"WARC/1.1\r\n") == [("gap", 0, 10, None)]
