@@ -83,9 +83,10 @@ def benchmark_hits(
     sizes = items.select(F.least(F.size("words"), F.lit(window)).alias("size")).distinct()
     short = sorted(row.size for row in sizes.where(F.col("size") < window).collect())
 
-    # Full lower-casing is quick and merges no fewer texts, so nothing is lost here.
+    # Lower-cased as in the exact comparison: full lower-casing writes a Greek
+    # capital sigma in two ways, depending on what follows the word.
     prints = [
-        table.select(*keys, F.explode(_winnowed(_words(F.lower("text")), window, gram, short)).alias("fingerprint"))
+        table.select(*keys, F.explode(_winnowed(_words(lower_ascii(F.col("text"))), window, gram, short)).alias("fingerprint"))
         for table, keys in ((docs, ["doc_id"]), (benchmark, []))
     ]
     suspects = prints[0].join(prints[1].distinct(), "fingerprint").select(F.col("doc_id").alias("suspect")).distinct()

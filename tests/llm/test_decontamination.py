@@ -59,6 +59,12 @@ def test_odd_rows(documents, spark):
     assert benchmark_hits(table.limit(0), benchmark).count() == 0
 
 
+def test_greek_capitals_are_found_whatever_follows_them(documents, spark):
+    passage = [f"{c}ΛΟΓΟΣ" for c in "ΑΒΓΔΕΖΗΘΙΚΛΜ"]
+    benchmark = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    assert [r.n_hit for r in benchmark_hits(documents(":".join(passage)), benchmark).collect()] == [12]
+
+
 def test_no_python_in_the_plan(spark, sf001):
     plan = contaminated_documents(spark, sf001)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
