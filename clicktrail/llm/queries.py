@@ -97,8 +97,7 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_by_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group it shares long passages with.
 
-    ``class_id`` is the smallest ``doc_id`` reachable over shared passages,
-    ``n_links`` counts the documents it is directly linked with, and
+    ``class_id`` is the smallest ``doc_id`` reachable over shared passages, and
     ``passages`` lists its repeated passages as first and last word.
     """
     docs = read(spark, folder, "documents")
@@ -107,15 +106,14 @@ def documents_by_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     span = F.struct(F.col("first_word").alias("first"), F.col("last_word").alias("last"))
     other = F.struct(F.col("other_first_word").alias("first"), F.col("other_last_word").alias("last"))
     linked = (
-        pairs.select(F.col("doc_id").alias("node"), F.col("other_doc_id").alias("link"), span.alias("span"))
-        .union(pairs.select("other_doc_id", "doc_id", other))
+        pairs.select(F.col("doc_id").alias("node"), span.alias("span"))
+        .union(pairs.select("other_doc_id", other))
         .groupBy("node")
-        .agg(F.size(F.collect_set("link")).cast("long").alias("n_links"), F.array_sort(F.collect_set("span")).alias("passages"))
+        .agg(F.array_sort(F.collect_set("span")).alias("passages"))
     )
     classes = linked.join(roots, "node", "left")
     return docs.join(classes, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         F.coalesce("root", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("passages", F.array().cast("array<struct<first: int, last: int>>")).alias("passages"),
     )

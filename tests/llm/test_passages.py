@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from clicktrail.llm.passages import alike_passages, compact_windows, repeated_passages
+from clicktrail.llm.queries import documents_by_shared_passages
 
 
 def words(seed, n):
@@ -94,6 +95,10 @@ def test_every_copy_within_a_document_is_listed(documents):
     assert {(r.first_word, r.last_word, r.other_first_word) for r in rows} == {(140, 199, 50), (270, 329, 50)}
 
 
+def test_documents_are_listed_with_class_and_passages(spark, sf001):
+    assert documents_by_shared_passages(spark, sf001).columns == ["doc_id", "class_id", "passages"]
+
+
 def test_odd_rows(documents):
     text = " ".join(words(9, 80))
     docs = documents((1, None), (2, ""), (3, text), (3, text), (None, text), (5, "same " * 100_000), (6, "same " * 70), (8, text))
