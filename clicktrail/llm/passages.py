@@ -187,10 +187,16 @@ def _longest_run(common: np.ndarray, share: float) -> tuple[int, int]:
 
 def _most_common(common: np.ndarray) -> np.ndarray:
     """The most entries set in a run of ``WIDTH``, for each row."""
-    total = np.cumsum(np.pad(common, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+    total = np.zeros((len(common), common.shape[1] + 1), np.int16)
+    np.cumsum(common, axis=1, out=total[:, 1:])
     return (total[:, WIDTH:] - total[:, :-WIDTH]).max(axis=1)
 
 
+def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The most entries in a run of ``WIDTH`` that the same row of ``other`` holds."""
+    return _most_common((one[:, :, None] == other[:, None, :]).any(axis=2) & (one > 0))
+
+
 def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Link rows of one cell that hold near copies of a passage.
 
@@ -206,6 +212,7 @@ def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) ->
     ids = ids.reshape(shingles.shape)
     if not (shingles == 0).any():
         ids, count = ids + 1, np.concatenate([[0], count])
+    ids = ids.astype(np.int32)
     held = np.where(ids > 0, count[ids], 0)
     rows = np.flatnonzero((held > 1).sum(axis=1) >= COMMON - SHINGLE_WORDS)
     rows = rows[np.lexsort((-held[rows].sum(axis=1), cell[rows]))]
@@ -219,13 +226,14 @@ def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) ->
         a, b = hub[open_], rows[open_]
         flags[ids[hubs]] = True
         flags[0] = False
-        near = _most_common(flags[ids[b]])
+        common = flags[ids[b]]
         flags[ids[hubs]] = False
-        maybe = near >= COMMON - SHINGLE_WORDS
-        a, b, near = a[maybe], b[maybe], near[maybe]
+        maybe = np.flatnonzero(common.view(np.uint8).sum(axis=1, dtype=np.uint8) >= COMMON - SHINGLE_WORDS)
+        near = _most_common(common[maybe])
+        maybe, near = maybe[near >= COMMON - SHINGLE_WORDS], near[near >= COMMON - SHINGLE_WORDS]
+        a, b = a[maybe], b[maybe]
         if len(a):
-            pair = np.arange(len(a), dtype=np.int64)[:, None] * len(count)
-            back = _most_common(np.isin(ids[a] + pair, ids[b] + pair) & (ids[a] > 0))
+            back = np.concatenate([_shared(ids[a[i : i + 128]], ids[b[i : i + 128]]) for i in range(0, len(a), 128)])
             alike = np.minimum(near, back) >= COMMON
             for i in np.flatnonzero(~alike & (np.maximum(near, back) >= COMMON)):
                 alike[i] = bool(alike_passages(*(ids[r][ids[r] > 0] for r in (a[i], b[i]))))
