@@ -37,16 +37,6 @@ def url_query(url: Column | str) -> Column:
     return F.regexp_extract(_col(url), URL_PATTERN, 3)
 
 
-def slash_host(url: Column | str) -> Column:
-    """Host of a journey list entry: the text after the first ``//`` up to the
-    next ``/``, ``?`` or ``#``; ``''`` when there is no ``//``."""
-    return F.regexp_extract(_col(url), r"//([^/?#]*)", 1)
-
-
-def slash_host_lambda(u: Column) -> Column:
-    return F.regexp_extract(u, r"//([^/?#]*)", 1)
-
-
 def apply_aliases(text: Column, rules: Column) -> Column:
     """Apply ordered alias rules as literal, case-sensitive replacements.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, PLATFORM, REFERRER, SEQ, TARGET, TIME, TIMELINE, USER, Settings
 from clicktrail.functions.arrays import bind
-from clicktrail.functions.urls import slash_host_lambda
+from clicktrail.functions.urls import url_authority
 from clicktrail.operators.timeline import CHUNK, timeline_scan
 
 JOURNEY_COLUMNS = (
@@ -108,7 +108,7 @@ def pack_journeys(last: DataFrame) -> DataFrame:
         "duration",
         platforms.alias("platforms"),
         url_list.alias("url_list"),
-        F.transform(url_list, slash_host_lambda).alias("host_list"),
+        F.transform(url_list, url_authority).alias("host_list"),
         "arrival_time",
     )
 

@@ -58,7 +58,10 @@ SELECT userid, session_no, count(*)::BIGINT AS n_clicks,
        arg_max(targeturl, (eventtimestamp, seq)) AS arrival_url
 FROM sessions GROUP BY userid, session_no"""
 
-_PARTS = """
+# Authority of a URL: text after a '//' that starts it or follows its scheme.
+_AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
+
+_PARTS = f"""
 parts AS (
   SELECT *, gap_seconds > 1800 AS is_break,
     sum((gap_seconds > 1800)::INT) OVER (PARTITION BY userid ORDER BY eventtimestamp, seq
@@ -86,7 +89,7 @@ packed AS (
 journeys AS (
   SELECT p.userid, p.session_no, p.subsession_no, p.duration,
          coalesce(l.platforms, []::VARCHAR[]) AS platforms, p.url_list,
-         list_transform(p.url_list, lambda u: regexp_extract(u, '//([^/?#]*)', 1)) AS host_list
+         list_transform(p.url_list, lambda u: regexp_extract(u, '{_AUTHORITY}', 1)) AS host_list
   FROM packed p LEFT JOIN platform_lists l USING (userid, session_no))
 """
 
@@ -480,7 +483,7 @@ hosts_{name} AS (
   SELECT userid, session_no,
     list_transform(list_filter(list_transform(
       flatten(list([referrerurl, targeturl] ORDER BY eventtimestamp, seq) FILTER (WHERE keep)),
-      lambda u: regexp_extract(u, '//([^/?#]*)', 1)), lambda h: h <> 'www.this_is_an_empty_string.com'),
+      lambda u: regexp_extract(u, '{_AUTHORITY}', 1)), lambda h: h <> 'www.this_is_an_empty_string.com'),
       lambda h: replace(replace(replace(h, f1, r1), f2, r2), f3, r3)) AS hosts
   FROM flag_{name}, rule_row GROUP BY userid, session_no, f1, r1, f2, r2, f3, r3),
 path_{name} AS (

@@ -95,3 +95,23 @@ def test_visits_and_engagement(clicks):
     }
     threshold = V.engagement_threshold(base, 0.9).first()["threshold"]
     assert threshold == pytest.approx(681.0)
+
+
+def test_hosts_of_journey_urls(spark):
+    """A host follows a '//' at the start or after the scheme, nowhere else."""
+    urls = [
+        (f" {S}/ ", ""),  # a leading space leaves no scheme
+        (f"{A}:8080/1?u={B}", "a.example:8080"),
+        ("//b.example/x", "b.example"),
+        (f"b.example/to/{A}", ""),
+        ("mailto:someone//b.example", ""),
+        (f"{S}?from=//x", "www.trips.example"),
+    ]
+    rows = [("u1", 100 * i, "https://x.example", url, None, i) for i, (url, _) in enumerate(urls)]
+    rows.append(("u1", 900, "https://x.example", S, None, 9))
+    clicks = spark.createDataFrame(
+        rows, "userid string, eventtimestamp bigint, referrerurl string, targeturl string, platform string, seq bigint"
+    )
+    journeys = J.journeys_fixed_gap(kept_clicks(clicks, SETTINGS), SETTINGS)
+    hosts = {u: h for r in journeys.collect() for u, h in zip(r["url_list"], r["host_list"], strict=True)}
+    assert {u: hosts[u] for u, _ in urls} == dict(urls)
