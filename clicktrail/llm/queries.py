@@ -20,8 +20,12 @@ from clicktrail.llm.quality import judge_documents
 from clicktrail.llm.simhash import near_duplicates
 from clicktrail.llm.tables import read, stored
 from clicktrail.llm.text import hex64
+from clicktrail.llm.token_counts import default_tokenizer, token_count
 from clicktrail.session import new_workdir
 
+#: Tokens that a model reads at once.
+CONTEXT_TOKENS = 1024
+
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that many documents share, dropped from all but one of them."""
@@ -117,3 +121,14 @@ def documents_by_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("root", "doc_id").alias("class_id"),
         F.coalesce("passages", F.array().cast("array<struct<first: int, last: int>>")).alias("passages"),
     )
+
+
+def documents_by_token_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and which exceed the context length."""
+    tokens = token_count(F.col("text"), default_tokenizer())
+    return read(spark, folder, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        tokens.alias("n_tokens"),
+        (tokens > CONTEXT_TOKENS).alias("over_limit"),
+    )
