@@ -127,7 +127,8 @@ def _numbered(leaves: DataFrame, job: str) -> DataFrame:
     and the counts say where the next task goes on.
     """
     order = ["tree", "place", "digest"]
-    ranged = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Finding ranges takes a pass of its own, which mustn't hash the rows again.
+    ranged = stored(leaves, job).repartitionByRange(*order).sortWithinPartitions(*order)
     laid = stored(ranged.withColumns({"part": F.spark_partition_id(), "line": F.monotonically_increasing_id()}), job)
     counts = laid.groupBy("tree", "part").agg(F.count("*").alias("n"), F.min("line").alias("first"))
     tree = Window.partitionBy("tree")

@@ -21,6 +21,7 @@ from clicktrail.llm.simhash import near_duplicates
 from clicktrail.llm.tables import read, stored
 from clicktrail.llm.text import hex64
 from clicktrail.llm.token_counts import default_tokenizer, token_count
+from clicktrail.llm.whitening import on_grid, whiten
 from clicktrail.session import new_workdir
 
 #: Tokens that a model reads at once.
@@ -132,3 +133,21 @@ def documents_by_token_count(spark: SparkSession, folder: str) -> DataFrame:
         tokens.alias("n_tokens"),
         (tokens > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The main components of every embedding, at variance one, a row each.
+
+    Embeddings are kept as whole 64ths, counted from a million below zero.
+    """
+    vectors = read(spark, folder, "embeddings").select("vec_id", on_grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    rows, fit = whiten(vectors, "x")
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained).cast("array<double>"), F.col("i")).alias("explained"),
+        F.lit(fit.identity_error).cast("double").alias("identity_error"),
+    )
