@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 # Column names of the raw click log.
 USER = "userid"
 TIME = "eventtimestamp"
@@ -22,6 +24,7 @@ class Settings:
     """Parameters of the analysis.
 
     site            destination; a URL is on-site when it contains this text.
+                    A column instead of a text names each row's own site.
     placeholder     stands in for a missing referrer in journeys.
     gap_limit       seconds; a longer gap opens a new part of a session.
     sample_fraction share of each user's gaps used to fit the gap model.
@@ -31,7 +34,7 @@ class Settings:
                     spread over many tasks.
     """
 
-    site: str = "https://www.trips.example"
+    site: str | Column = "https://www.trips.example"
     placeholder: str = "https://www.this_is_an_empty_string.com"
     gap_limit: int = 1800
     sample_fraction: float = 0.1

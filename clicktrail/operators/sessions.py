@@ -39,12 +39,10 @@ def fill_missing_referrer(settings: Settings = DEFAULT) -> Column:
     return F.coalesce(F.nullif(F.col(REFERRER), F.lit("")), F.lit(settings.placeholder))
 
 
-def kept_clicks(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Valid clicks -> clicks of arrival sessions, with ``gap_seconds``.
+def clicks_to_site(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Valid clicks with referrers filled, without those inside the site.
 
-    Columns: the click columns (referrer filled), ``seq``, ``session_no``,
-    ``is_arrival``, ``gap_seconds`` (seconds since the user's previous kept
-    click, 0 for the first) and ``chunk``.
+    Adds ``is_arrival``, true where the target is on the site, and ``chunk``.
     """
     site_ref = on_site(F.col(REFERRER), settings)
     site_tgt = on_site(F.col(TARGET), settings)
@@ -53,9 +51,46 @@ def kept_clicks(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
         .where(~(site_ref & site_tgt))
         .withColumn("is_arrival", site_tgt)
     )
-    clicks = with_chunk(clicks, TIME, settings.chunk_seconds)
+    return with_chunk(clicks, TIME, settings.chunk_seconds)
+
+
+def browsing_sessions(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per browsing session, whether it reaches the site or not.
+
+    A session ends with an arrival at the site or before a gap longer than
+    ``gap_limit``. ``steps`` counts its clicks without the arrival. Arrivals
+    out of nowhere, without any step or referrer, are left out.
+    """
+    clicks = timeline_scan(
+        clicks_to_site(valid, settings),
+        keys=[USER],
+        order=TIMELINE,
+        previous={"_prev_time": F.col(TIME), "_prev_arrival": F.col("is_arrival")},
+    )
+    starts = F.col("_prev_arrival") | (F.col(TIME) - F.col("_prev_time") > settings.gap_limit)
+    numbered = timeline_scan(
+        clicks.withColumn("_starts", F.coalesce(starts, F.lit(True))),
+        keys=[USER],
+        order=TIMELINE,
+        running={"browsing_no": (F.col("_starts"), True)},
+    )
+    sessions = numbered.groupBy(USER, "browsing_no").agg(
+        F.count_if(~F.col("is_arrival")).alias("steps"),
+        F.bool_or("is_arrival").alias("arrived"),
+        F.bool_and(F.col("is_arrival") & (F.col(REFERRER) == settings.placeholder)).alias("_lone_direct"),
+    )
+    return sessions.where(~F.col("_lone_direct")).drop("_lone_direct")
+
+
+def kept_clicks(valid: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Valid clicks -> clicks of arrival sessions, with ``gap_seconds``.
+
+    Columns: the click columns (referrer filled), ``seq``, ``session_no``,
+    ``is_arrival``, ``gap_seconds`` (seconds since the user's previous kept
+    click, 0 for the first) and ``chunk``.
+    """
     numbered = timeline_scan(
-        clicks,
+        clicks_to_site(valid, settings),
         keys=[USER],
         order=TIMELINE,
         running={"session_no": (F.col("is_arrival"), False)},

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, PLATFORM, REFERRER, SEQ, TARGET, TIME, TIMELINE, USER, Settings
 from clicktrail.functions.urls import contains_text
+from clicktrail.operators.quantiles import exact_quantiles
 from clicktrail.operators.timeline import timeline_scan, with_chunk
 
 EVENT_COLUMNS = (USER, TIME, REFERRER, TARGET, PLATFORM, SEQ, "state")
@@ -127,10 +128,8 @@ def visit_summaries(numbered: DataFrame, settings: Settings = DEFAULT) -> DataFr
 
 def engagement_threshold(visits: DataFrame, q: float) -> DataFrame:
     """Exact q quantile of visit duration, linearly interpolated, and n."""
-    return visits.agg(
-        F.percentile(F.col("duration").cast("double"), F.lit(q)).alias("threshold"),
-        F.count(F.lit(1)).alias("n_visits"),
-    )
+    found = exact_quantiles(visits, "duration", [q])
+    return found.select(F.get("quantiles", 0).alias("threshold"), F.col("n").alias("n_visits"))
 
 
 def visits_with_flag(

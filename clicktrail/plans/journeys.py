@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import SEQ, USER
@@ -129,3 +129,27 @@ def canonical_hosts(spark: SparkSession, folder: str | Run) -> DataFrame:
 
 def journey_paths(spark: SparkSession, folder: str | Run) -> DataFrame:
     return Run.of(spark, folder).paths.select(USER, "session_no", "path", "path_text")
+
+
+def journey_funnel(spark: SparkSession, folder: str | Run) -> DataFrame:
+    """How many browsing sessions get how far before they arrive or give up."""
+    run = Run.of(spark, folder)
+    sessions = S.browsing_sessions(run.valid, run.settings)
+    ended = sessions.groupBy("steps").agg(
+        F.count_if("arrived").alias("arrived"), F.count_if(~F.col("arrived")).alias("abandoned")
+    )
+    ended = run.stage(ended, "sessions_by_steps")
+    # A row per step from here on: as many as the longest session has clicks.
+    steps = ended.agg(F.max("steps").alias("most")).where("most IS NOT NULL")
+    steps = steps.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("most"))).alias("steps"))
+    none = F.lit(0).cast("bigint")
+    filled = steps.join(ended, "steps", "left").select(
+        F.col("steps").cast("int").alias("step"),
+        F.coalesce("arrived", none).alias("arrived"),
+        F.coalesce("abandoned", none).alias("abandoned"),
+    )
+    reached = F.sum(F.col("arrived") + F.col("abandoned")).over(Window.orderBy(F.desc("step")))
+    total = ended.select(F.sum(F.col("arrived") + F.col("abandoned"))).scalar()
+    return filled.withColumn("reached", reached).select(
+        "step", "reached", (F.col("reached") / total).alias("reached_share"), "arrived", "abandoned"
+    )

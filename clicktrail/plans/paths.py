@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from clicktrail.config import REFERRER, TARGET, USER
 from clicktrail.functions.arrays import path_text
 from clicktrail.functions.search import search_terms
+from clicktrail.functions.times import week_start
 from clicktrail.functions.urls import apply_aliases, contains_text, url_authority
 from clicktrail.operators import journeys as J
+from clicktrail.operators.quantiles import exact_quantiles
 from clicktrail.operators.ranking import share, top_k, top_k_per_group
+from clicktrail.operators.sequences import frequent_sequences
 from clicktrail.plans.run import Run
 
 def path_order():
@@ -147,12 +150,6 @@ def journey_length_distribution(spark: SparkSession, folder: str | Run) -> DataF
     )
 
 
-def week_start(seconds: str) -> F.Column:
-    """Monday (UTC) of the week holding a time in seconds since 1970."""
-    days = F.floor(F.col(seconds) / 86400).cast("int")
-    return F.date_from_unix_date(days - F.pmod(days + 3, F.lit(7)))
-
-
 def weekly_top_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> DataFrame:
     paths = Run.of(spark, folder).paths
     grouped = paths.groupBy(week_start("arrival_time").alias("week"), "path").agg(F.count(F.lit(1)).alias("journeys"))
@@ -162,13 +159,9 @@ def weekly_top_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> Data
 
 def journey_duration_quantiles(spark: SparkSession, folder: str | Run, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     journeys = Run.of(spark, folder).journeys
-    agg = journeys.agg(
-        F.percentile(F.col("duration").cast("double"), F.array(*[F.lit(q) for q in qs])).alias("_v"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return agg.select(
-        F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("_i", "q"), "_v", "n"
-    ).select("q", F.get(F.col("_v"), F.col("_i")).alias("value"), "n")
+    found = exact_quantiles(journeys, "duration", qs)
+    listed = F.arrays_zip(F.lit(list(qs)).alias("q"), F.col("quantiles").alias("value"))
+    return found.select("n", F.inline(listed)).select("q", "value", "n")
 
 
 def split_rule_comparison(spark: SparkSession, folder: str | Run, limits=(900, 1800, 3600, 86400)) -> DataFrame:
@@ -239,3 +232,43 @@ def host_transitions(spark: SparkSession, folder: str | Run) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.count_distinct(USER).alias("users")
     )
 
+
+def frequent_host_sequences(spark: SparkSession, folder: str | Run, percent: float = 1) -> DataFrame:
+    """Sequences of sites that many journeys share, whatever lies between."""
+    run = Run.of(spark, folder)
+    total = run.paths.select(F.count(F.lit(1))).scalar()
+    found = frequent_sequences(run.paths, "path", percent, run.stage).withColumnRenamed("lists", "journeys")
+    return found.select(
+        F.col("sequence").alias("hosts"),
+        path_text(F.col("sequence")).alias("hosts_text"),
+        F.size("sequence").alias("length"),
+        "journeys",
+        share("journeys", total).alias("percent"),
+    )
+
+
+def source_attribution(spark: SparkSession, folder: str | Run) -> DataFrame:
+    """Credit for journeys by site passed on the way: first, last and equal shares.
+
+    Every journey gives one credit in each way; one that touched no other site
+    gives it to host null. Equal paths are credited together, so the number of
+    rows that hosts gather doesn't grow with the number of journeys.
+    """
+    run = Run.of(spark, folder)
+    site_host = run.settings.site.split("//", 1)[-1]
+    touches = F.filter("path", lambda h: ~contains_text(h, site_host))
+    paths = run.paths.groupBy(touches.alias("touches")).agg(F.count(F.lit(1)).alias("n"))
+    touched = paths.select("touches", "n", F.posexplode_outer("touches").alias("i", "host"))
+    credit = touched.select(
+        "host",
+        F.when(F.coalesce("i", F.lit(0)) == F.array_position("touches", F.col("host")) - 1, F.col("n")).alias("journeys"),
+        F.when(F.coalesce("i", F.lit(0)) == 0, F.col("n")).alias("first"),
+        F.when(F.coalesce("i", F.lit(0)) == F.greatest(F.size("touches"), F.lit(1)) - 1, F.col("n")).alias("last"),
+        (F.col("n") / F.greatest(F.size("touches"), F.lit(1))).alias("part"),
+    )
+    return credit.groupBy("host").agg(
+        F.coalesce(F.sum("journeys"), F.sum("first")).alias("journeys"),
+        F.coalesce(F.sum("first"), F.lit(0)).cast("bigint").alias("first_touch"),
+        F.coalesce(F.sum("last"), F.lit(0)).cast("bigint").alias("last_touch"),
+        F.sum("part").alias("equal_share"),
+    )

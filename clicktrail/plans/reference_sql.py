@@ -520,3 +520,56 @@ v AS (SELECT userid, count(*)::BIGINT AS visits, sum(duration)::BIGINT AS site_s
 SELECT c.userid, clicks, coalesce(arrivals, 0)::BIGINT AS arrivals, coalesce(journeys, 0)::BIGINT AS journeys,
        coalesce(visits, 0)::BIGINT AS visits, coalesce(site_seconds, 0)::BIGINT AS site_seconds, first_time, last_time
 FROM c LEFT JOIN a USING (userid) LEFT JOIN j USING (userid) LEFT JOIN v USING (userid)"""
+
+SOURCE_ATTRIBUTION_SQL = f"""WITH {_SESSIONS}, {_PARTS}, {_PATHS},
+touched AS (
+  SELECT userid, session_no, list_filter(path, lambda h: NOT contains(h, 'www.trips.example')) AS touches FROM named),
+credits AS (
+  SELECT userid, session_no, touches[i] AS host, (i = 1)::INT AS first_touch, (i = len(touches))::INT AS last_touch,
+         1.0::DOUBLE / len(touches) AS part
+  FROM touched, range(1, len(touches) + 1) t(i)
+  UNION ALL SELECT userid, session_no, NULL, 1, 1, 1.0 FROM touched WHERE len(touches) = 0)
+SELECT host, count(DISTINCT (userid, session_no))::BIGINT AS journeys, sum(first_touch)::BIGINT AS first_touch,
+       sum(last_touch)::BIGINT AS last_touch, sum(part) AS equal_share
+FROM credits GROUP BY host"""
+
+JOURNEY_FUNNEL_SQL = f"""WITH {_SESSIONS},
+marked AS (
+  SELECT *, coalesce(lag(is_arrival) OVER w OR eventtimestamp - lag(eventtimestamp) OVER w > 1800, true) AS starts
+  FROM c1 WINDOW w AS (PARTITION BY userid ORDER BY eventtimestamp, seq)),
+pieces AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY userid ORDER BY eventtimestamp, seq ROWS UNBOUNDED PRECEDING) AS piece
+  FROM marked),
+browsing AS (
+  SELECT userid, piece, count(*) FILTER (WHERE NOT is_arrival) AS steps, bool_or(is_arrival) AS arrived
+  FROM pieces GROUP BY userid, piece
+  HAVING NOT (count(*) = 1 AND bool_or(is_arrival) AND max(referrerurl) = '{PLACEHOLDER}'))
+SELECT step::INT AS step, count(*) FILTER (WHERE steps >= step)::BIGINT AS reached,
+       count(*) FILTER (WHERE steps >= step) / (SELECT count(*) FROM browsing) AS reached_share,
+       count(*) FILTER (WHERE steps = step AND arrived)::BIGINT AS arrived,
+       count(*) FILTER (WHERE steps = step AND NOT arrived)::BIGINT AS abandoned
+FROM range(0, (SELECT max(steps) + 1 FROM browsing)) r(step), browsing GROUP BY step"""
+
+RETENTION_COHORTS_SQL = f"""WITH {_VISITS},
+weeks AS (SELECT DISTINCT userid, date_trunc('week', make_timestamp(start_time * 1000000))::DATE AS week FROM visits),
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY userid) AS cohort_week FROM weeks),
+sizes AS (SELECT cohort_week, count(DISTINCT userid)::BIGINT AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_after, any_value(cohort_users) AS cohort_users,
+       count(*)::BIGINT AS active_users, count(*) / any_value(cohort_users) AS retention
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week"""
+
+ENGAGEMENT_FACTORS_SQL = f"""WITH {_VISITS}, {_RULE_ROW},
+came AS (SELECT userid, visit_no, arg_min(referrerurl, (eventtimestamp, seq)) AS came_from FROM numbered GROUP BY ALL),
+features AS (
+  SELECT DISTINCT userid, visit_no, high_engagement, 'section' AS feature,
+         replace({_SECTION.format(u='link')}, '.html', '') AS value
+  FROM (SELECT *, unnest(links) AS link FROM visits)
+  UNION ALL
+  SELECT userid, visit_no, high_engagement, 'entry_section', replace({_SECTION.format(u='first_link')}, '.html', '') FROM visits
+  UNION ALL
+  SELECT userid, visit_no, high_engagement, 'source_host', {_ALIASED.format(x=_AUTH.format(u='came_from'))}
+  FROM visits JOIN came USING (userid, visit_no), rule_row)
+SELECT feature, value, count(*)::BIGINT AS visits, count(*) FILTER (WHERE high_engagement)::BIGINT AS high_visits,
+       avg(high_engagement::INT) AS high_share,
+       avg(high_engagement::INT) / (SELECT avg(high_engagement::INT) FROM visits) AS lift
+FROM features GROUP BY feature, value"""

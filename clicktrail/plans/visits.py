@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicktrail.config import PLATFORM, SEQ, TIME, USER
-from clicktrail.functions.urls import page_section
+from clicktrail.config import PLATFORM, REFERRER, SEQ, TIME, USER
+from clicktrail.functions.times import utc_day, week_start
+from clicktrail.functions.urls import apply_aliases, page_section, url_authority
 from clicktrail.operators import visits as V
 from clicktrail.operators.ranking import share, top_k
 from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_chunk
@@ -118,10 +119,6 @@ def visit_return_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
     )
 
 
-def utc_day(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
-
-
 def daily_arrivals(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
     arrivals = run.kept.where("is_arrival").groupBy(utc_day(F.col(TIME)).alias("day")).agg(
@@ -184,3 +181,48 @@ def platform_engagement(spark: SparkSession, folder: str | Run) -> DataFrame:
         F.avg(F.col("duration").cast("double")).alias("mean_duration"),
         F.avg(F.col("high_engagement").cast("double")).alias("high_share"),
     )
+
+
+def retention_cohorts(spark: SparkSession, folder: str | Run) -> DataFrame:
+    """Of the users who first came in a given week, how many come back later.
+
+    A user's weeks fit in one value: the log's time span bounds their number.
+    """
+    week = week_start("start_time")
+    users = Run.of(spark, folder).visit_times.groupBy(USER).agg(
+        F.min(week).alias("cohort_week"), F.explode(F.collect_set(week)).alias("week")
+    )
+    after = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = users.groupBy("cohort_week", after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("active_users"))
+    # Everyone is active in the first week, so its count is the cohort's size.
+    first = Window.partitionBy("cohort_week").orderBy("weeks_after")
+    sized = active.withColumn("cohort_users", F.first("active_users").over(first))
+    return sized.select(
+        "cohort_week", "weeks_after", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
+
+
+def engagement_factors(spark: SparkSession, folder: str | Run) -> DataFrame:
+    """How much likelier a visit is to be a long one when it has a feature.
+
+    Features are the sections that a visit shows, the one it enters by, and the
+    host it comes from. Every visit counts once for each value.
+    """
+    run = Run.of(spark, folder)
+    visits = run.visit_times.select(USER, "visit_no", "first_link", F.col("high_engagement").alias("high"))
+    came = run.numbered_events.groupBy(USER, "visit_no").agg(F.min_by(REFERRER, F.struct(TIME, SEQ)).alias("came_from"))
+    shown = run.visit_links.select(
+        USER, "visit_no", F.lit("section").alias("feature"), page_section(F.col("link"), keep_html=False).alias("value")
+    ).distinct()
+    edges = F.create_map(
+        F.lit("entry_section"),
+        page_section(F.col("first_link"), keep_html=False),
+        F.lit("source_host"),
+        apply_aliases(url_authority(F.col("came_from")), run.alias_rules),
+    )
+    single = run.bind(visits.join(came, [USER, "visit_no"])).select("high", F.explode(edges).alias("feature", "value"))
+    rows = shown.join(visits, [USER, "visit_no"]).select("high", "feature", "value").unionByName(single)
+    usual = visits.select(F.avg(F.col("high").cast("int"))).scalar()
+    counted = rows.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("visits"), F.count_if("high").alias("high_visits"))
+    share_high = F.col("high_visits") / F.col("visits")
+    return counted.withColumns({"high_share": share_high, "lift": F.try_divide(share_high, usual)})

@@ -67,6 +67,10 @@ MORE = [
     ("platform_engagement", visits.platform_engagement, R.PLATFORM_ENGAGEMENT_SQL),
     ("split_rule_comparison", paths.split_rule_comparison, R.SPLIT_RULE_COMPARISON_SQL),
     ("user_activity_summary", visits.user_activity_summary, R.USER_ACTIVITY_SUMMARY_SQL),
+    ("source_attribution", paths.source_attribution, R.SOURCE_ATTRIBUTION_SQL),
+    ("journey_funnel", journeys.journey_funnel, R.JOURNEY_FUNNEL_SQL),
+    ("retention_cohorts", visits.retention_cohorts, R.RETENTION_COHORTS_SQL),
+    ("engagement_factors", visits.engagement_factors, R.ENGAGEMENT_FACTORS_SQL),
 ]
 
 
