@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import SEQ, TARGET, USER
 from clicktrail.functions.search import query_text, search_terms
 from clicktrail.functions.urls import apply_aliases, contains_text, path_tokens as tokens_of
-from clicktrail.operators.ranking import top_k, top_k_per_group
+from clicktrail.operators.communities import communities
+from clicktrail.operators.ranking import share, top_k, top_k_per_group
 from clicktrail.plans.paths import top_path_rows
 from clicktrail.plans.run import Run
 
@@ -16,6 +19,9 @@ from clicktrail.plans.run import Run
 TERM_PATTERN = r"(?U)\w[\w']*"
 DIGITS_ONLY = r"(?U)^\d+$"
 
+#: Words of a search count as used together up to so many places apart.
+REACH = 10
+
 
 def search_terms_table(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
@@ -98,3 +104,71 @@ def path_tokens(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
     on_site = run.valid.where(contains_text(F.col(TARGET), run.settings.site))
     return on_site.select(SEQ, tokens_of(F.col(TARGET)).alias("tokens"))
+
+
+def search_words(query: Column, stop_words: Column) -> Column:
+    """The distinct words of a search that say what it is about, in order."""
+    words = F.regexp_extract_all(F.lower(query), F.lit(TERM_PATTERN), 0)
+    return F.array_distinct(F.array_except(F.filter(words, lambda w: ~w.rlike(DIGITS_ONLY)), stop_words))
+
+
+def word_pairs(searches: DataFrame) -> DataFrame:
+    """How often words are searched together, up to ``REACH`` words apart.
+
+    A search spreads a weight of one per word, so long ones don't dominate.
+    """
+    ahead = searches.select("words", "searches", F.explode(F.sequence(F.lit(1), F.lit(REACH))).alias("ahead"))
+    ahead = ahead.where(F.size("words") > F.col("ahead"))
+    left = F.slice("words", F.lit(1), F.size("words") - F.col("ahead"))
+    right = F.slice("words", F.col("ahead") + 1, F.size("words"))
+    pairs = F.zip_with(left, right, lambda a, b: F.struct(F.least(a, b).alias("node"), F.greatest(a, b).alias("other")))
+    weight = F.col("searches") / F.least(F.size("words") - 1, F.lit(REACH))
+    weighed = ahead.select(F.explode(pairs).alias("p"), weight.alias("weight"))
+    return weighed.groupBy("p.node", "p.other").agg(F.sum("weight").alias("weight"))
+
+
+def themed_searches(searches: DataFrame, stage: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Add ``theme`` to searches, each with its ``query``, ``words`` and count.
+
+    Words searched together form a graph, which is cut into communities. A
+    search belongs to the one that most of its words are in; of equals, to that
+    with the rarer word. Null for a search without telling words.
+    """
+    linked = communities(word_pairs(searches), stage)
+    words = searches.select("searches", F.explode("words").alias("node"))
+    known = words.groupBy("node").agg(F.sum("searches").alias("uses")).join(linked, "node", "left")
+    known = stage(known.withColumn("community", F.coalesce("community", "node")), "word_themes")
+    held = searches.select("query", F.explode("words").alias("node")).join(known, "node")
+    votes = held.groupBy("query", "community").agg(F.count(F.lit(1)).alias("n"), F.min("uses").alias("rarest"))
+    chosen = votes.groupBy("query").agg(F.max_by("community", F.struct("n", -F.col("rarest"), "community")).alias("theme"))
+    return searches.join(chosen, "query", "left")
+
+
+def search_themes(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
+    """What people searched for on the way to the site, by theme.
+
+    One row per theme, the most searched first: its number and share of
+    searches, and its ``k`` most common words and queries. Searches that say
+    nothing, such as empty ones, make up the row without words.
+    """
+    run = Run.of(spark, folder)
+    urls = run.bind(run.journeys.select(F.explode("url_list").alias("u")))
+    engine = F.get(F.filter(run.engines, lambda e: contains_text(F.col("u"), e["engine_host"])), 0)
+    typed = urls.select("u", engine.alias("e")).where("e IS NOT NULL").select(query_text(search_terms(F.col("u"), F.col("e.query_prefix"))).alias("q"))
+    plain = F.trim(F.regexp_replace(F.coalesce(F.try_url_decode("q"), F.col("q")), r"\s+", " "))
+    counted = typed.groupBy(plain.alias("query")).agg(F.count(F.lit(1)).alias("searches"))
+    stop = run.table("stop_words").select(F.collect_list("word")).scalar()
+    listed = counted.withColumn("_stop", stop).withColumn("words", search_words(F.col("query"), F.col("_stop"))).drop("_stop")
+    themed = run.stage(themed_searches(run.stage(listed, "searches"), run.stage), "themed_searches")
+
+    def most(rows: DataFrame, item: str) -> DataFrame:
+        uses = rows.groupBy("theme", item).agg(F.sum("searches").alias("n"))
+        top = top_k_per_group(uses, ["theme"], k, (F.desc("n"), F.asc(item)))
+        return top.groupBy(F.col("theme").alias(f"_{item}")).agg(F.array_sort(F.collect_list(F.struct("rank", item)))[item].alias(item))
+
+    total = themed.select(F.sum("searches")).scalar()
+    sizes = themed.groupBy("theme").agg(F.sum("searches").alias("searches")).withColumn("percent", share("searches", total))
+    words = most(themed.select("theme", "searches", F.explode("words").alias("word")), "word")
+    queries = most(themed, "query")
+    full = sizes.join(words, F.col("theme").eqNullSafe(F.col("_word")), "left").join(queries, F.col("theme").eqNullSafe(F.col("_query")), "left")
+    return full.select("theme", "searches", "percent", F.col("word").alias("words"), F.col("query").alias("queries")).orderBy(F.desc("searches"), "theme")
