@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Times that every other node may move before communities are merged.
-ROUNDS = 8
+ROUNDS = 4
 
 
 def _moved(edges: DataFrame, nodes: DataFrame, twice_total: float, turn: int) -> DataFrame:
@@ -55,7 +55,8 @@ def communities(edges: DataFrame, stage: Callable[[DataFrame, str], DataFrame])
         nodes = graph.groupBy("node").agg(F.sum("weight").alias("degree")).withColumn("label", F.col("node"))
         for turn in range(ROUNDS):
             nodes = stage(_moved(graph, nodes, total, turn), "labels")
-        if nodes.where("node <> label").isEmpty():
+        before, after = nodes.agg(F.count("node"), F.count_distinct("label")).first()
+        if after == before:
             return found
         label = nodes.select(F.col("node").alias("community"), "label")
         found = stage(found.join(label, "community").select("node", F.col("label").alias("community")), "communities")

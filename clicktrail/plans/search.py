@@ -132,22 +132,24 @@ def themed_searches(searches: DataFrame, stage: Callable[[DataFrame, str], DataF
 
     Words searched together form a graph, which is cut into communities. A
     search belongs to the one that most of its words are in; of equals, to that
-    with the rarer word. Null for a search without telling words.
+    with the rarer word. A theme is named after its most searched word, and null
+    for a search without telling words.
     """
     linked = communities(word_pairs(searches), stage)
     words = searches.select("searches", F.explode("words").alias("node"))
     known = words.groupBy("node").agg(F.sum("searches").alias("uses")).join(linked, "node", "left")
     known = stage(known.withColumn("community", F.coalesce("community", "node")), "word_themes")
+    names = known.groupBy("community").agg(F.max_by("node", F.struct("uses", "node")).alias("theme"))
     held = searches.select("query", F.explode("words").alias("node")).join(known, "node")
     votes = held.groupBy("query", "community").agg(F.count(F.lit(1)).alias("n"), F.min("uses").alias("rarest"))
-    chosen = votes.groupBy("query").agg(F.max_by("community", F.struct("n", -F.col("rarest"), "community")).alias("theme"))
-    return searches.join(chosen, "query", "left")
+    chosen = votes.groupBy("query").agg(F.max_by("community", F.struct("n", -F.col("rarest"), "community")).alias("community"))
+    return searches.join(chosen.join(names, "community").drop("community"), "query", "left")
 
 
 def search_themes(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
     """What people searched for on the way to the site, by theme.
 
-    One row per theme, the most searched first: its number and share of
+    One row per theme, the most searched first: its name, number and share of
     searches, and its ``k`` most common words and queries. Searches that say
     nothing, such as empty ones, make up the row without words.
     """
