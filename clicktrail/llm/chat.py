@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,39 +94,33 @@ LAYOUTS = (
 )
 
 
-def find_layout(schema: T.StructType) -> Layout:
-    """The layout whose fingerprint the schema's fields have.
+def find_layouts(schema: T.StructType) -> list[Layout]:
+    """The layouts whose fingerprints the schema's fields have.
 
     Fields that no layout part names are ignored, so extra columns do no
-    harm. If several layouts fit, the first listed in ``LAYOUTS`` wins.
+    harm. A layout that is part of another one that fits isn't listed.
     """
     paths = field_paths(schema)
     known = {layout.fingerprint: layout for layout in LAYOUTS}
-    for layout in LAYOUTS:
-        if found := known.get(paths_fingerprint(paths & layout.paths)):
-            return found
-    raise ValueError(f"no known chat layout among the fields {sorted(paths)}")
+    found = [known[f] for layout in LAYOUTS if (f := paths_fingerprint(paths & layout.paths)) in known]
+    fitting = [x for x in dict.fromkeys(found) if not any(x.paths < other.paths for other in found)]
+    if not fitting:
+        raise ValueError(f"no known chat layout among the fields {sorted(paths)}")
+    return fitting
 
 
-def canonical_turns(chats: DataFrame, key: str) -> DataFrame:
-    """Bring chats of any known layout to ``key, turns``.
-
-    ``turns`` is an array of ``struct<role, text>`` in order. Null roles and
-    texts become empty, and a null list of messages has no turns. With one
-    turn per row, rows are gathered by ``key`` and sorted by turn number
-    (null first), then role, then text; repeated rows are repeated turns.
-    Otherwise each row is a chat, whether or not its key is unique.
-    """
-    layout = find_layout(chats.schema)
-    turns = F.transform(
+def _turns(layout: Layout) -> Column:
+    return F.transform(
         F.coalesce(F.expr(layout.turns), F.array().cast("array<struct<role: string, text: string>>")),
         lambda t: F.struct(
             F.coalesce(t.role, F.lit("")).alias("role"), F.coalesce(t.text, F.lit("")).alias("text")
         ),
     )
-    if not layout.order:
-        return chats.select(key, turns.alias("turns"))
-    rows = chats.select(F.col(key), F.struct(F.col(layout.order).alias("place"), turns[0].alias("turn")).alias("row"))
+
+
+def _gathered(rows: DataFrame, key: str, layout: Layout) -> DataFrame:
+    """Chats with one turn per row."""
+    rows = rows.select(F.col(key), F.struct(F.col(layout.order).alias("place"), _turns(layout)[0].alias("turn")).alias("row"))
     gathered = rows.groupBy(key).agg(F.array_sort(F.collect_list("row")).alias("rows"))
     nulls_first = F.concat(
         F.filter("rows", lambda r: r.place.isNull()), F.filter("rows", lambda r: r.place.isNotNull())
@@ -131,6 +128,43 @@ def canonical_turns(chats: DataFrame, key: str) -> DataFrame:
     return gathered.select(key, F.transform(nulls_first, lambda r: r.turn).alias("turns"))
 
 
+def _chosen(layouts: list[Layout]) -> Column:
+    """The place in ``layouts`` of the one that a row uses.
+
+    That is the first with all its fields filled, else the first with any.
+    """
+
+    def filled(layout: Layout) -> list[Column]:
+        return [F.col(f"`{name}`").isNotNull() for name in sorted({re.split(r"[\[.]", p)[0] for p in layout.paths})]
+
+    nothing = F.raise_error(F.lit("a row fills no field of any known chat layout"))
+    choices = [F.when(reduce(join, filled(x)), i) for join in (and_, or_) for i, x in enumerate(layouts)]
+    return F.coalesce(*choices, nothing.cast("int"))
+
+
+def canonical_turns(chats: DataFrame, key: str) -> DataFrame:
+    """Bring chats of any known layout to ``key, turns``.
+
+    ``turns`` is an array of ``struct<role, text>`` in order. Null roles and
+    texts become empty, and a null list of messages has no turns. With one
+    turn per row, rows are gathered by ``key`` and sorted by turn number
+    (null first), then role, then text; repeated rows are repeated turns.
+    Otherwise each row is a chat, whether or not its key is unique.
+
+    A table may mix several layouts, each with its own columns. Every row is
+    then read by the layout whose fields it fills, and a row that fills none
+    fails the job.
+    """
+    layouts = find_layouts(chats.schema)
+    if len(layouts) > 1:
+        chats = chats.withColumn("_layout", _chosen(layouts))
+    parts = []
+    for i, layout in enumerate(layouts):
+        rows = chats.where(F.col("_layout") == i) if len(layouts) > 1 else chats
+        parts.append(_gathered(rows, key, layout) if layout.order else rows.select(key, _turns(layout).alias("turns")))
+    return reduce(DataFrame.union, parts)
+
+
 def escape(text: Column) -> Column:
     """Put a backslash behind the opening sign of every control string."""
     return F.regexp_replace(text, rf"([<\[])(?=\\*{_CONTROL})", r"$1\\")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktrail.llm.text import ASCII_SPACE, lower_ascii
+from clicktrail.llm.tables import stored
+from clicktrail.llm.text import ASCII_SPACE, bind, lower_ascii
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -39,34 +40,43 @@ def drop_common_lines(
     ``doc_id`` ranks below all others.
 
     Only hashes are shuffled to find common lines, and they are counted
-    before the shuffle, so a line in every document is no hot key.
+    before the shuffle. The lines to drop go back to each text as positions,
+    so the work grows with a text's lines, however many of them are dropped.
     """
     rows = docs.select(F.struct("*").alias("row"))
     doc_id, text = F.col("row.doc_id"), F.col("row.text")
+    copy = F.xxhash64(text)  # tells apart rows that share a doc_id
 
     keys = F.transform(_lines(text), lambda line: _line_key(line, min_chars))
-    held = rows.select(doc_id.alias("holder"), F.explode(F.array_distinct(F.array_compact(keys))).alias("key"))
-    common = (
+    # Everything about a text is worked out before its lines become rows.
+    keyed = rows.select(doc_id.alias("holder"), copy.alias("copy"), keys.alias("keys"))
+    held = keyed.select("holder", F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
+    # Stored, so that the join below can split a line which many documents hold.
+    common = stored(
         held.groupBy("key")
         .agg(F.count(F.lit(1)).alias("n"), F.max("holder").alias("keeper"))
         .where(F.col("n") >= min_documents)
-        .select("key", "keeper")
+        .select("key", "keeper"),
+        "common-lines",
     )
+    placed = keyed.select("holder", "copy", F.posexplode("keys").alias("place", "key"))
     losses = (
-        held.join(common, "key")
+        placed.where("key IS NOT NULL")
+        .join(common, "key")
         .where(~F.col("holder").eqNullSafe(F.col("keeper")))
-        .groupBy("holder")
-        .agg(F.collect_set("key").alias("lost"))
-    )
-    joined = rows.join(losses, doc_id.eqNullSafe(F.col("holder")), "left")
-    kept = F.filter(
-        _lines(text),
-        lambda line: ~F.coalesce(F.array_contains("lost", _line_key(line, min_chars)), F.lit(False)),
+        .groupBy("holder", "copy")
+        .agg(F.collect_set("place").alias("lost"))
     )
+    joined = rows.join(losses, doc_id.eqNullSafe(F.col("holder")) & (copy == F.col("copy")), "left")
+
+    def rest(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("lost"))
+        return F.transform(places, lambda i: F.get(lines, i))
+
     counted = joined.select(
         "row",
         F.size(_lines(text)).cast("long").alias("before"),
-        F.when(F.col("lost").isNull(), _lines(text)).otherwise(kept).alias("kept"),
+        F.when(F.col("lost").isNull(), _lines(text)).otherwise(bind(_lines(text), rest)).alias("kept"),
     )
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return counted.select(

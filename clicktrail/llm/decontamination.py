@@ -79,6 +79,7 @@ def benchmark_hits(
     Winnowed fingerprints pick the documents that may hold a passage, without
     a miss; only these are compared window by window.
     """
+    docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", _words(lower_ascii(F.col("text"))).alias("words")).where(F.size("words") > 0)
     sizes = items.select(F.least(F.size("words"), F.lit(window)).alias("size")).distinct()
     short = sorted(row.size for row in sizes.where(F.col("size") < window).collect())

@@ -6,7 +6,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,12 @@ END_OF_DOCUMENT = 1
 #: How byte-level BPE cuts a text before merging.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A string that is one token of its own, and its id.
+SPECIAL = {"<|endoftext|>": 50256}
+
+#: Tokens that a task keeps in open sequences before it closes them all.
+OPEN_TOKENS = 1 << 23
+
 #: Pieces that a task hands over at a time.
 BATCH_PIECES = 2000
 
@@ -34,7 +40,7 @@ PIECES = (
 def tokenizer(ranks_file: str) -> tiktoken.Encoding:
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 class Piece(NamedTuple):
@@ -54,9 +60,13 @@ class Packer:
 
     def __init__(self, size: int) -> None:
         self.size = size
-        self.levels = np.zeros(size + 1, np.int64)
-        self.open: dict[int, list[int]] = {}
         self.opened = 0
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget the open sequences."""
+        self.levels = np.zeros(self.size + 1, np.int64)
+        self.open: dict[int, list[int]] = {}
 
     def new(self) -> int:
         self.opened += 1
@@ -115,20 +125,23 @@ def pack_documents(
 
     Every document ends with ``end_id``, so a null or empty text is that one
     token. A document of more than ``size`` tokens is cut: full sequences
-    first, then the rest is placed like a short document. Control strings in
-    a text are ordinary text. Repeated rows are packed again each time.
+    first, then the rest is placed like a short document. The vocabulary's
+    special strings are one token in a text too. Repeated rows are packed again
+    each time.
 
     Each task packs what it reads, so nothing is shuffled. Sequences still
-    open at its end are poured together, cutting pieces, so that at most one
-    sequence a task is not full. Open sequences are what a task holds in
-    memory; their number depends on ``size``, not on the documents.
+    open at its end are poured together, cutting pieces, so that at most one of
+    them is not full. The same is done whenever they hold ``OPEN_TOKENS``, which
+    bounds what a task keeps in memory: documents that fit no open sequence,
+    such as many of 0.7 times its size, would leave each one open.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks_file).encode_ordinary
+        encode = partial(tokenizer(ranks_file).encode, allowed_special="all")
         packer = Packer(size)
         first = TaskContext.get().partitionId() << 40
         waiting: dict[int, list[Piece]] = {}
+        held = 0
         rows: list[tuple] = []
 
         def close(sequence: int, pieces: list[Piece]) -> None:
@@ -138,6 +151,12 @@ def pack_documents(
                 rows.append((p.doc_id, p.start, len(p.ids), crc, p.doc_tokens, first + sequence, offset, p.ids.view("<i4")))
                 offset += len(p.ids)
 
+        def pour() -> None:
+            for pieces in _poured([p for pieces in waiting.values() for p in pieces], size):
+                close(packer.new(), pieces)
+            packer.clear()
+            waiting.clear()
+
         for read in batches:
             for doc_id, text in zip(read.column(0).to_pylist(), read.column(1), strict=True):
                 ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
@@ -145,13 +164,17 @@ def pack_documents(
                     piece = Piece(doc_id, start, len(ids), ids[start : start + size])
                     sequence, level = packer.place(len(piece.ids))
                     waiting.setdefault(sequence, []).append(piece)
+                    held += len(piece.ids)
                     if level + len(piece.ids) == size:
                         close(sequence, waiting.pop(sequence))
+                        held -= size
+                if held >= OPEN_TOKENS:
+                    pour()
+                    held = 0
                 if len(rows) >= BATCH_PIECES:
                     yield _batch(rows)
                     rows.clear()
-        for pieces in _poured([p for pieces in waiting.values() for p in pieces], size):
-            close(packer.new(), pieces)
+        pour()
         if rows:
             yield _batch(rows)
 

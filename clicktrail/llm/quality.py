@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -92,8 +92,6 @@ def _telling_words(sample: DataFrame, fault: str) -> dict[str, float]:
         .where("bad > 0")
         .select("word", weight.alias("weight"), evidence.alias("sure"))
         .where((F.col("weight") >= TELLING_WEIGHT) & (F.col("sure") >= TELLING_EVIDENCE))
-        .orderBy(F.desc("sure"), "word")
-        .limit(1000)
     )
     return {row.word: row.weight for row in found.collect()}
 
@@ -126,6 +124,7 @@ def judge_documents(
     host: str = "source",
     section: str = "lang",
     sample_documents: int = SAMPLE_DOCUMENTS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Estimate whether documents are poor or toxic, and which to keep.
 
@@ -134,7 +133,8 @@ def judge_documents(
     ``doc_id``, ``quality`` (1 good, 0 poor) and ``toxic`` (0 or 1) for some
     documents. Returns one row per document row: ``doc_id``, ``poor`` and
     ``toxic`` (probabilities), ``host_poor``, ``host_toxic``, ``section_poor``
-    and ``section_toxic`` (shares expected there), and ``keep``.
+    and ``section_toxic`` (shares expected there), ``keep``, and the columns
+    named in ``carried``.
 
     A classifier judges each text; it is fitted on at most
     ``sample_documents`` labelled documents. Its probabilities for all
@@ -169,8 +169,9 @@ def judge_documents(
 
     judged = stored(
         docs.select(
-            "doc_id", F.col(host).alias("host"), F.col(section).alias("section"), odds(F.col("text")).alias("odds")
-        ).select("doc_id", "host", "section", *[F.col(f"odds.{f}") for f in FAULTS]),
+            "doc_id", F.struct(*carried, F.lit(0)).alias("carried"), F.col(host).alias("host"), F.col(section).alias("section"),
+            odds(F.col("text")).alias("odds"),
+        ).select("doc_id", "carried", "host", "section", *[F.col(f"odds.{f}") for f in FAULTS]),
         "quality",
     )
     sections = judged.groupBy("host", "section").agg(
@@ -197,6 +198,6 @@ def judge_documents(
 
     here = F.col("host").eqNullSafe(F.col("at_host")) & F.col("section").eqNullSafe(F.col("at_section"))
     final = judged.join(places, here).select(
-        "doc_id", *[combined(f) for f in FAULTS], *[f"{level}_{f}" for level in ("host", "section") for f in FAULTS]
+        "doc_id", *[f"carried.{c}" for c in carried], *[combined(f) for f in FAULTS], *[f"{level}_{f}" for level in ("host", "section") for f in FAULTS]
     )
     return final.withColumn("keep", F.greatest(*FAULTS) <= 0.5)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.llm.chat import canonical_turns, escape, find_layout, format_chats, loss_text, parse_formatted, unescape
+from clicktrail.llm.chat import canonical_turns, escape, find_layouts, format_chats, loss_text, parse_formatted, unescape
 
 ASK, ANSWER = ("user", "Is it?"), ("assistant", "It is.")
 
@@ -35,7 +35,24 @@ def test_turn_rows_are_gathered_in_order(spark):
 
 def test_unknown_layout_is_an_error(spark):
     with pytest.raises(ValueError, match="no known chat layout"):
-        find_layout(spark.range(1).schema)
+        find_layouts(spark.range(1).schema)
+
+
+def test_mixed_layouts_are_read_row_by_row(spark):
+    schema = """id long, messages array<struct<role string, content string>>, prompt string, response string, completion string,
+        turn long, role string, text string"""
+    rows = [
+        (1, [ASK, ANSWER], None, None, None, None, None, None),
+        (2, None, "Is it?", "It is.", None, None, None, None),
+        (3, None, "Is it?", None, "It is.", None, None, None),
+        (4, None, None, None, None, 1, *ANSWER),
+        (4, None, None, None, None, 0, *ASK),
+        (5, None, None, "It is.", None, None, None, None),
+    ]
+    found = turns(spark.createDataFrame(rows, schema))
+    assert found == {**dict.fromkeys((1, 2, 3, 4), [ASK, ANSWER]), 5: [("user", ""), ANSWER]}
+    with pytest.raises(Exception, match="fills no field"):
+        turns(spark.createDataFrame([*rows, (6, *[None] * 7)], schema))
 
 
 def test_control_strings_survive_the_round_trip(spark):

@@ -1,4 +1,5 @@
 import hashlib
+import time
 from collections import defaultdict
 
 from clicktrail.llm.common_lines import drop_common_lines
@@ -47,6 +48,18 @@ def test_null_ids_repeated_rows_and_clashing_columns(documents, spark):
     assert drop_common_lines(docs.limit(0)).count() == 0
 
 
+def test_work_grows_with_the_lines(documents):
+    def seconds(n):
+        text = "\n".join(f"{LONG} {i}" for i in range(n))
+        docs = documents(*[text] * 5)
+        start = time.perf_counter()
+        assert drop_common_lines(docs).agg({"n_dropped": "sum"}).first()[0] == 4 * n
+        return time.perf_counter() - start
+
+    seconds(10)
+    assert seconds(80_000) < 10 * seconds(20_000)  # 16 times if every line searched all lost ones
+
+
 def test_no_python_in_the_plan(spark, sf001):
     plan = documents_without_common_lines(spark, sf001)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan

@@ -5,13 +5,13 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from clicktrail.llm import packing
 from clicktrail.llm.packing import Packer, default_ranks, pack_documents
 
 
 def check(rows, docs, size):
     """Every id lies in one piece, and pieces fill their sequences without gaps."""
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -39,14 +39,24 @@ def test_whole_table_round_trip(spark, sf001, sample_rows):
 
 
 def test_odd_rows(documents):
-    # Control strings made up for the test stay ordinary text.
-    docs = [(1, None), (2, ""), (3, "<|endoftext|> x"), (4, "long " * 9000), (5, "ÿ\x00 漢字"), (6, "x" * 5000)]
+    # The special string is made up for the test.
+    docs = [(1, None), (2, ""), (3, "a <|endoftext|>  x<|endoftext|>"), (4, "long " * 9000), (5, "ÿ\x00 漢字"), (6, "x" * 5000)]
     packed = pack_documents(documents(*docs).selectExpr("*", "1 AS ids", "2 AS start"), default_ranks(), size=64)
     check(packed.collect(), docs, 64)
     assert pack_documents(documents((1, "a"), (1, "a"), (None, "b")), default_ranks()).count() == 3
     assert packed.limit(0).count() == 0
 
 
+def test_open_sequences_are_bounded(spark, monkeypatch):
+    # Texts of 700 tokens fit no open sequence of 1000, so each would stay open.
+    docs = [(i, " the" * 699) for i in range(300)]
+    monkeypatch.setattr(packing, "OPEN_TOKENS", 20_000)
+    packed = pack_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), default_ranks(), size=1000)
+    rows = packed.collect()
+    assert check(rows, docs, 1000) > 0.95
+    assert len({r.sequence_id for r in rows}) <= 300 * 0.7 + 300 * 700 / 20_000 + 1
+
+
 def test_placement_has_the_least_sum_of_squares():
     draw = np.random.default_rng(0)
     packer = Packer(32)
