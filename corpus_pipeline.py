@@ -2,13 +2,18 @@
 
 Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the labels
 and the benchmark, and works on everything its predecessor kept.
+
+Decisions hold for rows, not ids: a document without an id, or with the id of
+another one, is judged by its own text. Null and empty texts are documents
+without words. They are near copies of each other, so one of them stays. Extra
+columns pass through, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktrail.llm.common_lines import drop_common_lines
@@ -19,14 +24,27 @@ from clicktrail.llm.simhash import near_duplicates
 from clicktrail.llm.tables import read, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` isn't listed; those without one stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped")), F.col("doc_id") == F.col("dropped"), "left_anti")
+def _text_key() -> Column:
+    """Tells apart rows that share a ``doc_id``, or have none."""
+    return F.xxhash64("text")
+
+
+def _row_key() -> Column:
+    """A row's document and text. Rows with a ``doc_id`` sort first."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), _text_key().alias("text"))
+
+
+def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Rows with (or without) their key in ``keys``, whatever other columns they have."""
+    same = F.col("doc.doc_id").eqNullSafe(F.col("known.key.id")) & (F.xxhash64("doc.text") == F.col("known.key.text"))
+    return docs.alias("doc").join(keys.alias("known"), same, how)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents judged poor or toxic."""
-    return _without(docs, judge_documents(docs, read(spark, folder, "labels")).where("NOT keep"))
+    """Drop documents judged poor or toxic, whether or not they have an id."""
+    read_as = docs.select("doc_id", "text", "source", "lang", _text_key().alias("text_key"))
+    judged = judge_documents(read_as, read(spark, folder, "labels"), carried=["text_key"]).where("NOT keep")
+    return _matching(docs, judged.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias("key")), "left_anti")
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +54,22 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one row of each group of near copies: that with the smallest id.
+
+    Rows that are equal in id and text are copies too, so one of them stays.
+    """
+    found = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"))
+    first = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+    first = stored(first, "first-copies")
+    # Whole rows are shuffled only where several are the first of their group.
+    repeated = _matching(docs, first.where("copies > 1"), "left_semi")
+    return _matching(docs, first.where("copies = 1"), "left_semi").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def keep_uncontaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, benchmark_hits(docs, read(spark, folder, "benchmark")).where("n_hit > 0"))
+    hits = benchmark_hits(docs.select(_row_key().alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    return _matching(docs, hits.where("n_hit > 0").select(F.col("doc_id").alias("key")), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
