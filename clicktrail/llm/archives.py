@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MIN_SHARED_BYTES = 100
 #: Records that one archive file holds at most.
 FILE_RECORDS = 2000
+#: Bytes of payloads that a reader hands over at a time.
+READ_BYTES = 1 << 25
 #: Bytes handed to the decompressor at a time.
 INFLATE_BYTES = 1 << 16
 
@@ -211,14 +213,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     ``kind`` is ``record`` or ``gap``. A gap names its bytes (``start`` to
     ``end``, exclusive) and the ``reason`` why they are set aside. An empty
-    file has no entries. A task holds one archive file at a time.
+    file has no entries. A task holds one archive file at a time, and hands over
+    what it finds in parts.
     """
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in ENTRIES.split(", ")]
         for files in batches:
             for path, content in zip(files["path"], files["content"], strict=True):
-                rows = []
+                rows, size = [], 0
                 for e in salvage(bytes(content)):
                     get = e.fields.get
                     record_id, refers_to = ((get(k) or "").strip("<>") or None for k in ("warc-record-id", "warc-refers-to"))
@@ -227,7 +230,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append(
                         (path, e.kind, e.start, e.end, e.reason, record_id, get("warc-type"), get("warc-target-uri"),
                          refers_to, digest, int(length), e.payload)
-                    )
+                    )
+                    size += len(e.payload)
+                    if size >= READ_BYTES:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, size = [], 0
                 yield pd.DataFrame(rows, columns=names)
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 #: Bytes of an anchor, and of the inner substrings that are compared in it.
 ANCHOR, INNER = 16, 8
-#: Anchors that a fingerprint keeps.
-SIZE = 64
+#: A fingerprint keeps every anchor whose hash is below ``KEPT``, one in 64 by
+#: chance, and of a short text at least the ``LEAST`` anchors with the least hashes.
+KEPT, LEAST = 1 << 26, 64
 #: Bytes looked at together, which bounds the memory a very long text takes.
 CHUNK = 1 << 20
 
@@ -52,10 +53,11 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=4)
 def fingerprint(text: str | None) -> str:
-    """The ``SIZE`` anchors of a text with the least hashes, in text order.
+    """The anchors of a text with small hashes, in text order.
 
-    Eight hex digits each. A null text counts as empty. Texts are padded, so
-    that even one shorter than an anchor has some.
+    Eight hex digits each. Their number grows with the text, so that a small
+    edit shows in a long one too. A null text counts as empty. Texts are padded,
+    so that even one shorter than an anchor has some.
     """
     pad = bytes(INNER)
     data = pad + (text or "").encode("utf-8", "surrogatepass") + pad
@@ -63,29 +65,35 @@ def fingerprint(text: str | None) -> str:
     for start in range(0, len(data) - ANCHOR + 1, CHUNK):
         hashes, at = anchors(data[start : start + CHUNK + ANCHOR - 1])
         hashes, first = np.unique(np.concatenate([kept[0], hashes]), return_index=True)
-        kept = hashes[:SIZE], np.concatenate([kept[1], at + start])[first[:SIZE]]
+        size = max(LEAST, int(np.searchsorted(hashes, KEPT)))
+        kept = hashes[:size], np.concatenate([kept[1], at + start])[first[:size]]
     return kept[0][np.argsort(kept[1], kind="stable")].astype(">u4").tobytes().hex()
 
 
+def _complete_to(prints: list[str]) -> str:
+    """The hash up to which a fingerprint holds all anchors of its text."""
+    return "g" if len(prints) < LEAST else max(f"{KEPT - 1:08x}", max(prints))
+
+
 def likeness(one: str | None, other: str | None) -> float | None:
     """How much of two texts agrees, from 0 to 1, by their fingerprints.
 
-    Of the least anchors of both together, the share that both hold in the
-    same order. Null if either fingerprint is null.
+    Of the anchors with hashes so small that both fingerprints must have them,
+    the share that both hold in the same order. Null if either fingerprint is null.
     """
     if one is None or other is None:
         return None
     if one == other:
         return 1.0
     a, b = ([x[i : i + 8] for i in range(0, len(x), 8)] for x in (one, other))
-    least = sorted({*a, *b})[:SIZE]
-    place = {x: i for i, x in enumerate(b)}
+    limit = min(_complete_to(a), _complete_to(b))
+    place = {x: i for i, x in enumerate(b) if x <= limit}
+    total = len(place.keys() | {x for x in a if x <= limit})
     chain: list[int] = []  # ends of the increasing runs of each length
-    counted = set(least)
-    for i in (place[x] for x in a if x in place and x in counted):
+    for i in (place[x] for x in a if x in place):
         k = bisect_left(chain, i)
         chain[k : k + 1] = [i]
-    return len(chain) / len(least)
+    return len(chain) / total if total else 0.0
 
 
 def fingerprints(texts: Column) -> Column:

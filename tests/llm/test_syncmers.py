@@ -33,6 +33,29 @@ def test_edited_texts_are_likelier_than_others(sample_rows):
     assert closer > 290
 
 
+def test_small_edits_of_long_texts_show():
+    draw = random.Random(3)
+    words = [str(draw.randrange(10**5)) for _ in range(200_000)]
+    whole = fingerprint(" ".join(words))
+    for _ in range(3):
+        edited = words.copy()
+        for i in draw.sample(range(len(words)), 1000):
+            edited[i] = "x"
+        assert 0.9 < likeness(whole, fingerprint(" ".join(edited))) < 1
+    part = " ".join(words[:500])
+    assert likeness(whole, fingerprint(part)) < 0.1
+
+
+def test_likeness_is_the_share_of_common_anchors(sample_rows):
+    def common(a, b):
+        one, other = (set(anchors(bytes(INNER) + t.encode() + bytes(INNER))[0].tolist()) for t in (a, b))
+        return len(one & other) / len(one | other)
+
+    texts = [r.text for r in sample_rows("documents") if r.text and len(r.text) > 500][:100]
+    off = [abs(likeness(fingerprint(a), fingerprint(a[: len(a) // 2] + b)) - common(a, a[: len(a) // 2] + b)) for a, b in zip(texts, texts[1:])]
+    assert sum(off) / len(off) < 0.05
+
+
 def test_odd_texts(spark):
     rows = spark.createDataFrame([(["", None, "a", "a" * 300_000, "é"],), (None,), ([],)], "t array<string>")
     prints = [r[0] for r in rows.select(fingerprints(F.col("t"))).collect()]
