@@ -13,6 +13,7 @@ so ``s + D`` lies between the true count and the true count plus ``D``.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +50,16 @@ def _partition_summaries(k: int):
     return summarise
 
 
-def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
+def heavy_hitters(
+    items: DataFrame, column: str, support: float, error: float, stage: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     """Items whose count may exceed ``support * N``, with ``n_est`` in
-    [true, true + error * N] and ``total`` = N, exact."""
+    [true, true + error * N] and ``total`` = N, exact. ``stage`` stores the
+    summaries, so that items are read once for them."""
     k = max(1, math.ceil(1.0 / error))
     total = items.select(F.count(F.lit(1))).scalar()
     summaries = items.select(F.col(column).alias("item")).mapInPandas(_partition_summaries(k), SUMMARY_SCHEMA)
+    summaries = stage(summaries, "path_summaries")
     # An item value null is a real item here; the one row per partition
     # with cut > 0 or n = 0 carries the partition's subtracted amount.
     marker = (F.col("n") == 0)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import USER
+from clicktrail.config import TIME, USER
 from clicktrail.operators.heavy_hitters import heavy_hitters
 from clicktrail.plans.run import Run
 
@@ -16,7 +16,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_engagement_threshold(spark: SparkSession, folder: str | Run, q: float = 0.9) -> DataFrame:
-    visits = Run.of(spark, folder).visits
+    events = Run.of(spark, folder).numbered_events
+    visits = events.groupBy(USER, "visit_no").agg((F.max(TIME) - F.min(TIME)).alias("duration"))
     return visits.agg(
         F.percentile_approx("duration", q, QUANTILE_ACCURACY).cast("bigint").alias("threshold"),
         F.count(F.lit(1)).alias("n_visits"),
@@ -35,8 +36,8 @@ def approx_journey_duration_quantiles(spark: SparkSession, folder: str | Run, qs
 
 
 def approx_top_paths(spark: SparkSession, folder: str | Run, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    paths = Run.of(spark, folder).paths
-    found = heavy_hitters(paths, "path_text", support, error)
+    run = Run.of(spark, folder)
+    found = heavy_hitters(run.paths, "path_text", support, error, run.stage)
     return found.select(
         F.col("item").alias("path_text"),
         F.col("n_est").cast("bigint").alias("journeys_est"),

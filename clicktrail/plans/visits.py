@@ -67,11 +67,12 @@ def page_sections(spark: SparkSession, folder: str | Run) -> DataFrame:
     return sections_of(Run.of(spark, folder).visit_links)
 
 
-def section_shares(sections: DataFrame, k: int) -> DataFrame:
-    total = sections.select(F.count(F.lit(1))).scalar()
-    counted = sections.groupBy("section").agg(F.count(F.lit(1)).alias("n"))
-    counted = counted.withColumn("percent", share("n", total))
-    return top_k(counted, k, (F.desc("n"), F.asc("section"))).select("rank", "section", "n", "percent")
+def section_shares(run: Run, sections: DataFrame, k: int) -> DataFrame:
+    """The k most frequent sections; counts are stored, and their sum is the total."""
+    counted = run.stage(sections.groupBy("section").agg(F.count(F.lit(1)).alias("n")), "section_counts")
+    total = counted.select(F.sum("n")).scalar()
+    shares = counted.withColumn("percent", share("n", total))
+    return top_k(shares, k, (F.desc("n"), F.asc("section"))).select("rank", "section", "n", "percent")
 
 
 def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
@@ -80,20 +81,20 @@ def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) ->
     # The per-visit flag meets the link rows slice by slice, so a huge visit
     # is not gathered in one task.
     flagged = attach_per_key(run.visit_links, flags, [USER, "visit_no"]).where("high_engagement")
-    return section_shares(sections_of(flagged).select(F.col("section_no_html").alias("section")), k)
+    return section_shares(run, sections_of(flagged).select(F.col("section_no_html").alias("section")), k)
 
 
-def _edge_sections(visits: DataFrame, link: str, k: int) -> DataFrame:
-    edges = visits.where(F.col(link).isNotNull()).select(page_section(F.col(link)).alias("section"))
-    return section_shares(edges, k)
+def _edge_sections(run: Run, link: str, k: int) -> DataFrame:
+    edges = run.visit_times.where(F.col(link).isNotNull()).select(page_section(F.col(link)).alias("section"))
+    return section_shares(run, edges, k)
 
 
 def drop_off_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
-    return _edge_sections(Run.of(spark, folder).visit_times, "last_link", k)
+    return _edge_sections(Run.of(spark, folder), "last_link", k)
 
 
 def entry_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
-    return _edge_sections(Run.of(spark, folder).visit_times, "first_link", k)
+    return _edge_sections(Run.of(spark, folder), "first_link", k)
 
 
 def section_exit_rates(spark: SparkSession, folder: str | Run) -> DataFrame:

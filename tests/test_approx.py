@@ -9,12 +9,13 @@ from clicktrail.plans import approx, paths, visits
 from clicktrail.plans.run import Run
 
 
-def test_heavy_hitters_bounds_with_many_items(spark):
+def test_heavy_hitters_bounds_with_many_items(spark, sf0001):
+    stage = Run(spark, sf0001).stage
     # Skewed item counts over many partitions, so the summaries really cut.
     rows = [(f"p{i % 7}",) for i in range(7000)] + [(f"rare{i}",) for i in range(5000)] + [("top",)] * 3000
     items = spark.createDataFrame(rows, "item string").repartition(6)
     support, error = 0.01, 0.001
-    found = {r["item"]: (r["n_est"], r["total"]) for r in heavy_hitters(items, "item", support, 0.001).collect()}
+    found = {r["item"]: (r["n_est"], r["total"]) for r in heavy_hitters(items, "item", support, 0.001, stage).collect()}
     exact = {r["item"]: r["n"] for r in items.groupBy("item").agg(F.count("*").alias("n")).collect()}
     n = sum(exact.values())
     for item, count in exact.items():

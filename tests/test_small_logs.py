@@ -3,8 +3,19 @@
 import pytest
 
 from clicktrail.config import Settings
-from clicktrail.plans.paths import last_steps, search_arrival_share, top_paths
+from clicktrail.plans.journeys import journey_funnel
+from clicktrail.plans.paths import (
+    last_steps,
+    longest_journey_steps,
+    search_arrival_share,
+    source_attribution,
+    split_rule_comparison,
+    top_paths,
+    top_paths_by_platform,
+)
 from clicktrail.plans.run import Run
+from clicktrail.plans.visits import platform_engagement
+from tests.test_golden import CLICKS
 
 SITE = "https://www.trips.example"
 
@@ -59,3 +70,55 @@ def test_another_site_and_stored_journeys(spark, folder, tmp_path):
     shop.journeys.write.parquet(stored)
     later = Run(spark, path, shop.settings, clicks_path=f"{tmp_path}/no-clicks", stored={"journeys": stored})
     assert top_paths(spark, later).collect() == top_paths(spark, shop).collect()
+
+
+def rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_reports_over_the_hand_written_clicks(spark, folder):
+    """Rows derived by hand from the journeys and visits of ``CLICKS``."""
+    run = Run(spark, folder(*[c[1:6] for c in CLICKS]))
+    long, short, back = "a.example > www.find.example > www.trips.example", "www.find.example > www.trips.example", "www.trips.example > b.example"
+    third = pytest.approx(100 / 3)
+    assert sorted(rows(top_paths_by_platform(spark, run))) == [
+        ("desktop", 1, long, 1, third),
+        ("desktop", 2, short, 1, third),
+        ("desktop", 3, back, 1, third),
+        ("mobile", 1, long, 1, 100.0),
+        ("tablet", 1, back, 1, 100.0),
+    ]
+    assert sorted(rows(platform_engagement(spark, run))) == [("desktop", 4, 247.5, 0.25), ("tablet", 1, 960.0, 1.0)]
+    find = "https://www.find.example"
+    search, jump = (f"{find}/search?q=Best+Hotels", "www.find.example", ["best", "hotels"]), (f"{find}/url?x=1", "www.find.example", [""])
+    steps = [("https://a.example/1", "a.example", None), search, search, jump, jump, (f"{SITE}/Hotel_Review-g1.html", "www.trips.example", None)]
+    assert sorted(rows(longest_journey_steps(spark, run))) == [(i, *step) for i, step in enumerate(steps)]
+    assert sorted(rows(source_attribution(spark, run))) == [
+        ("a.example", 1, 1, 0, 0.5),
+        ("b.example", 1, 1, 1, 1.0),
+        ("www.find.example", 2, 1, 2, 1.5),
+    ]
+    # u1 gives up after its first and its last click, u3 after its only one. Both of
+    # u1's arrivals follow two clicks; its visit without a referrer doesn't count.
+    assert sorted(rows(journey_funnel(spark, run))) == [
+        (0, 7, 1.0, 1, 0),
+        (1, 6, pytest.approx(6 / 7), 1, 3),
+        (2, 2, pytest.approx(2 / 7), 2, 0),
+    ]
+
+
+def test_a_limit_between_two_gaps_changes_paths(spark, folder):
+    path = folder(
+        ("u", 0, "https://b.example/0", "https://a.example/9", "desktop"),
+        ("u", 2000, "https://www.find.example/s?q=x", "https://www.find.example/r", "desktop"),
+        ("u", 2010, "https://www.find.example/r", f"{SITE}/", "desktop"),
+        ("v", 0, "https://b.example/1", "https://b.example/2", "desktop"),
+        ("v", 5, "https://b.example/2", f"{SITE}/", "desktop"),
+    )
+    cut, whole = "b.example > www.trips.example", "b.example > a.example > www.find.example > www.trips.example"
+    assert sorted(rows(split_rule_comparison(spark, path))) == [
+        (900, 2, 2.0, 1, cut),
+        (1800, 2, 2.0, 1, cut),
+        (3600, 2, 3.0, 0, whole),
+        (86400, 2, 3.0, 0, whole),
+    ]
