@@ -573,3 +573,25 @@ SELECT feature, value, count(*)::BIGINT AS visits, count(*) FILTER (WHERE high_e
        avg(high_engagement::INT) AS high_share,
        avg(high_engagement::INT) / (SELECT avg(high_engagement::INT) FROM visits) AS lift
 FROM features GROUP BY feature, value"""
+
+VISIT_SECTION_PATHS_SQL = f"""WITH {_VISITS},
+sections AS (SELECT list_transform(links, lambda u: replace({_SECTION.format(u='u')}, '.html', '')) AS s FROM visits),
+paths AS (SELECT list_filter(s, lambda x, i: i = 1 OR x <> s[i - 1]) AS path FROM sections),
+counted AS (SELECT path, array_to_string(path, ' > ') AS path_text, count(*)::BIGINT AS visits,
+                   100.0 * count(*) / (SELECT count(*) FROM paths) AS percent FROM paths GROUP BY path)
+SELECT row_number() OVER (ORDER BY visits DESC, path_text)::INT AS rank, path, path_text, visits, percent
+FROM counted ORDER BY visits DESC, path_text LIMIT 5"""
+
+SEARCH_LANDINGS_SQL = f"""WITH {_SESSIONS}, {_PARTS},
+urls AS (SELECT userid, session_no, unnest(url_list) AS u FROM journeys),
+terms AS (
+  SELECT userid, session_no, unnest({_TERMS.format(u='u', p='e.query_prefix')}) AS word
+  FROM urls JOIN search_engines e ON contains(u, e.engine_host)),
+words AS (SELECT DISTINCT * FROM terms WHERE word <> ''),
+landed AS (SELECT userid, session_no, replace({_SECTION.format(u='targeturl')}, '.html', '') AS section FROM sessions WHERE is_arrival),
+both_known AS (SELECT * FROM words JOIN landed USING (userid, session_no)),
+by_section AS (SELECT section, count(DISTINCT (userid, session_no)) AS landed FROM both_known GROUP BY section),
+by_word AS (SELECT word, count(*) AS with_word FROM words GROUP BY word)
+SELECT section, word, count(*)::BIGINT AS journeys,
+       (count(*) / any_value(landed)) / (any_value(with_word) / (SELECT sum(landed) FROM by_section)) AS lift
+FROM both_known JOIN by_section USING (section) JOIN by_word USING (word) GROUP BY section, word"""

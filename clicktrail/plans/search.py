@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.config import SEQ, TARGET, USER
 from clicktrail.functions.search import query_text, search_terms
-from clicktrail.functions.urls import apply_aliases, contains_text, path_tokens as tokens_of
+from clicktrail.functions.urls import apply_aliases, contains_text, page_section, path_tokens as tokens_of
 from clicktrail.operators.communities import communities
 from clicktrail.operators.ranking import share, top_k, top_k_per_group
 from clicktrail.plans.paths import top_path_rows
@@ -106,6 +106,32 @@ def path_tokens(spark: SparkSession, folder: str | Run) -> DataFrame:
     return on_site.select(SEQ, tokens_of(F.col(TARGET)).alias("tokens"))
 
 
+def search_landings(spark: SparkSession, folder: str | Run) -> DataFrame:
+    """Which search words bring people to which section of the site.
+
+    ``lift`` compares a word's share of the journeys that land in a section with
+    its share of all journeys that searched. Each journey counts a word once.
+    """
+    run = Run.of(spark, folder)
+    terms = F.transform(
+        run.engines,
+        lambda e: F.flatten(
+            F.transform(F.filter("url_list", lambda u: contains_text(u, e["engine_host"])), lambda u: search_terms(u, e["query_prefix"]))
+        ),
+    )
+    words = F.array_remove(F.array_distinct(F.flatten(terms)), "")
+    searched = run.unbind(run.bind(run.journeys).select(USER, "session_no", words.alias("words")))
+    landed = run.kept.where("is_arrival").select(USER, "session_no", page_section(F.col(TARGET), keep_html=False).alias("section"))
+    landings = run.stage(searched.where(F.size("words") > 0).join(landed, [USER, "session_no"]), "search_landings")
+    pairs = landings.select("section", F.explode("words").alias("word")).groupBy("section", "word")
+    pairs = run.stage(pairs.agg(F.count(F.lit(1)).alias("journeys")), "landing_words")
+    by_section = landings.groupBy("section").agg(F.count(F.lit(1)).alias("landed"))
+    by_word = pairs.groupBy("word").agg(F.sum("journeys").alias("with_word"))
+    total = by_section.select(F.sum("landed")).scalar()
+    lift = (F.col("journeys") / F.col("landed")) / (F.col("with_word") / total)
+    return pairs.join(by_section, "section").join(by_word, "word").select("section", "word", "journeys", lift.alias("lift"))
+
+
 def search_words(query: Column, stop_words: Column) -> Column:
     """The distinct words of a search that say what it is about, in order."""
     words = F.regexp_extract_all(F.lower(query), F.lit(TERM_PATTERN), 0)

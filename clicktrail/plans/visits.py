@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktrail.config import PLATFORM, REFERRER, SEQ, TIME, USER
+from clicktrail.functions.arrays import collapse_repeats
 from clicktrail.functions.times import utc_day, week_start
 from clicktrail.functions.urls import apply_aliases, page_section, url_authority
 from clicktrail.operators import visits as V
 from clicktrail.operators.ranking import share, top_k
 from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_chunk
+from clicktrail.plans.paths import ranked_paths
 from clicktrail.plans.run import Run
 from clicktrail.sources.clicks import rejected_clicks
 from clicktrail.sources.store import TableStore
@@ -111,6 +113,13 @@ def section_exit_rates(spark: SparkSession, folder: str | Run) -> DataFrame:
     return joined.withColumn("exit_rate", F.col("exits") / F.col("visits_with"))
 
 
+def visit_section_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> DataFrame:
+    """The section sequences that visits most often follow, repeats collapsed."""
+    sections = F.transform("links", lambda link: page_section(link, keep_html=False))
+    paths = Run.of(spark, folder).visits.select(collapse_repeats(sections).alias("path"))
+    return ranked_paths(paths, k).withColumnRenamed("journeys", "visits")
+
+
 def visit_return_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
     visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds)

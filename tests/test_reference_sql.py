@@ -71,6 +71,8 @@ MORE = [
     ("journey_funnel", journeys.journey_funnel, R.JOURNEY_FUNNEL_SQL),
     ("retention_cohorts", visits.retention_cohorts, R.RETENTION_COHORTS_SQL),
     ("engagement_factors", visits.engagement_factors, R.ENGAGEMENT_FACTORS_SQL),
+    ("visit_section_paths", visits.visit_section_paths, R.VISIT_SECTION_PATHS_SQL),
+    ("search_landings", search.search_landings, R.SEARCH_LANDINGS_SQL),
 ]
 
 
