@@ -27,6 +27,23 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[^\s/]+")
 _ACCOUNT = re.compile(r"(?:\s+(?:number|no\.?))?[\s:#]{1,3}([A-Z]{0,2}[0-9](?:[\x20-]?[A-Z0-9]){5,32})(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30}")
+_GAP = re.compile(r"[\x20-]")
+
+
+def _account_end(number: str) -> int:
+    """Where an account number ends; 0 if its check digits are wrong.
+
+    Only IBANs have them. Words in capitals may follow one, so it is tried up to
+    each gap, from the last on.
+    """
+    if not _IBAN.match(number):
+        return len(number)
+    for end in [len(number), *(m.start() for m in reversed([*_GAP.finditer(number)]))]:
+        plain = _GAP.sub("", number[:end])
+        if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return end
+    return 0
 
 
 def _luhn(digits: str) -> bool:
@@ -95,7 +112,8 @@ def find_spans(text: str | None) -> list[tuple[int, str, int]]:
                     start -= 1
                 add("url_login", start, m.end())
         elif at >= past["account"] and (m := _ACCOUNT.match(text, last + 1)):
-            add("account", *m.span(1))
+            end = _account_end(m[1])
+            add("account", m.start(1), m.start(1) + (end or len(m[1])), end > 0)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

@@ -74,6 +74,7 @@ def documents_private_data(spark: SparkSession, folder: str) -> DataFrame:
         *[count(kind) for kind in base],
         F.sha2(listed(F.filter("found", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 

@@ -72,3 +72,10 @@ def test_more_kinds_and_odd_texts():
     assert kinds["account"] == "12345678"
     assert len(find_spans("a@b.cc " * 50_000)) == 50_000
     assert base("1" * 200_000) == []
+
+
+def test_account_numbers_are_checked():
+    sound = "DE44 5001 0517 5407 3249 31"
+    assert find_spans(f"IBAN {sound}") == find_spans(f"IBAN {sound} AND MORE") == [(5, "account", 32)]
+    assert find_spans(f"IBAN {sound[:-1]}2") == []
+    assert [k for _, k, _ in find_spans("passport AB1234567")] == ["account"]
