@@ -11,7 +11,7 @@ from clicktrail.functions.times import utc_day, week_start
 from clicktrail.functions.urls import apply_aliases, page_section, url_authority
 from clicktrail.operators import visits as V
 from clicktrail.operators.ranking import share, top_k
-from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_chunk
+from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_busy_chunk
 from clicktrail.plans.paths import ranked_paths
 from clicktrail.plans.run import Run
 from clicktrail.sources.clicks import rejected_clicks
@@ -122,7 +122,9 @@ def visit_section_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> D
 
 def visit_return_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
-    visits = with_chunk(run.visit_times.select(USER, "visit_no", "start_time", "end_time"), "start_time", run.settings.chunk_seconds)
+    visits = with_busy_chunk(
+        run.visit_times.select(USER, "visit_no", "start_time", "end_time"), USER, "start_time", *run.settings.slices
+    )
     scanned = timeline_scan(visits, keys=[USER], order=("visit_no",), previous={"_prev_end": F.col("end_time")})
     return scanned.where(F.col("_prev_end").isNotNull()).select(
         USER, "visit_no", (F.col("start_time") - F.col("_prev_end")).alias("gap_seconds")

@@ -35,7 +35,7 @@ CLICKS = [
     (14, "u4", 130, f"{G}/search?q=food+near+me", f"{S}/Attractions-g7-Rome,Italy.html", "desktop", 0, "init-end"),
 ]
 
-SETTINGS = Settings(chunk_seconds=20)  # every user cut into small slices
+SETTINGS = Settings(chunk_seconds=20, whole_rows=0)  # every user cut into small slices
 
 
 @pytest.fixture(scope="module")

@@ -124,7 +124,7 @@ def test_slicing_users_changes_nothing(spark, run):
     nobody cut, give the same rows."""
     from clicktrail.config import Settings
 
-    sliced = Settings(chunk_seconds=60)
+    sliced = Settings(chunk_seconds=60, whole_rows=0)
     whole = Settings(chunk_seconds=10**12)
     valid = run.valid
     for build in (

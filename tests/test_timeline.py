@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicktrail.operators.timeline import timeline_scan, with_chunk
+from clicktrail.operators.timeline import timeline_scan, with_busy_chunk, with_chunk
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +26,9 @@ def clicks(spark):
     return spark.createDataFrame(rows, "u string, t bigint, s bigint, v int, flag boolean")
 
 
-def test_scan_equals_plain_windows(clicks):
-    df = with_chunk(clicks, "t", 60)
+@pytest.mark.parametrize("whole_rows", [0, 100, 10_000])
+def test_scan_equals_plain_windows(clicks, whole_rows):
+    df = with_busy_chunk(clicks, "u", "t", 60, whole_rows)
     scanned = timeline_scan(
         df,
         keys=["u"],
@@ -63,6 +64,13 @@ def test_heavy_user_spreads_over_slices(clicks):
     assert slices > 50
 
 
+def test_only_busy_users_are_sliced(clicks):
+    slices = with_busy_chunk(clicks, "u", "t", 60, 100).groupBy("u").agg(F.count_distinct("chunk").alias("n"))
+    found = {r.u: r.n for r in slices.collect()}
+    assert found["heavy"] > 50 and found["d"] > 50
+    assert found["a"] == found["b"] == found["c"] == 1
+
+
 def test_looking_ahead_takes_linear_time(spark):
     """A frame computed anew for every row would need hours for these."""
     n = 400_000
