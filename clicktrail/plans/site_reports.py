@@ -51,10 +51,17 @@ def _scoped(settings: Settings) -> Settings:
 def store_site_tables(run: Run, sites: Sequence[str], store: TableStore) -> None:
     """Write the journeys to each site and the events on it, from raw clicks."""
     settings = _scoped(run.settings)
-    clicks = _keyed(run.valid.withColumn("_site", F.explode(F.lit(sorted(set(sites))))), F.col("_site")).drop("_site")
-    kept = run.stage(kept_clicks(clicks, settings), "site_kept_clicks")
+
+    def for_each_site(clicks: DataFrame) -> DataFrame:
+        return _keyed(clicks.withColumn("_site", F.explode(F.lit(sorted(set(sites))))), F.col("_site")).drop("_site")
+
+    # From kept clicks to journeys, a user's clicks stay where they are, so
+    # nothing is stored in between.
+    kept = kept_clicks(for_each_site(run.valid), settings)
     store.write(_plain(journeys_fixed_gap(kept, settings), JOURNEY_COLUMNS), JOURNEYS)
-    store.write(_plain(V.site_events(clicks, settings), V.EVENT_COLUMNS), EVENTS)
+    # A click's neighbours are the same for all sites.
+    scanned = for_each_site(V.with_neighbours(run.valid, run.settings))
+    store.write(_plain(V.labelled_events(scanned, settings), V.EVENT_COLUMNS), EVENTS)
 
 
 def _most(counted: DataFrame, k: int) -> DataFrame:
