@@ -127,4 +127,4 @@ class BucketedTable:
         files = self._read("files", "source int, file string, rows long", list(self.committed().values()))
         starts = file_starts(files.select(F.struct("source", "file").alias("file"), "rows"))
         place = F.struct(F.col(f"{SEQ}.source"), F.col(f"{SEQ}.file"))
-        return rows.join(starts, place == starts.file).withColumn(SEQ, F.col("start") + F.col(f"{SEQ}.row")).drop("file", "start")
+        return rows.join(F.broadcast(starts), place == starts.file).withColumn(SEQ, F.col("start") + F.col(f"{SEQ}.row")).drop("file", "start")

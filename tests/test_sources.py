@@ -71,3 +71,17 @@ def test_valid_clicks_drop_rows_missing_user_time_or_target(spark):
     rows = [("u", 1, None, "t", None), (None, 1, "", "t", "x"), ("u", None, "", "t", "x"), ("u", 1, "", None, "x")]
     df = spark.createDataFrame(rows, COLUMNS).withColumn("seq", F.monotonically_increasing_id())
     assert valid_clicks(df).count() == 1
+
+
+def test_clicks_of_a_file_do_not_meet_in_one_task(spark, tmp_path):
+    row = "'u' AS userid, id AS eventtimestamp, '' AS referrerurl, 'https://a.example' AS targeturl, 'app' AS platform"
+    spark.range(20).selectExpr(*row.split(", ")).repartition(3).write.parquet(f"{tmp_path}/clicks")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many files
+    try:
+        loaded = raw_clicks(spark, f"{tmp_path}/clicks")
+        plan = loaded._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.seq for r in loaded.collect()) == list(range(20))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
