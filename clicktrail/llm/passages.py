@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT, _HALF = np.uint64(31), np.uint64(32)
 _NONE = np.uint64(2**64 - 1)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
+#: The constants of XXH64, and which bytes part words.
+_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+#: Bytes of short texts that a task looks at together.
+JOINED_BYTES = 1 << 18
 
 #: Windows that a task gathers before it hands them over.
 CHUNK_WINDOWS = 1 << 18
@@ -54,9 +63,53 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values * _ODD
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+#: A 64-bit hash for every 16-bit one.
+_WORD_CODES = _mixed(np.arange(1 << 16, dtype=np.uint64) + _ODD)
+
+
+def _xxh64(codes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """XXH64 of many words at once: ``size`` bytes from ``first`` on.
+
+    Words of 32 bytes or more are hashed one by one. ``codes`` goes on for at
+    least 8 bytes after the last word.
+    """
+    p1, p2, p3, p4, p5 = _PRIMES
+    eight, four = (np.ndarray(len(codes) - 7, f"<u{n}", codes, strides=(1,)) for n in (8, 4))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    out, at, left = size.astype(np.uint64) + p5, first.copy(), np.where(size < 32, size, 0)
+    while len(rows := np.flatnonzero(left >= 8)):
+        out[rows] = turned(out[rows] ^ (turned(eight[at[rows]] * p2, 31) * p1), 27) * p1 + p4
+        at[rows] += 8
+        left[rows] -= 8
+    rows = np.flatnonzero(left >= 4)
+    out[rows] = turned(out[rows] ^ (four[at[rows]].astype(np.uint64) * p1), 23) * p2 + p3
+    at[rows] += 4
+    left[rows] -= 4
+    while len(rows := np.flatnonzero(left)):
+        out[rows] = turned(out[rows] ^ (codes[at[rows]].astype(np.uint64) * p5), 11) * p1
+        at[rows] += 1
+        left[rows] -= 1
+    out = (out ^ (out >> np.uint64(33))) * p2
+    out = (out ^ (out >> np.uint64(29))) * p3
+    out ^= out >> _HALF
+    for i in np.flatnonzero(size >= 32).tolist():
+        out[i] = xxhash.xxh64_intdigest(codes[first[i] : first[i] + size[i]])
+    return out
+
+
+def word_hashes(texts: pa.Array) -> list[np.ndarray]:
+    """A hash for each word of every text, without ASCII case."""
+    parts = [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
+    codes = np.frombuffer(b" ".join([b"", *parts, bytes(8)]).lower(), np.uint8)
+    space = _SPACES[codes[:-8]]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    first, end = edges[::2], edges[1::2]
+    hashes = _xxh64(codes, first, end - first)
+    ends = np.searchsorted(first, np.cumsum([len(p) + 1 for p in parts])).tolist()
+    return [hashes[i:j] for i, j in zip([0, *ends], ends)]
 
 
 def shingled(words: np.ndarray) -> np.ndarray:
@@ -68,11 +121,6 @@ def shingled(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """A hash for each run of ``SHINGLE_WORDS`` words, without ASCII case."""
-    return shingled(word_hashes(text))
-
-
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     done = 1
     while done < width:
@@ -117,27 +165,36 @@ def _names(schema: str) -> list[str]:
     return [field.split()[0] for field in schema.split(", ")]
 
 
-def _text_windows(doc: int, text: str | None) -> tuple[np.ndarray, ...] | None:
-    """The columns of ``_WINDOWS`` for one text; None if it is too short.
+def _text_windows(docs: Sequence[int], texts: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The columns of ``_WINDOWS`` for texts given as word hashes.
 
+    The texts stand one after the other. The shingles across two of them get
+    the least place in every order, so no window reaches from one into another.
     A shingle that repeats the one before it, as in one word over and over,
     anchors no window.
     """
-    shingles = shingle_hashes(text)
-    if len(shingles) < WIDTH:
-        return None
-    repeated = np.flatnonzero(shingles[1:] == shingles[:-1]) + 1
+    size = np.array([len(t) for t in texts])
+    start = np.cumsum(size) - size
+    shingles = shingled(np.concatenate([*texts, np.zeros(SHINGLE_WORDS - 1, np.uint64)]))
+    across = ((start + size)[:, None] - np.arange(1, SHINGLE_WORDS)).ravel()
+    repeats = np.concatenate([[False], shingles[1:] == shingles[:-1]])
+    repeats[start] = False
     powers, inverses = (np.full(len(shingles), x).cumprod(dtype=np.uint64) for x in (_ODD, _INVERSE))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(shingles) * powers, dtype=np.uint64)])
+    text = np.repeat(np.arange(len(texts)), size)
+    doc = np.array(docs, np.int64)
     parts = []
     for k in range(HASHES):
         order = _mixed(shingles + np.uint64(k))
-        order[repeated] = _NONE
+        order[repeats] = _NONE
+        order[across] = 0
         at, before, after = compact_windows(order, WIDTH)
+        inside = order[at] != 0
+        at, before, after = at[inside], before[inside], after[inside]
         near, far = np.minimum(before, WIDTH - 1), np.minimum(after, WIDTH - 1)
         around = (total[at + far + 1] - total[at - near]) * inverses[at - near]
         same = _mixed(around + (near * WIDTH + far).astype(np.uint64))
-        parts.append((order[at], same, np.full(len(at), doc), at, (before << 32) + after))
+        parts.append((order[at], same, doc[text[at]], at - start[text[at]], (before << 32) + after))
     return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
 
 
@@ -162,17 +219,27 @@ def _split_groups(windows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], _names(_WINDOWS))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Some rows at a time, with the word hashes of their texts (column 1)."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(size, dtype=np.int64) // JOINED_BYTES, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
+            part = batch.slice(start, end - start)
+            yield part, word_hashes(part.column(1))
+
+
 def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     gathered, n = [], 0
-    for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            if windows := _text_windows(doc, text.as_py()):
-                gathered.append(windows)
-                n += len(windows[0])
-            if n >= CHUNK_WINDOWS:
-                yield _split_groups(gathered)
-                gathered, n = [], 0
-    if gathered:
+    for part, texts in _joined(batches):
+        long = [(doc, t) for doc, t in zip(part.column(0).to_pylist(), texts, strict=True) if len(t) >= MIN_WORDS]
+        if long:
+            gathered.append(_text_windows(*zip(*long, strict=True)))
+            n += len(gathered[-1][0])
+        if n >= CHUNK_WINDOWS:
+            yield _split_groups(gathered)
+            gathered, n = [], 0
+    if n:
         yield _split_groups(gathered)
 
 
@@ -208,11 +275,15 @@ def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) ->
     """
     _, cell = np.unique(cell, return_inverse=True)
     tagged = np.where(shingles != 0, _mixed(shingles + _mixed(cell.astype(np.uint64) + _ODD)[:, None]), 0)
-    _, ids, count = np.unique(tagged, return_inverse=True, return_counts=True)
-    ids = ids.reshape(shingles.shape)
-    if not (shingles == 0).any():
-        ids, count = ids + 1, np.concatenate([[0], count])
-    ids = ids.astype(np.int32)
+    # Most shingles are alone in their bin and need no sorting to be told apart.
+    bins = (tagged >> np.uint64(42)).astype(np.int64)
+    several = (np.bincount(bins.ravel())[bins] > 1) & (shingles != 0)
+    single = ~several & (shingles != 0)
+    _, found, count = np.unique(tagged[several], return_inverse=True, return_counts=True)
+    ids = np.zeros(shingles.shape, np.int32)
+    ids[several] = found + 1
+    ids[single] = np.arange(single.sum()) + len(count) + 1
+    count = np.concatenate([[0], count, np.ones(single.sum(), np.int64)])
     held = np.where(ids > 0, count[ids], 0)
     rows = np.flatnonzero((held > 1).sum(axis=1) >= COMMON - SHINGLE_WORDS)
     rows = rows[np.lexsort((-held[rows].sum(axis=1), cell[rows]))]
@@ -236,7 +307,7 @@ def linked_variants(cell: np.ndarray, doc: np.ndarray, shingles: np.ndarray) ->
             back = np.concatenate([_shared(ids[a[i : i + 128]], ids[b[i : i + 128]]) for i in range(0, len(a), 128)])
             alike = np.minimum(near, back) >= COMMON
             for i in np.flatnonzero(~alike & (np.maximum(near, back) >= COMMON)):
-                alike[i] = bool(alike_passages(*(ids[r][ids[r] > 0] for r in (a[i], b[i]))))
+                alike[i] = bool(alike_passages(*(ids[r][ids[r] > 0] for r in (a[i], b[i])), only_one=True))
             a, b = a[alike], b[alike]
             ones.append(a)
             others.append(b)
@@ -259,10 +330,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links(table: pa.Table) -> pa.RecordBatch:
         cell, doc, at, reach = (table.column(i).to_numpy() for i in range(4))
         texts = table.column(4).to_pylist()
-        shingles = np.zeros((len(texts), 2 * WIDTH - 1), np.uint64)
-        size = np.array([len(t) // 2 for t in texts])
-        words = np.frombuffer(b"".join(t.ljust(2 * (2 * WIDTH - 2 + SHINGLE_WORDS), b"\0") for t in texts), np.uint16)
-        shingles = shingled(_mixed(words.reshape(len(texts), -1).astype(np.uint64) + _ODD))
+        size = np.fromiter(map(len, texts), np.int64, len(texts)) // 2
+        words = np.zeros((len(texts), 2 * WIDTH - 2 + SHINGLE_WORDS), np.uint16)
+        words[np.arange(words.shape[1]) < size[:, None]] = np.frombuffer(b"".join(texts), np.uint16)
+        shingles = shingled(_WORD_CODES[words])
         shingles[np.arange(shingles.shape[1]) > (size - SHINGLE_WORDS)[:, None]] = 0
         a, b = linked_variants(cell, doc, shingles)
         return pa.RecordBatch.from_arrays([pa.array(c[i]) for i in (a, b) for c in (doc, at, reach)], _names(_LINKS))
@@ -284,8 +355,10 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(pa.Table.from_batches(kept))
 
 
-def alike_passages(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, int, float]]:
-    """All disjoint near-duplicate passages of two shingle sequences.
+def alike_passages(
+    one: np.ndarray, other: np.ndarray, only_one: bool = False
+) -> list[tuple[int, int, int, int, float]]:
+    """All disjoint near-duplicate passages of two shingle sequences, or any one.
 
     First and last shingle in each, and the share of common ones. The longest
     run comes first, then what lies left and right of it. A run that is too
@@ -321,6 +394,8 @@ def alike_passages(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, i
         low, high, alike, at, opposite = measured(first, last)
         if alike >= SIMILARITY:
             found.append((first, last, low, high, alike))
+            if only_one:
+                return found
             parts += [(start, first), (last + 1, end)]
         else:
             jump = np.abs(np.diff(opposite) - np.diff(at))
@@ -337,6 +412,8 @@ def alike_passages(one: np.ndarray, other: np.ndarray) -> list[tuple[int, int, i
         last, best = first + WIDTH - 1, None
         while last < len(one) and free[last] >= 0 and (m := measured(first, last))[2] >= SIMILARITY:
             best = (first, last, *m[:3])
+            if only_one:
+                return [best]
             last += 1
         if best:
             found.append(best)
@@ -510,18 +587,21 @@ def _near_links(texts: DataFrame, variants: DataFrame) -> DataFrame:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words around each wanted spot, as 16-bit hashes, once for each cell."""
-    for batch in batches:
-        for doc, text, spots in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-            words = (word_hashes(text.as_py()) >> np.uint64(48)).astype(np.uint16)
-            rows = []
-            for spot in spots.as_py():
-                at, reach = spot["at"], spot["reach"]
-                first, last = at - min(reach >> 32, WIDTH - 1), at + min(reach & 0xFFFFFFFF, WIDTH - 1)
-                around = words[first : last + SHINGLE_WORDS].tobytes()
-                rows += [(cell, doc, at, reach, around) for cell in spot["cells"]]
-            columns = zip(*rows, strict=True)
-            kinds = (*[pa.int64()] * 4, pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], _names(_VARIANTS))
+    for part, hashes in _joined(batches):
+        texts = [(t >> np.uint64(48)).astype(np.uint16) for t in hashes]
+        size = np.array([len(t) for t in texts])
+        spots, per_text = part.column(2).flatten(), part.column(2).value_lengths().to_numpy()
+        cells, per_spot = spots.field(2).flatten(), spots.field(2).value_lengths().to_numpy()
+        doc, start = (np.repeat(c, per_text) for c in (part.column(0).to_numpy(), np.cumsum(size) - size))
+        at, reach = spots.field(0).to_numpy(), spots.field(1).to_numpy()
+        before, after = (np.minimum(r, WIDTH - 1) for r in (reach >> 32, reach & 0xFFFFFFFF))
+        first, length = start + at - before, before + after + SHINGLE_WORDS
+        doc, at, reach, first, length = (np.repeat(c, per_spot) for c in (doc, at, reach, first, length))
+        ends = np.cumsum(length)
+        around = np.concatenate(texts)[np.repeat(first - ends + length, length) + np.arange(length.sum())]
+        offsets = np.concatenate([[0], 2 * ends]).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(around)])
+        yield pa.RecordBatch.from_arrays([cells, *map(pa.array, (doc, at, reach)), words], _names(_VARIANTS))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -534,10 +614,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([a, b, part, doc, first.cast(pa.int32()), lists], _names(_CUTS))
 
     rows, parts, n = [], [], 0
-    for batch in batches:
-        for doc, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-            shingles = (shingle_hashes(text.as_py()) >> _HALF).astype(np.uint32).view(np.int32)
-            for c in cuts.as_py():
+    for joined, texts in _joined(batches):
+        for doc, text, cuts in zip(joined.column(0).to_pylist(), texts, joined.column(2).to_pylist(), strict=True):
+            shingles = (shingled(text) >> _HALF).astype(np.uint32).view(np.int32)
+            for c in cuts:
                 first = max(c["first"] - MIN_WORDS, 0)
                 rows.append((c["a"], c["b"], c["part"], doc, first))
                 parts.append(shingles[first : c["last"] + MIN_WORDS + 1])

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
-from clicktrail.llm.passages import alike_passages, compact_windows, repeated_passages
+from clicktrail.llm.passages import _text_windows, alike_passages, compact_windows, repeated_passages, word_hashes
 from clicktrail.llm.queries import documents_by_shared_passages
 
 
@@ -43,6 +45,20 @@ def test_equal_entries_hold_each_run_once():
     assert sorted(held) == [(i, j, i + int(np.argmin(order[i : j + 1]))) for i in range(150) for j in range(i + 11, 150)]
 
 
+def test_words_of_many_texts_are_hashed_at_once():
+    texts = [" ".join("Ab\u00e9"[i % 3] * i for i in range(1, 70)), None, "", " \t one\x0btwo\n", "\u2003x", "last"]
+    wanted = [[xxhash.xxh64_intdigest(w) for w in (t or "").encode().lower().split()] for t in texts]
+    assert [h.tolist() for h in word_hashes(pa.array(texts))] == wanted
+
+
+def test_windows_end_with_their_text():
+    texts = [np.full(60, 7, np.uint64), np.full(70, 7, np.uint64), *np.random.default_rng(5).integers(0, 2**63, (3, 90), np.uint64)]
+    alone = [_text_windows([i], [t]) for i, t in enumerate(texts)]
+    together = _text_windows(range(5), texts)
+    rows = [sorted(zip(*(c.tolist() for c in w), strict=True)) for w in (together, map(np.concatenate, zip(*alone, strict=True)))]
+    assert rows[0] == rows[1] and {r[2] for r in rows[0]} == set(range(5))
+
+
 def test_finds_exact_and_changed_passages(documents):
     passage = words(0, 60)
     changed = [*passage[:30], "other", *passage[31:]]
