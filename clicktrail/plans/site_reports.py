@@ -22,7 +22,6 @@ from clicktrail.operators.journeys import JOURNEY_COLUMNS, journeys_fixed_gap
 from clicktrail.operators.quantiles import exact_quantiles
 from clicktrail.operators.ranking import share, top_k_per_group
 from clicktrail.operators.sessions import kept_clicks
-from clicktrail.operators.timeline import attach_per_key
 from clicktrail.plans.paths import path_order
 from clicktrail.plans.run import Run
 from clicktrail.plans.search import with_searches
@@ -94,14 +93,14 @@ def _path_reports(run: Run, journeys: DataFrame) -> dict[str, DataFrame]:
 def _visit_reports(run: Run, events: DataFrame) -> dict[str, DataFrame]:
     settings = _scoped(run.settings)
     numbered = run.stage(V.visit_numbers(_keyed(events, F.col("site")).drop("site"), settings), "site_visit_numbers")
-    links = run.stage(V.visit_link_rows(numbered, settings), "site_visit_links")
-    visits = run.stage(V.visit_times(numbered, links).withColumn("site", F.col(USER)["site"]), "site_visit_times")
+    visits = run.stage(V.visit_times(numbered, settings).withColumn("site", F.col(USER)["site"]), "site_visit_times")
     thresholds = exact_quantiles(visits, "duration", [settings.engagement_q], by=["site"])
     long = visits.join(thresholds, "site").where(F.col("duration") >= F.get("quantiles", F.lit(0)))
-    shown = attach_per_key(links, long.select(USER, "visit_no", "site"), [USER, "visit_no"])
+    shown = V.visit_items(V.visit_link_rows(numbered, settings), page_section(F.col("link"), keep_html=False))
+    shown = shown.join(long.select(USER, "visit_no", "site"), [USER, "visit_no"])
     left = visits.where(F.col("last_link").isNotNull())
     return {
-        "engagement_sections": _most(_count(shown, page_section(F.col("link"), keep_html=False)), 10),
+        "engagement_sections": _most(shown.groupBy("site", "item").agg(F.sum("n").alias("n")), 10),
         "drop_off_sections": _most(_count(left, page_section(F.col("last_link"))), 10),
     }
 

@@ -11,7 +11,7 @@ from clicktrail.functions.times import utc_day, week_start
 from clicktrail.functions.urls import apply_aliases, page_section, url_authority
 from clicktrail.operators import visits as V
 from clicktrail.operators.ranking import share, top_k
-from clicktrail.operators.timeline import attach_per_key, timeline_scan, with_busy_chunk
+from clicktrail.operators.timeline import timeline_scan, with_busy_chunk
 from clicktrail.plans.paths import ranked_paths
 from clicktrail.plans.run import Run
 from clicktrail.sources.clicks import rejected_clicks
@@ -70,8 +70,8 @@ def page_sections(spark: SparkSession, folder: str | Run) -> DataFrame:
 
 
 def section_shares(run: Run, sections: DataFrame, k: int) -> DataFrame:
-    """The k most frequent sections; counts are stored, and their sum is the total."""
-    counted = run.stage(sections.groupBy("section").agg(F.count(F.lit(1)).alias("n")), "section_counts")
+    """The k most frequent of ``section, n``; counts are stored, and their sum is the total."""
+    counted = run.stage(sections.groupBy("section").agg(F.sum("n").alias("n")), "section_counts")
     total = counted.select(F.sum("n")).scalar()
     shares = counted.withColumn("percent", share("n", total))
     return top_k(shares, k, (F.desc("n"), F.asc("section"))).select("rank", "section", "n", "percent")
@@ -79,15 +79,14 @@ def section_shares(run: Run, sections: DataFrame, k: int) -> DataFrame:
 
 def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
     run = Run.of(spark, folder)
-    flags = run.visit_times.select(USER, "visit_no", "high_engagement")
-    # The per-visit flag meets the link rows slice by slice, so a huge visit
-    # is not gathered in one task.
-    flagged = attach_per_key(run.visit_links, flags, [USER, "visit_no"]).where("high_engagement")
-    return section_shares(run, sections_of(flagged).select(F.col("section_no_html").alias("section")), k)
+    high = run.visit_times.where("high_engagement").select(USER, "visit_no")
+    shown = V.visit_items(run.visit_links, page_section(F.col("link"), keep_html=False))
+    return section_shares(run, shown.join(high, [USER, "visit_no"]).select(F.col("item").alias("section"), "n"), k)
 
 
 def _edge_sections(run: Run, link: str, k: int) -> DataFrame:
-    edges = run.visit_times.where(F.col(link).isNotNull()).select(page_section(F.col(link)).alias("section"))
+    edges = run.visit_times.where(F.col(link).isNotNull())
+    edges = edges.select(page_section(F.col(link)).alias("section"), F.lit(1).alias("n"))
     return section_shares(run, edges, k)
 
 

@@ -2,6 +2,7 @@
 projections reach the scan."""
 
 from clicktrail.plans import journeys, paths, visits
+from clicktrail.plans.run import Run
 
 
 def plan_of(df) -> str:
@@ -28,3 +29,9 @@ def test_scan_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<userid:string,eventtimestamp:bigint,referrerurl:string,targeturl:string," in scan
     assert "platform" not in scan
     assert "IsNotNull(userid)" in scan
+
+
+def test_links_of_visits_move_no_event(spark, sf0001):
+    links = Run(spark, sf0001).visit_links
+    assert "Exchange" not in plan_of(links)
+    assert links.count() > 0
