@@ -163,7 +163,7 @@ def user_activity_summary(spark: SparkSession, folder: str | Run) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")
     )
     arrivals = run.kept.where("is_arrival").groupBy(USER).agg(F.count(F.lit(1)).alias("arrivals"))
-    journeys = run.journeys.groupBy(USER).agg(F.count(F.lit(1)).alias("journeys"))
+    journeys = run.counted_journeys.groupBy(USER).agg(F.count(F.lit(1)).alias("journeys"))
     visits = run.visit_times.groupBy(USER).agg(
         F.count(F.lit(1)).alias("visits"), F.sum("duration").alias("site_seconds")
     )
