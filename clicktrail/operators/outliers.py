@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktrail.config import DEFAULT, SEQ, USER, Settings
-from clicktrail.operators.timeline import CHUNK, attach_per_key, timeline_scan
+from clicktrail.operators.timeline import CHUNK, WHOLE, attach_per_key, timeline_scan
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -63,10 +63,11 @@ def sample_gaps(gaps: DataFrame, fraction: float) -> DataFrame:
     A user with n gaps gets exactly round(fraction * n) of them (halves to
     even), the ones with the smallest hash of (user, seq).  The rank in hash
     order is a skew-safe scan whose slices are hash ranges, so a heavy user
-    is ranked by many tasks.  Columns: seq, userid, gap_seconds, sample_rank.
+    is ranked by many tasks.  Users that ``gaps`` holds in one piece stay so.  Columns: seq, userid, gap_seconds, sample_rank.
     """
-    hashed = gaps.select(SEQ, USER, "gap_seconds").withColumn("_h", F.xxhash64(F.col(USER), F.col(SEQ)))
-    hashed = hashed.withColumn(CHUNK, F.shiftright(F.col("_h"), 54))
+    whole = F.col(CHUNK) == WHOLE if CHUNK in gaps.columns else F.lit(False)
+    hashed = gaps.select(SEQ, USER, "gap_seconds", whole.alias("_whole")).withColumn("_h", F.xxhash64(F.col(USER), F.col(SEQ)))
+    hashed = hashed.withColumn(CHUNK, F.when(F.col("_whole"), F.lit(WHOLE)).otherwise(F.shiftright(F.col("_h"), 54)))
     ranked = timeline_scan(
         hashed,
         keys=[USER],
@@ -105,6 +106,11 @@ def score_gaps(gaps: DataFrame, model: DataFrame) -> DataFrame:
     user is scored once, and the scores are attached slice by slice, so a
     heavy user is not gathered in one task.
     """
+    return attach_per_key(gaps, distinct_scores(gaps, model), [USER, "gap_seconds"])
+
+
+def distinct_scores(gaps: DataFrame, model: DataFrame) -> DataFrame:
+    """Each distinct gap of a user with its score."""
     with_model = gaps.select(USER, "gap_seconds").distinct().join(model, USER, "left")
     g = F.col("gap_seconds").cast("double")
     v = F.col("vals")
@@ -126,10 +132,9 @@ def score_gaps(gaps: DataFrame, model: DataFrame) -> DataFrame:
     fitted = F.col("psi").isNotNull()
     scored = with_model.withColumn("depth", F.when(fitted, depth)).withColumn("score", F.when(fitted, score))
     flag = F.when(fitted, (cpsi > 0) & (depth < cpsi - F.lit(1e-9))).otherwise(F.lit(True))
-    scores = scored.select(
+    return scored.select(
         USER, "gap_seconds", "depth", "score", F.coalesce("psi", F.lit(0)).cast("bigint").alias("sample_size"), flag.alias("is_outlier")
     )
-    return attach_per_key(gaps, scores, [USER, "gap_seconds"])
 
 
 def gap_outliers(kept: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -138,3 +143,17 @@ def gap_outliers(kept: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     clicks are flagged."""
     model = fit_depths(sample_gaps(kept, settings.sample_fraction))
     return score_gaps(kept, model)
+
+
+def unusual_gaps(kept: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per user with the distinct gaps that are unusual for the user,
+    as few as the distinct gaps that the model itself holds."""
+    scores = distinct_scores(kept, fit_depths(sample_gaps(kept, settings.sample_fraction)))
+    return scores.where("is_outlier").groupBy(USER).agg(F.collect_list("gap_seconds").alias("unusual"))
+
+
+def flag_unusual(kept: DataFrame, unusual: DataFrame) -> DataFrame:
+    """Kept clicks with ``is_outlier``. They move once, by user and slice, and
+    so are in place for the scans that follow."""
+    found = F.coalesce(F.array_contains("unusual", F.col("gap_seconds")), F.lit(False))
+    return attach_per_key(kept, unusual, [USER], "left").withColumn("is_outlier", found).drop("unusual")

@@ -83,8 +83,8 @@ def build_journeys(spark: SparkSession, folder: str | Run) -> DataFrame:
     """The learned-split job: sessions split where the user's gap model finds
     a gap unusual, the last part packed into one journey row and written."""
     run = Run.of(spark, folder)
-    flagged = run.stage(M.gap_outliers(run.kept, run.settings), "gap_outliers")
-    sub = J.subsessions(flagged, F.col("is_outlier"))
+    unusual = run.stage(M.unusual_gaps(run.kept, run.settings), "unusual_gaps")
+    sub = J.subsessions(M.flag_unusual(run.kept, unusual), F.col("is_outlier"))
     journeys = J.pack_journeys(J.last_subsession_clicks(sub)).select(*J.JOURNEY_COLUMNS)
     store = TableStore(spark, f"{run.workdir}/tables")
     store.write(journeys, "journeys_learned_split")

@@ -1,8 +1,10 @@
 """Plan shape: no Python in the hot path, no cartesian products, filters and
 projections reach the scan."""
 
+from clicktrail.operators import outliers
 from clicktrail.plans import journeys, paths, visits
 from clicktrail.plans.run import Run
+from tests.compare import rows_of_spark
 
 
 def plan_of(df) -> str:
@@ -35,3 +37,12 @@ def test_links_of_visits_move_no_event(spark, sf0001):
     links = Run(spark, sf0001).visit_links
     assert "Exchange" not in plan_of(links)
     assert links.count() > 0
+
+
+def test_flagging_unusual_gaps_moves_clicks_by_user_and_slice(spark, sf0001):
+    run = Run(spark, sf0001)
+    unusual = run.stage(outliers.unusual_gaps(run.kept, run.settings), "unusual_gaps")
+    flagged = outliers.flag_unusual(run.kept, unusual)
+    assert "gap_seconds" not in "".join(line for line in plan_of(flagged).splitlines() if "Exchange" in line)
+    columns = ["seq", "userid", "is_outlier"]
+    assert rows_of_spark(flagged.select(*columns)) == rows_of_spark(outliers.gap_outliers(run.kept, run.settings).select(*columns))
