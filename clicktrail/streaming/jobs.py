@@ -78,7 +78,7 @@ def stream_visits(spark: SparkSession, source: str, root: str, settings: Setting
     quantile over all visits and so is applied when the table is read."""
 
     def derive(clicks: DataFrame) -> DataFrame:
-        events = V.site_events(clicks, settings)
+        events = V.sliced_site_events(clicks, settings)
         return V.visit_summaries(V.visit_numbers(events, settings), settings)
 
     base = run_bucketed(spark, source, root, derive).current()

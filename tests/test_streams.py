@@ -137,3 +137,11 @@ def test_stream_visits_equal_batch(spark, sf001):
 
 def test_stream_top_paths_equal_batch(spark, sf001):
     assert rows_of_spark(streams.stream_top_paths(spark, sf001)) == rows_of_spark(paths.top_paths(spark, sf001))
+
+
+def test_visits_of_a_batch_move_events_once(spark, sf0001, monkeypatch):
+    """Numbering gets events that still lie by user and slice."""
+    given, number = [], V.visit_numbers
+    monkeypatch.setattr(V, "visit_numbers", lambda events, s: given.append(events.columns) or number(events, s))
+    streams.stream_visits(spark, sf0001)
+    assert given and all("chunk" in columns for columns in given)
