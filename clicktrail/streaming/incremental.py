@@ -48,7 +48,12 @@ def positioned(clicks: DataFrame, source: int = 0) -> DataFrame:
 
 
 class BucketedTable:
-    """A click log and, if ``derive`` is given, the table derived from it."""
+    """A click log and, if ``derive`` is given, the table derived from it.
+
+    ``derive`` gets clicks with their ``seq`` as a number. A derived table that
+    keeps ``seq`` needs positions instead (``keeps_seq``), since files that come
+    later change the numbers.
+    """
 
     def __init__(
         self,
@@ -56,11 +61,13 @@ class BucketedTable:
         root: str,
         derive: Callable[[DataFrame], DataFrame] | None = None,
         buckets: int = 64,
+        keeps_seq: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.derive = derive
         self.buckets = buckets
+        self.keeps_seq = keeps_seq
 
     def committed(self) -> dict[int, str]:
         """Batches with their folders, in order; one of each if committed twice."""
@@ -68,7 +75,7 @@ class BucketedTable:
         return dict(sorted((r.batch, r.folder) for r in rows))
 
     def _write(self, df: DataFrame, kind: str, folder: str, *by: str) -> None:
-        df.write.partitionBy(*by).parquet(f"{self.root}/{kind}/part={folder}")
+        df.write.option("compression", "zstd").partitionBy(*by).parquet(f"{self.root}/{kind}/part={folder}")
 
     def _read(self, kind: str, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
@@ -95,14 +102,22 @@ class BucketedTable:
             clicks = new.where(F.col("bucket") != QUARANTINE)
             self._write(clicks.select(USER, "bucket", F.lit(batch).cast("long").alias("batch")).distinct(), "users", folder)
             users = self._read("users", "userid string, bucket int, batch long", [folder])
-            touched = [r.bucket for r in users.select("bucket").distinct().collect()]
-            history = self._log([*done.values(), folder], F.col("bucket").isin(touched))
-            derived = self.derive(history.join(users.select(USER), USER, "left_semi"))
+            derived = self.derive(self._history(users, [*done.values(), folder]))
             self._write(derived.withColumn("batch", F.lit(batch).cast("long")), "out", folder)
         commit = self.spark.createDataFrame([(batch, folder)], COMMITS)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return True
 
+    def _history(self, users: DataFrame, folders: list[str]) -> DataFrame:
+        """All clicks of the users that the newest of ``folders`` touches."""
+        if len(folders) == 1:  # these are all users
+            history = self._log(folders, F.col("bucket") != QUARANTINE)
+        else:
+            touched = [r.bucket for r in users.select("bucket").distinct().collect()]
+            history = self._log(folders, F.col("bucket").isin(touched))
+            history = history.join(users.select(USER), USER, "left_semi")
+        return history if self.keeps_seq else self._numbered(history, folders)
+
     def clicks(self) -> DataFrame:
         """All valid clicks."""
         return self._log(list(self.committed().values()), F.col("bucket") != QUARANTINE)
@@ -124,7 +139,10 @@ class BucketedTable:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Replace positions by the row number over all files in path order."""
-        files = self._read("files", "source int, file string, rows long", list(self.committed().values()))
+        return self._numbered(rows, list(self.committed().values()))
+
+    def _numbered(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+        files = self._read("files", "source int, file string, rows long", folders)
         starts = file_starts(files.select(F.struct("source", "file").alias("file"), "rows"))
         place = F.struct(F.col(f"{SEQ}.source"), F.col(f"{SEQ}.file"))
         return rows.join(F.broadcast(starts), place == starts.file).withColumn(SEQ, F.col("start") + F.col(f"{SEQ}.row")).drop("file", "start")

@@ -42,10 +42,11 @@ def run_bucketed(
     buckets: int = 64,
     files_per_batch: int | None = None,
     after_batch: Callable[[BucketedTable, int], None] | None = None,
+    keeps_seq: bool = False,
 ) -> BucketedTable:
     """Stream ``source`` files into a click log, with rejected rows in its
     quarantine, and the table derived from it, all under ``root``."""
-    table = BucketedTable(spark, root, derive, buckets)
+    table = BucketedTable(spark, root, derive, buckets, keeps_seq)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id)
@@ -69,7 +70,7 @@ def stream_click_ingest(spark: SparkSession, source: str, root: str) -> DataFram
 
 
 def stream_site_events(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    table = run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, settings))
+    table = run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, settings), keeps_seq=True)
     return table.numbered(table.current()).select(*V.EVENT_COLUMNS)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from clicktrail.operators import visits as V
 from clicktrail.plans import journeys, load, paths, streams, visits
 from clicktrail.plans.run import Run
-from clicktrail.sources.clicks import raw_clicks, valid_clicks
+from clicktrail.sources.clicks import CLICK_SCHEMA, file_options, raw_clicks, valid_clicks
 from clicktrail.streaming import jobs
-from clicktrail.streaming.incremental import BucketedTable
+from clicktrail.streaming.incremental import BucketedTable, positioned
 from tests.compare import rows_of_spark
 
 
@@ -139,6 +139,27 @@ def test_stream_top_paths_equal_batch(spark, sf001):
     assert rows_of_spark(streams.stream_top_paths(spark, sf001)) == rows_of_spark(paths.top_paths(spark, sf001))
 
 
+def first_batch(spark, run, derive):
+    """What ``derive`` is given for the first batch of a click log."""
+    given = []
+    root = tempfile.mkdtemp(prefix="run-")
+    table = BucketedTable(spark, root, lambda clicks: given.append(clicks) or derive(clicks))
+    table.apply(positioned(file_options(spark.read).schema(CLICK_SCHEMA).parquet(run.clicks_path)), 0)
+    return given[0]
+
+
+def test_first_batch_looks_for_no_users(spark, sf0001):
+    clicks = first_batch(spark, Run(spark, sf0001), lambda clicks: clicks.select("userid"))
+    assert "LeftSemi" not in clicks._jdf.queryExecution().optimizedPlan().toString()
+    assert clicks.count() == Run(spark, sf0001).valid.count()
+
+
+def test_clicks_are_numbered_before_they_move(spark, sf0001):
+    run = Run(spark, sf0001)
+    clicks = first_batch(spark, run, lambda clicks: clicks.select("userid"))
+    assert rows_of_spark(clicks.select("seq", "targeturl")) == rows_of_spark(run.valid.select("seq", "targeturl"))
+
+
 def test_visits_of_a_batch_move_events_once(spark, sf0001, monkeypatch):
     """Numbering gets events that still lie by user and slice."""
     given, number = [], V.visit_numbers
