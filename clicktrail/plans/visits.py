@@ -77,11 +77,18 @@ def section_shares(run: Run, sections: DataFrame, k: int) -> DataFrame:
     return top_k(shares, k, (F.desc("n"), F.asc("section"))).select("rank", "section", "n", "percent")
 
 
+def sections_per_visit(run: Run, keep_html: bool = True) -> DataFrame:
+    """The sections that each visit shows, as ``item``, stored."""
+    items = V.items_per_visit(run.shown_items(lambda link: page_section(link, keep_html)))
+    return run.stage(items, "visit_sections")
+
+
 def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
     run = Run.of(spark, folder)
-    high = run.visit_times.where("high_engagement").select(USER, "visit_no")
-    shown = V.visit_items(run.visit_links, page_section(F.col("link"), keep_html=False))
-    return section_shares(run, shown.join(high, [USER, "visit_no"]).select(F.col("item").alias("section"), "n"), k)
+    shown = sections_per_visit(run, keep_html=False)
+    high = run.flagged(V.visit_spans(shown, "start_time", "end_time")).where("high_engagement").select(USER, "visit_no")
+    shown = shown.where(F.col("n") > 0).join(high, [USER, "visit_no"])
+    return section_shares(run, shown.select(F.col("item").alias("section"), "n"), k)
 
 
 def _edge_sections(run: Run, link: str, k: int) -> DataFrame:

@@ -2,6 +2,7 @@
 projections reach the scan."""
 
 from clicktrail.operators import outliers
+from clicktrail.operators import visits as V
 from clicktrail.plans import journeys, paths, visits
 from clicktrail.plans.run import Run
 from tests.compare import rows_of_spark
@@ -39,6 +40,19 @@ def test_links_of_visits_move_no_event(spark, sf0001):
     assert links.count() > 0
 
 
+def test_times_of_visits_move_no_link(spark, sf0001):
+    plan = V.visit_spans(Run(spark, sf0001).shown_items())._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan
+    assert "items" not in plan
+
+
+def test_items_of_visits_are_their_links(spark, sf0001):
+    run = Run(spark, sf0001)
+    links = run.visit_links.select("userid", "visit_no", "position", "link")
+    for source in (run, Run(spark, sf0001, stored={"site_events": run.site_events.inputFiles()[0].rsplit("/", 1)[0]})):
+        assert rows_of_spark(V.item_rows(source.shown_items()).withColumnRenamed("item", "link")) == rows_of_spark(links)
+
+
 def test_flagging_unusual_gaps_moves_clicks_by_user_and_slice(spark, sf0001):
     run = Run(spark, sf0001)
     unusual = run.stage(outliers.unusual_gaps(run.kept, run.settings), "unusual_gaps")
