@@ -192,8 +192,10 @@ def platform_engagement(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
     # Distinct platforms per visit (null is its own value), then one row per
     # visit and platform meets the visit's duration and flag.
-    used = run.numbered_events.groupBy(USER, "visit_no", PLATFORM).agg(F.count(F.lit(1)).alias("_n"))
-    per = used.join(run.visit_times, [USER, "visit_no"]).select(PLATFORM, "duration", "high_engagement")
+    used = run.shown_items().groupBy(USER, "visit_no", PLATFORM).agg(F.min(TIME).alias("from"), F.max(TIME).alias("to"))
+    used = run.stage(used, "visit_platforms")
+    visits = run.flagged(V.visit_spans(used, "from", "to"))
+    per = used.join(visits, [USER, "visit_no"]).select(PLATFORM, "duration", "high_engagement")
     return per.groupBy(PLATFORM).agg(
         F.count(F.lit(1)).alias("visits"),
         F.avg(F.col("duration").cast("double")).alias("mean_duration"),
