@@ -129,7 +129,7 @@ def visit_section_paths(spark: SparkSession, folder: str | Run, k: int = 5) -> D
 def visit_return_gaps(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
     visits = with_busy_chunk(
-        run.visit_times.select(USER, "visit_no", "start_time", "end_time"), USER, "start_time", *run.settings.slices
+        run.visit_spans.select(USER, "visit_no", "start_time", "end_time"), USER, "start_time", *run.settings.slices
     )
     scanned = timeline_scan(visits, keys=[USER], order=("visit_no",), previous={"_prev_end": F.col("end_time")})
     return scanned.where(F.col("_prev_end").isNotNull()).select(
