@@ -91,6 +91,20 @@ def engagement_sections(spark: SparkSession, folder: str | Run, k: int = 10) ->
     return section_shares(run, shown.select(F.col("item").alias("section"), "n"), k)
 
 
+def _edges(sections: DataFrame, edge: Column) -> DataFrame:
+    """How many visits have each section at one end."""
+    edges = sections.where(F.col("n") > 0).groupBy(USER, "visit_no").agg(edge.alias("section"))
+    return edges.groupBy("section").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _first() -> Column:
+    return F.min_by("item", "first_place")
+
+
+def _last() -> Column:
+    return F.max_by("item", "last_place")
+
+
 def _edge_sections(run: Run, link: str, k: int) -> DataFrame:
     edges = run.visit_times.where(F.col(link).isNotNull())
     edges = edges.select(page_section(F.col(link)).alias("section"), F.lit(1).alias("n"))
@@ -107,12 +121,9 @@ def entry_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataF
 
 def section_exit_rates(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
-    visits = run.visit_times
-    per_visit = run.visit_links.select(USER, "visit_no", page_section(F.col("link")).alias("section")).distinct()
-    shown = per_visit.groupBy("section").agg(F.count(F.lit(1)).alias("visits_with"))
-    exits = visits.where(F.col("last_link").isNotNull()).groupBy(page_section(F.col("last_link")).alias("section")).agg(
-        F.count(F.lit(1)).alias("exits")
-    )
+    sections = sections_per_visit(run)
+    shown = sections.where(F.col("n") > 0).groupBy(F.col("item").alias("section")).agg(F.count(F.lit(1)).alias("visits_with"))
+    exits = _edges(sections, _last()).withColumnRenamed("n", "exits")
     joined = shown.join(exits, "section", "left").select(
         "section", "visits_with", F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits")
     )
