@@ -220,7 +220,7 @@ def retention_cohorts(spark: SparkSession, folder: str | Run) -> DataFrame:
     A user's weeks fit in one value: the log's time span bounds their number.
     """
     week = week_start("start_time")
-    users = Run.of(spark, folder).visit_times.groupBy(USER).agg(
+    users = Run.of(spark, folder).visit_spans.groupBy(USER).agg(
         F.min(week).alias("cohort_week"), F.explode(F.collect_set(week)).alias("week")
     )
     after = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
