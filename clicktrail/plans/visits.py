@@ -112,7 +112,8 @@ def _edge_sections(run: Run, link: str, k: int) -> DataFrame:
 
 
 def drop_off_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
-    return _edge_sections(Run.of(spark, folder), "last_link", k)
+    run = Run.of(spark, folder)
+    return section_shares(run, _edges(V.items_per_visit(run.shown_items(page_section)), _last()), k)
 
 
 def entry_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
