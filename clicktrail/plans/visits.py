@@ -46,7 +46,7 @@ def click_links(spark: SparkSession, folder: str | Run) -> DataFrame:
 
 def engagement_threshold(spark: SparkSession, folder: str | Run) -> DataFrame:
     run = Run.of(spark, folder)
-    return V.engagement_threshold(run.visit_times, run.settings.engagement_q)
+    return V.engagement_threshold(run.visit_spans, run.settings.engagement_q)
 
 
 def high_engagement_visits(spark: SparkSession, folder: str | Run) -> DataFrame:
@@ -154,7 +154,7 @@ def daily_arrivals(spark: SparkSession, folder: str | Run) -> DataFrame:
     arrivals = run.kept.where("is_arrival").groupBy(utc_day(F.col(TIME)).alias("day")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct(USER).alias("arriving_users")
     )
-    starts = run.visit_times.groupBy(utc_day(F.col("start_time")).alias("day")).agg(F.count(F.lit(1)).alias("visits_started"))
+    starts = run.visit_spans.groupBy(utc_day(F.col("start_time")).alias("day")).agg(F.count(F.lit(1)).alias("visits_started"))
     joined = arrivals.join(starts, "day", "full")
     return joined.select(
         "day",
@@ -183,7 +183,7 @@ def user_activity_summary(spark: SparkSession, folder: str | Run) -> DataFrame:
     )
     arrivals = run.kept.where("is_arrival").groupBy(USER).agg(F.count(F.lit(1)).alias("arrivals"))
     journeys = run.counted_journeys.groupBy(USER).agg(F.count(F.lit(1)).alias("journeys"))
-    visits = run.visit_times.groupBy(USER).agg(
+    visits = run.visit_spans.groupBy(USER).agg(
         F.count(F.lit(1)).alias("visits"), F.sum("duration").alias("site_seconds")
     )
     out = clicks.join(arrivals, USER, "left").join(journeys, USER, "left").join(visits, USER, "left")
