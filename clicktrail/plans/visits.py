@@ -105,19 +105,14 @@ def _last() -> Column:
     return F.max_by("item", "last_place")
 
 
-def _edge_sections(run: Run, link: str, k: int) -> DataFrame:
-    edges = run.visit_times.where(F.col(link).isNotNull())
-    edges = edges.select(page_section(F.col(link)).alias("section"), F.lit(1).alias("n"))
-    return section_shares(run, edges, k)
-
-
 def drop_off_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
     run = Run.of(spark, folder)
     return section_shares(run, _edges(V.items_per_visit(run.shown_items(page_section)), _last()), k)
 
 
 def entry_sections(spark: SparkSession, folder: str | Run, k: int = 10) -> DataFrame:
-    return _edge_sections(Run.of(spark, folder), "first_link", k)
+    run = Run.of(spark, folder)
+    return section_shares(run, _edges(V.items_per_visit(run.shown_items(page_section)), _first()), k)
 
 
 def section_exit_rates(spark: SparkSession, folder: str | Run) -> DataFrame:
