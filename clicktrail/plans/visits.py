@@ -160,7 +160,7 @@ def daily_arrivals(spark: SparkSession, folder: str | Run) -> DataFrame:
 
 
 def hourly_visit_profile(spark: SparkSession, folder: str | Run) -> DataFrame:
-    visits = Run.of(spark, folder).visit_times
+    visits = Run.of(spark, folder).visit_spans
     days = F.floor(F.col("start_time") / 86400)
     weekday = (F.pmod(days + 3, F.lit(7)) + 1).cast("int")
     hour = F.floor(F.pmod(F.col("start_time"), F.lit(86400)) / 3600).cast("int")
