@@ -53,22 +53,19 @@ def high_engagement_visits(spark: SparkSession, folder: str | Run) -> DataFrame:
     return Run.of(spark, folder).visits.where("high_engagement").select(USER, "visit_no", "duration", "links")
 
 
-def sections_of(link_rows: DataFrame) -> DataFrame:
+def page_sections(spark: SparkSession, folder: str | Run) -> DataFrame:
     """One row per (visit, position in links) with the link's section."""
-    return link_rows.select(
+    link = F.col("item")
+    return V.item_rows(Run.of(spark, folder).shown_items()).select(
         USER,
         "visit_no",
-        F.col("position").cast("int").alias("position"),
-        "link",
-        page_section(F.col("link")).alias("section"),
-        page_section(F.col("link"), keep_html=False).alias("section_no_html"),
+        "position",
+        link.alias("link"),
+        page_section(link).alias("section"),
+        page_section(link, keep_html=False).alias("section_no_html"),
     )
 
 
-def page_sections(spark: SparkSession, folder: str | Run) -> DataFrame:
-    return sections_of(Run.of(spark, folder).visit_links)
-
-
 def section_shares(run: Run, sections: DataFrame, k: int) -> DataFrame:
     """The k most frequent of ``section, n``; counts are stored, and their sum is the total."""
     counted = run.stage(sections.groupBy("section").agg(F.sum("n").alias("n")), "section_counts")
