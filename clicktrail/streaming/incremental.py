@@ -50,9 +50,9 @@ def positioned(clicks: DataFrame, source: int = 0) -> DataFrame:
 class BucketedTable:
     """A click log and, if ``derive`` is given, the table derived from it.
 
-    ``derive`` gets clicks with their ``seq`` as a number. A derived table that
-    keeps ``seq`` needs positions instead (``keeps_seq``), since files that come
-    later change the numbers.
+    A derived table that keeps ``seq`` needs positions, since files that come
+    later change the numbers. Without ``keeps_seq``, ``derive`` gets clicks with
+    their ``seq`` as a plain number, which is less to move and sort.
     """
 
     def __init__(
@@ -61,7 +61,7 @@ class BucketedTable:
         root: str,
         derive: Callable[[DataFrame], DataFrame] | None = None,
         buckets: int = 64,
-        keeps_seq: bool = False,
+        keeps_seq: bool = True,
     ):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -143,7 +143,7 @@ def first_batch(spark, run, derive):
     """What ``derive`` is given for the first batch of a click log."""
     given = []
     root = tempfile.mkdtemp(prefix="run-")
-    table = BucketedTable(spark, root, lambda clicks: given.append(clicks) or derive(clicks))
+    table = BucketedTable(spark, root, lambda clicks: given.append(clicks) or derive(clicks), keeps_seq=False)
     table.apply(positioned(file_options(spark.read).schema(CLICK_SCHEMA).parquet(run.clicks_path)), 0)
     return given[0]
 
