@@ -50,7 +50,7 @@ def restart_journeys_incremental_job(
     of the log. A restart skips committed batches, and batch 1 only rewrites
     the users whose rows it holds.
     """
-    table = BucketedTable(spark, root, jobs.journeys_of(settings), keeps_seq=False)
+    table = BucketedTable(spark, root, jobs.journeys_of(settings), keeps_seq=False, slices=settings.slices)
     for batch, path in enumerate((clicks_path, new_path)):
         clicks = click_source.file_options(spark.read).schema(click_source.CLICK_SCHEMA).parquet(path)
         table.apply(positioned(clicks, batch), batch)

@@ -23,11 +23,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktrail.config import CLICK_COLUMNS, SEQ, USER
+from clicktrail.config import CLICK_COLUMNS, DEFAULT, SEQ, TIME, USER
+from clicktrail.operators.timeline import CHUNK, WHOLE, with_chunk
 from clicktrail.sources.clicks import click_columns, file_starts, reject_reason
 from clicktrail.sources.store import read_if_written
 
@@ -53,6 +55,10 @@ class BucketedTable:
     A derived table that keeps ``seq`` needs positions, since files that come
     later change the numbers. Without ``keeps_seq``, ``derive`` gets clicks with
     their ``seq`` as a plain number, which is less to move and sort.
+
+    ``derive`` is given clicks with their ``chunk``. Busy users (see ``Settings``,
+    whose ``slices`` are taken here) are derived apart from all others, so that
+    only their few clicks are read again for summaries of their slices.
     """
 
     def __init__(
@@ -62,12 +68,17 @@ class BucketedTable:
         derive: Callable[[DataFrame], DataFrame] | None = None,
         buckets: int = 64,
         keeps_seq: bool = True,
+        slices: tuple[int, int] = DEFAULT.slices,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.derive = derive
         self.buckets = buckets
         self.keeps_seq = keeps_seq
+        self.chunk_seconds, self.whole_rows = slices
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(USER), F.lit(self.buckets)).cast("int")
 
     def committed(self) -> dict[int, str]:
         """Batches with their folders, in order; one of each if committed twice."""
@@ -93,8 +104,7 @@ class BucketedTable:
         if batch in done:
             return False
         folder = f"batch-{batch}-{uuid.uuid4().hex}"
-        user_bucket = F.pmod(F.xxhash64(USER), F.lit(self.buckets)).cast("int")
-        bucket = F.when(reject_reason().isNotNull(), QUARANTINE).otherwise(user_bucket)
+        bucket = F.when(reject_reason().isNotNull(), QUARANTINE).otherwise(self._bucket())
         self._write(raw.withColumn("bucket", bucket), "log", folder, "bucket")
         new = self._read("log", f"{CLICKS}, bucket int", [folder])
         self._write(new.groupBy("seq.source", "seq.file").agg(F.count(F.lit(1)).alias("rows")), "files", folder)
@@ -102,21 +112,39 @@ class BucketedTable:
             clicks = new.where(F.col("bucket") != QUARANTINE)
             self._write(clicks.select(USER, "bucket", F.lit(batch).cast("long").alias("batch")).distinct(), "users", folder)
             users = self._read("users", "userid string, bucket int, batch long", [folder])
-            derived = self.derive(self._history(users, [*done.values(), folder]))
+            history = self._history(users, [*done.values(), folder])
+            derived = reduce(DataFrame.unionByName, map(self.derive, history))
             self._write(derived.withColumn("batch", F.lit(batch).cast("long")), "out", folder)
         commit = self.spark.createDataFrame([(batch, folder)], COMMITS)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return True
 
-    def _history(self, users: DataFrame, folders: list[str]) -> DataFrame:
-        """All clicks of the users that the newest of ``folders`` touches."""
-        if len(folders) == 1:  # these are all users
-            history = self._log(folders, F.col("bucket") != QUARANTINE)
-        else:
-            touched = [r.bucket for r in users.select("bucket").distinct().collect()]
-            history = self._log(folders, F.col("bucket").isin(touched))
-            history = history.join(users.select(USER), USER, "left_semi")
-        return history if self.keeps_seq else self._numbered(history, folders)
+    def _history(self, users: DataFrame, folders: list[str]) -> list[DataFrame]:
+        """All clicks of the users that the newest of ``folders`` touches: those
+        of users who stay whole and, if there are any, those of busy users."""
+        first = len(folders) == 1  # its users are all users
+        wanted = F.col("bucket") != QUARANTINE
+        if not first:
+            wanted = F.col("bucket").isin([r.bucket for r in users.select("bucket").distinct().collect()])
+
+        def clicks(wanted: Column) -> DataFrame:
+            log = self._log(folders, wanted)
+            return log if self.keeps_seq else self._numbered(log, folders)
+
+        # At most one user for every ``whole_rows`` clicks is busy.
+        counts = self._log(folders, wanted).groupBy(USER).agg(F.count(F.lit(1)).alias("rows"))
+        busy = counts.where(F.col("rows") > self.whole_rows).select(USER, self._bucket().alias("in_bucket"))
+        busy = busy.join(users, USER, "left").select(USER, "in_bucket", F.col("batch").isNotNull().alias("touched")).collect()
+        whole = clicks(wanted & ~F.col(USER).isin([r[USER] for r in busy]))
+        if not first:
+            whole = whole.join(users.select(USER), USER, "left_semi")
+        # Moved here, before ``derive`` adds copies of URLs.
+        whole = whole.repartition(USER).withColumn(CHUNK, F.lit(WHOLE))
+        touched = [r for r in busy if r.touched]
+        if not touched:
+            return [whole]
+        theirs = F.col("bucket").isin([r.in_bucket for r in touched]) & F.col(USER).isin([r[USER] for r in touched])
+        return [whole, with_chunk(clicks(theirs), TIME, self.chunk_seconds)]
 
     def clicks(self) -> DataFrame:
         """All valid clicks."""
@@ -132,10 +160,14 @@ class BucketedTable:
         touched the user."""
         folders = list(self.committed().values())
         schema = self.derive(self.spark.createDataFrame([], CLICKS)).withColumn("batch", F.lit(0).cast("long")).schema
-        rows = self._read("out", schema, folders)
-        users = self._read("users", "userid string, bucket int, batch long", folders)
-        newest = users.groupBy(USER).agg(F.max("batch").alias("batch")).select(F.struct(USER, "batch").alias("version"))
-        return rows.join(newest, F.struct(USER, "batch") == F.col("version"), "left_semi").drop("batch")
+        newest = self._read("out", schema, folders[-1:]).drop("batch")
+        if len(folders) < 2:
+            return newest
+        users = self._read("users", "userid string, bucket int, batch long", folders[1:])
+        later = users.groupBy(F.col(USER).alias("_user")).agg(F.max("batch").alias("_batch"))
+        replaced = (F.col(USER) == F.col("_user")) & (F.col("batch") < F.col("_batch"))
+        kept = self._read("out", schema, folders[:-1]).join(later, replaced, "left_anti")
+        return kept.drop("batch").unionByName(newest)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Replace positions by the row number over all files in path order."""

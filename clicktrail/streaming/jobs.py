@@ -43,10 +43,11 @@ def run_bucketed(
     files_per_batch: int | None = None,
     after_batch: Callable[[BucketedTable, int], None] | None = None,
     keeps_seq: bool = True,
+    slices: tuple[int, int] = DEFAULT.slices,
 ) -> BucketedTable:
     """Stream ``source`` files into a click log, with rejected rows in its
     quarantine, and the table derived from it, all under ``root``."""
-    table = BucketedTable(spark, root, derive, buckets, keeps_seq)
+    table = BucketedTable(spark, root, derive, buckets, keeps_seq, slices)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch, batch_id)
@@ -70,7 +71,7 @@ def stream_click_ingest(spark: SparkSession, source: str, root: str) -> DataFram
 
 
 def stream_site_events(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    table = run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, settings))
+    table = run_bucketed(spark, source, root, lambda clicks: V.site_events(clicks, settings), slices=settings.slices)
     return table.numbered(table.current()).select(*V.EVENT_COLUMNS)
 
 
@@ -82,7 +83,7 @@ def stream_visits(spark: SparkSession, source: str, root: str, settings: Setting
         events = V.sliced_site_events(clicks, settings)
         return V.visit_summaries(V.visit_numbers(events, settings), settings)
 
-    base = run_bucketed(spark, source, root, derive, keeps_seq=False).current()
+    base = run_bucketed(spark, source, root, derive, keeps_seq=False, slices=settings.slices).current()
     threshold = V.engagement_threshold(base, settings.engagement_q).select("threshold").scalar()
     flagged = base.withColumn("high_engagement", F.coalesce(F.col("duration") >= threshold, F.lit(False)))
     return flagged.select(*V.VISIT_COLUMNS)
@@ -96,7 +97,7 @@ def journeys_of(settings: Settings) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_journeys_fixed_gap(spark: SparkSession, source: str, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return run_bucketed(spark, source, root, journeys_of(settings), keeps_seq=False).current()
+    return run_bucketed(spark, source, root, journeys_of(settings), keeps_seq=False, slices=settings.slices).current()
 
 
 def stream_top_paths(
@@ -125,7 +126,9 @@ def stream_top_paths(
         if latest is None or latest[0] < run_id:
             rankings.write(ranked_paths(paths_of(table.current()), k), "top_paths", run_id)
 
-    table = run_bucketed(spark, source, root, journeys_of(settings), after_batch=refresh, keeps_seq=False)
+    table = run_bucketed(
+        spark, source, root, journeys_of(settings), after_batch=refresh, keeps_seq=False, slices=settings.slices
+    )
     refresh(table, max(table.committed(), default=0))
     return rankings.read("top_paths")
 

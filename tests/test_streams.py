@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clicktrail.config import Settings
 from clicktrail.operators import visits as V
 from clicktrail.plans import journeys, load, paths, streams, visits
 from clicktrail.plans.run import Run
@@ -123,6 +124,24 @@ def test_incremental_restart_equals_batch_over_union(spark, sf0001):
     assert rewritten.join(some, "userid", "left_anti").count() == 0
 
 
+def test_later_batch_looks_for_its_users_once(spark, sf0001, monkeypatch):
+    """Busy users, here those with over 40 clicks, are derived apart, with the
+    same journeys; the others are matched with the users of the batch once."""
+    plans, write = [], BucketedTable._write
+
+    def noting(self, df, kind, *rest):
+        if kind == "out":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, df, kind, *rest)
+
+    monkeypatch.setattr(BucketedTable, "_write", noting)
+    run = Run(spark, sf0001, Settings(whole_rows=40))
+    got = rows_of_spark(streams.restart_journeys_incremental(spark, run))
+    late = valid_clicks(raw_clicks(spark, run.path("late_clicks"))).withColumn("seq", F.col("seq") + run.raw.count())
+    assert got == rows_of_spark(jobs.journeys_of(Settings())(run.valid.unionByName(late)))
+    assert [plan.count("LeftSemi") for plan in plans] == [0, 1]
+
+
 def test_late_merge_stream_equals_batch_merge(spark, sf001):
     assert rows_of_spark(streams.stream_late_merge(spark, sf001)) == rows_of_spark(load.merge_late_clicks(spark, sf001))
 
